@@ -33,7 +33,7 @@ transform(
 """
 
 
-def _frame_payloads(frames: DataFrame) -> DataFrame:
+def frame_payloads(frames: DataFrame) -> DataFrame:
     """``frame_id`` and the frame's message payload, NULL for frames that carry none."""
     fields = F.expr(_FIELDS)
     event_type = F.coalesce(
@@ -55,7 +55,7 @@ def sse_message_payloads(frames: DataFrame) -> DataFrame:
     none); the payload joins the values of its ``data`` lines with a newline. Text
     is kept byte for byte.
     """
-    return _frame_payloads(frames).filter(F.col("payload").isNotNull())
+    return frame_payloads(frames).filter(F.col("payload").isNotNull())
 
 
 def _classified_payloads(payloads: DataFrame) -> DataFrame:
@@ -128,6 +128,6 @@ def feed_outcomes(frames: DataFrame, drop_domains: tuple[str, ...] = CANARY_DOMA
     """One row per frame with its outcome: ``event``, ``rejected``, ``canary`` or
     ``not_message`` (comments, other event types, frames without data). One pass
     over the frames, no join."""
-    classified = classify_feed_payloads(_frame_payloads(frames), drop_domains)
+    classified = classify_feed_payloads(frame_payloads(frames), drop_domains)
     outcome = F.when(F.col("payload").isNull(), F.lit("not_message")).otherwise(F.col("outcome"))
     return classified.select("frame_id", outcome.alias("outcome"))

@@ -1,0 +1,49 @@
+"""Replaying a stored table as an event stream in arrival order.
+
+A backfill or a test feeds landed events through the streaming jobs by writing
+them as a sequence of arrival-ordered chunks, one file per chunk, that a file
+stream source consumes one per trigger. Every row of a chunk arrives before every
+row of the next one, as on the live topic.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def arrival_bounds(df: DataFrame, arrival: str) -> tuple[_dt.datetime, _dt.datetime]:
+    """First and last arrival time (one aggregate row)."""
+    row = df.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def land_chunks(df: DataFrame, arrival: str, folder: str, chunks: int,
+                first: int = 0, last: int | None = None) -> int:
+    """Write chunks ``first .. last - 1`` of ``df`` (split into ``chunks`` equal
+    arrival-time ranges) to ``folder``, one file per chunk, in arrival order.
+
+    Returns the number of chunks written. Chunks are written one after another so
+    that the stream source, which takes files in modification order, sees them in
+    arrival order; an empty range writes an empty file.
+    """
+    lo, hi = arrival_bounds(df, arrival)
+    if lo is None:
+        return 0
+    span = (hi - lo) / chunks
+    last = chunks if last is None else last
+    for i in range(first, last):
+        start = lo + span * i
+        cond = F.col(arrival) >= F.lit(start)
+        if i < chunks - 1:
+            cond = cond & (F.col(arrival) < F.lit(lo + span * (i + 1)))
+        (df.filter(cond).coalesce(1).sortWithinPartitions(arrival)
+         .write.mode("append").parquet(folder))
+    return last - first
+
+
+def replay_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The landed chunks as a streaming DataFrame, one chunk file per trigger."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)

@@ -1,0 +1,191 @@
+"""Structured Streaming jobs over the page-event stream.
+
+Every query is a ``foreachBatch`` query with its own checkpoint. A micro-batch is
+landed in the query's event log (``log/batch_id=N``, overwritten on replay, so a
+re-run batch never duplicates) together with its largest event time. The
+watermark after batch ``N`` is the largest event time seen so far minus the
+query's delay; windows that the watermark has just closed are computed by the
+same batch operator that serves tables, over the recent slice of the log, with
+:class:`~pagepulse.operators.lateness.Lateness` leaving out rows that arrived
+after their window closed. A closed window can never receive an on-time row
+again, so each window is written once, final, and the result does not depend on
+where the stream was cut into batches. Page tables are upserted per batch and
+resolved on read. When a bounded replay ends, :func:`finish` closes the windows
+that are still open.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from dataclasses import dataclass
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pagepulse.functions.timecols import duration_seconds
+from pagepulse.operators.lateness import Lateness
+from pagepulse.streaming.sinks import read_batches, read_upserted, upsert_batch
+
+
+@dataclass
+class WindowedOutput:
+    """A windowed result of the stream.
+
+    ``build(events, lateness)`` computes it over a slice of the event log;
+    ``delay`` is the watermark delay, ``lookback`` how far before a window's end
+    its rows can lie, ``end`` the column (or expression) giving each output row's
+    window end.
+    """
+
+    name: str
+    build: Callable[[DataFrame, Lateness], DataFrame]
+    delay: str
+    lookback: str
+    end: Callable[[], object] = lambda: F.col("window_end")
+
+
+@dataclass
+class TableOutput:
+    """A keyed table upserted from every micro-batch: ``build(batch)`` gives the
+    batch's rows, ``key`` the table key."""
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
+
+
+@dataclass
+class AppendOutput:
+    """Rows derived from each micro-batch on its own (stateless alerts):
+    ``build(batch)`` gives them; a replayed batch overwrites its own rows."""
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+
+
+@dataclass
+class EventStream:
+    """One streaming query: its outputs, folders and event columns."""
+
+    name: str
+    root: str
+    windowed: tuple[WindowedOutput, ...] = ()
+    tables: tuple[TableOutput, ...] = ()
+    appends: tuple[AppendOutput, ...] = ()
+    event_col: str = "dt"
+    arrival_col: str = "received_at"
+
+    @property
+    def log(self) -> str:
+        return f"{self.root}/log"
+
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
+
+    def out(self, name: str) -> str:
+        return f"{self.root}/out/{name}"
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    # ---------------------------------------------------------------- per batch
+
+    def _max_before(self, spark: SparkSession, batch_id: int):
+        try:
+            prog = read_batches(spark, self.progress)
+        except Exception:
+            return None
+        row = prog.filter(F.col("batch_id") < batch_id).agg(F.max("max_dt").alias("m")).first()
+        return row["m"] if row else None
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one micro-batch and emit what it closes."""
+        spark = batch.sparkSession
+        upsert_batch(batch, self.log, batch_id)
+        landed = spark.read.parquet(f"{self.log}/batch_id={batch_id}")
+        upsert_batch(landed.agg(F.max(self.event_col).alias("max_dt")), self.progress, batch_id)
+        for table in self.tables:
+            upsert_batch(table.build(landed), self.out(table.name), batch_id)
+        for output in self.appends:
+            upsert_batch(output.build(landed), self.out(output.name), batch_id)
+        if not self.windowed:
+            return
+        before = self._max_before(spark, batch_id)
+        now = spark.read.parquet(f"{self.progress}/batch_id={batch_id}").first()["max_dt"]
+        if now is None or (before is not None and now <= before):
+            return
+        top = now if before is None else max(before, now)
+        for output in self.windowed:
+            self._emit(spark, output, batch_id, before, top)
+
+    def _emit(self, spark: SparkSession, output: WindowedOutput, batch_id: int, before, top) -> None:
+        delay = _dt.timedelta(seconds=duration_seconds(output.delay))
+        hi = None if top is None else top - delay
+        lo = None if before is None else before - delay
+        if hi is not None and lo is not None and hi <= lo:
+            return
+        log = read_batches(spark, self.log).drop("batch_id")
+        if lo is not None:
+            since = lo - _dt.timedelta(seconds=duration_seconds(output.lookback))
+            log = log.filter(F.col(self.event_col) >= F.lit(since))
+        result = output.build(log, Lateness(log, output.delay, self.event_col, self.arrival_col))
+        end = output.end()
+        if lo is not None:
+            result = result.filter(end > F.lit(lo))
+        if hi is not None:
+            result = result.filter(end <= F.lit(hi))
+        upsert_batch(result, self.out(output.name), batch_id)
+
+    # ---------------------------------------------------------------- running
+
+    def start(self, events: DataFrame, trigger: dict | None = None):
+        """Start the query on a streaming DataFrame of events."""
+        writer = (events.writeStream.queryName(self.name)
+                  .option("checkpointLocation", self.checkpoint)
+                  .foreachBatch(self.process))
+        writer = writer.trigger(**(trigger or {"availableNow": True}))
+        return writer.start()
+
+    def finish(self, spark: SparkSession) -> None:
+        """Close every window still open: the input has ended."""
+        try:
+            last = read_batches(spark, self.progress).agg(F.max("batch_id").alias("b"),
+                                                          F.max("max_dt").alias("m")).first()
+        except Exception:
+            return
+        if last["b"] is None:
+            return
+        closing = int(last["b"]) + 1
+        for output in self.windowed:
+            self._emit(spark, output, closing, last["m"], None)
+
+    def result(self, spark: SparkSession, name: str) -> DataFrame:
+        """Everything a windowed or append output emitted (each window once)."""
+        return read_batches(spark, self.out(name)).drop("batch_id")
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A keyed table, resolved to the latest row per key."""
+        spec = next(t for t in self.tables if t.name == name)
+        return read_upserted(spark, self.out(name), spec.key)
+
+
+def run_all(spark: SparkSession, streams: list[tuple[EventStream, DataFrame]],
+            trigger: dict | None = None) -> None:
+    """Run several queries on their sources until each has consumed its input.
+
+    Every query has its own checkpoint. When one fails the others are stopped and
+    the failure is raised, so the job ends as a whole.
+    """
+    handles = [s.start(events, trigger) for s, events in streams]
+    try:
+        for h in handles:
+            h.awaitTermination()
+            if h.exception() is not None:
+                raise RuntimeError(f"streaming query {h.name} failed: {h.exception()}")
+    finally:
+        for h in handles:
+            if h.isActive:
+                h.stop()
