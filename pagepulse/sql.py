@@ -14,5 +14,18 @@ SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to its reference SQL."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to its reference SQL.
+
+    A file may use another query's result as a subquery by writing its name in
+    double braces, for example ``{{api_request_validation}}``.
+    """
+    raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+    def expand(text: str) -> str:
+        for name, body in raw.items():
+            token = "{{" + name + "}}"
+            if token in text:
+                text = text.replace(token, "(" + expand(body) + ")")
+        return text
+
+    return {name: expand(body) for name, body in raw.items()}
