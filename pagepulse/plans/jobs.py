@@ -344,6 +344,12 @@ def bot_activity_stream(spark, base):
             .drop("bot_activity"))
 
 
+def bot_activity_minutes_stream_final(spark, base):
+    """Final per-minute bot activity of the stream, with the numeric share."""
+    ev = page_creations(spark, base)
+    return bots.bot_activity_minutes(ev, lateness=_late(ev, BOT_MINUTE_DELAY))
+
+
 def bot_floods_stream(spark, base):
     ev = page_creations(spark, base)
     return bots.bot_floods(ev, lateness=_late(ev, FLOOD_DELAY))

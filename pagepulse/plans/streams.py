@@ -245,7 +245,7 @@ def event_store_stream(spark: SparkSession, base: str, chunks: int = REPLAY_CHUN
     folder = f"{root}/input"
     land_chunks(records, "log_time", folder, chunks)
     stream = EventStream("event_store", f"{root}/store", tables=_topic_tables(),
-                         arrival_col="log_time")
+                         event_col="log_time", arrival_col="log_time")
     run_all(spark, [(stream, replay_stream(spark, folder, records.schema))])
     return row_counts(spark, {t.name: stream.table(spark, t.name) for t in stream.tables})
 
