@@ -23,11 +23,15 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.timecols import duration_seconds
+from pagepulse.functions.timecols import duration_seconds, floor_time
 from pagepulse.operators.lateness import Lateness
 from pagepulse.streaming.sinks import read_batches, read_upserted, upsert_batch
 
 
+# Partition column of the event log: the event time truncated to the hour.
+_LOG_HOUR = "_event_hour"
+
+
 @dataclass
 class WindowedOutput:
     """A windowed result of the stream.
@@ -102,10 +106,17 @@ class EventStream:
         return row["m"] if row else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch and emit what it closes."""
+        """Land one micro-batch and emit what it closes.
+
+        The log is partitioned by event hour inside each batch folder, so the
+        recent slice a trigger needs is read by partition pruning, and a late row
+        is stored under its own (old) hour.
+        """
         spark = batch.sparkSession
-        upsert_batch(batch, self.log, batch_id)
-        landed = spark.read.parquet(f"{self.log}/batch_id={batch_id}")
+        columns = batch.columns
+        upsert_batch(batch.withColumn(_LOG_HOUR, floor_time(F.col(self.event_col), 3600)),
+                     self.log, batch_id, partition_by=(_LOG_HOUR,))
+        landed = spark.read.parquet(f"{self.log}/batch_id={batch_id}").select(*columns)
         upsert_batch(landed.agg(F.max(self.event_col).alias("max_dt")), self.progress, batch_id)
         for table in self.tables:
             upsert_batch(table.build(landed), self.out(table.name), batch_id)
@@ -127,10 +138,12 @@ class EventStream:
         lo = None if before is None else before - delay
         if hi is not None and lo is not None and hi <= lo:
             return
-        log = read_batches(spark, self.log).drop("batch_id")
+        log = read_batches(spark, self.log)
         if lo is not None:
             since = lo - _dt.timedelta(seconds=duration_seconds(output.lookback))
-            log = log.filter(F.col(self.event_col) >= F.lit(since))
+            since_hour = since.replace(minute=0, second=0, microsecond=0)
+            log = log.filter((F.col(_LOG_HOUR) >= F.lit(since_hour)) & (F.col(self.event_col) >= F.lit(since)))
+        log = log.drop("batch_id", _LOG_HOUR)
         result = output.build(log, Lateness(log, output.delay, self.event_col, self.arrival_col))
         end = output.end()
         if lo is not None:

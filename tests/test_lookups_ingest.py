@@ -130,3 +130,26 @@ def test_topic_records_split_exactly(spark, base):
     records = jobs.topic_records(spark, base)
     assert (jobs.decode_topic_events(spark, base).count() + jobs.topic_rejects(spark, base).count()
             == records.count())
+
+
+@pytest.mark.parametrize("frm, to, limit", [
+    ("2026-02-14T00:00:00Z", "2026-02-14T06:00:00Z", "3"),
+    ("2026-02-14T01:10:00Z", "2026-02-14T01:50:00Z", "5"),
+    ("2026-02-14T00:30:00Z", "2026-02-14T05:30:00Z", "1000"),
+    ("2026-02-14T02:00:00Z", "2026-02-14T02:00:01Z", "2"),
+])
+def test_domain_pages_match_brute_force(spark, frm, to, limit):
+    from pagepulse.schemas import PAGES_BY_DOMAIN_COLUMNS
+    t0 = dt.datetime(2026, 2, 14)
+    rows = [("d", t0 + dt.timedelta(minutes=7 * i), f"p{i:04d}", f"t{i}", "u", False) for i in range(60)]
+    rows += [("d", t0 + dt.timedelta(hours=2), "p9999", "edge", "u", False), ("e", t0, "q1", "x", "u", True)]
+    store = spark.createDataFrame(rows, "domain string, dt timestamp, page_id string, page_title string, "
+                                        "user_name string, user_is_bot boolean").select(*PAGES_BY_DOMAIN_COLUMNS)
+    reqs = spark.createDataFrame([(1, NOW, lookups.ROUTE_DOMAIN_PAGES, "d", frm, to, limit, None, None, None)],
+                                 REQ_SCHEMA)
+    got = [(r.rank, r.page_id) for r in lookups.domain_pages_requests(lookups.validate_requests(reqs), store)
+           .orderBy("rank").collect()]
+    lo = dt.datetime.fromisoformat(frm.replace("Z", ""))
+    hi = dt.datetime.fromisoformat(to.replace("Z", ""))
+    inside = sorted((r for r in rows if r[0] == "d" and lo <= r[1] <= hi), key=lambda r: (-r[1].timestamp(), r[2]))
+    assert got == [(i + 1, r[2]) for i, r in enumerate(inside[:int(limit)])]
