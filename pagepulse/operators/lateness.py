@@ -66,10 +66,11 @@ class Lateness:
         self._tables[grid_seconds] = table
         return table
 
-    def occurrences(self, rows: DataFrame, size, slide=None) -> DataFrame:
+    def occurrences(self, rows: DataFrame, size, slide=None, keep_late: bool = False) -> DataFrame:
         """Each row copied into every window of ``size`` every ``slide`` (tumbling
         when ``slide`` is None) that contains it and still accepts it. Adds
-        ``window_start`` and ``window_end``."""
+        ``window_start`` and ``window_end``. With ``keep_late`` the refused copies
+        stay, marked by a ``late`` column."""
         size_s = duration_seconds(size)
         slide_s = duration_seconds(slide) if slide is not None else size_s
         grid = math.gcd(slide_s, self.delay_seconds) or slide_s
@@ -78,6 +79,8 @@ class Lateness:
         probe = windows.withColumn(
             "_t", F.col("window_end") + F.make_dt_interval(secs=F.lit(self.delay_seconds)))
         first = self.first_arrivals(grid)
-        kept = (probe.join(first, "_t", "left")
-                .filter(F.col("_first").isNull() | (F.col("_first") >= F.col(self.arrival_col))))
-        return kept.drop("_t", "_first")
+        accepted = F.col("_first").isNull() | (F.col("_first") >= F.col(self.arrival_col))
+        joined = probe.join(first, "_t", "left")
+        if keep_late:
+            return joined.withColumn("late", ~accepted).drop("_t", "_first")
+        return joined.filter(accepted).drop("_t", "_first")

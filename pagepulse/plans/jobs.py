@@ -400,3 +400,40 @@ def spam_detector_stream(spark, base):
     titles = spam.title_length_alerts(ev).unionByName(spam.title_pattern_alerts(ev))
     users = spam.suspicious_user_alerts(spam.user_activity_windows(ev, lateness=_late(ev, AUTHOR_DELAY)))
     return alerts.spam_alerts(titles, users)
+
+
+# ---------------------------------------------------------------- lateness monitoring
+
+# The windowed streaming queries: window size, slide, watermark delay, and
+# whether only bot rows enter them.
+STREAM_WINDOWS = (
+    ("bot_activity_metrics", "1 minute", None, BOT_MINUTE_DELAY, False),
+    ("bot_floods", "10 minutes", "1 minute", FLOOD_DELAY, True),
+    ("keyword_bursts", "10 minutes", None, BURST_DELAY, False),
+    ("activity_spikes", "5 minutes", None, SPIKE_DELAY, False),
+    ("suspicious_users", "5 minutes", "1 minute", AUTHOR_DELAY, False),
+    ("language_activity", "1 minute", None, DASHBOARD_DELAY, False),
+)
+
+
+def late_row_report(spark, base):
+    """Per streaming query and hour of event time: how many row-window
+    occurrences the query's watermark leaves out, of all occurrences.
+
+    Output ``query, hour, occurrences, dropped``; a data team watches it to tune
+    watermark delays instead of losing late pages silently.
+    """
+    ev = page_creations(spark, base)
+    parts = []
+    for name, size, slide, delay, bots_only in STREAM_WINDOWS:
+        rows = ev.filter(F.col("user_is_bot")) if bots_only else ev
+        occ = Lateness(ev, delay).occurrences(rows.select("dt", "received_at", "user_is_bot"), size, slide,
+                                              keep_late=True)
+        parts.append(occ.groupBy(F.lit(name).alias("query"),
+                                 F.date_trunc("hour", "dt").alias("hour"))
+                     .agg(F.count(F.lit(1)).alias("occurrences"),
+                          F.count_if("late").alias("dropped")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

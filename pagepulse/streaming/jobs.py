@@ -189,15 +189,24 @@ def run_all(spark: SparkSession, streams: list[tuple[EventStream, DataFrame]],
             trigger: dict | None = None) -> None:
     """Run several queries on their sources until each has consumed its input.
 
-    Every query has its own checkpoint. When one fails the others are stopped and
-    the failure is raised, so the job ends as a whole.
+    Every query has its own checkpoint. The job waits for whichever query ends
+    next; when one ends with a failure, all others are stopped and the failure is
+    raised, so the job ends as a whole.
     """
     handles = [s.start(events, trigger) for s, events in streams]
+    manager = spark.streams
     try:
-        for h in handles:
-            h.awaitTermination()
-            if h.exception() is not None:
-                raise RuntimeError(f"streaming query {h.name} failed: {h.exception()}")
+        while any(h.isActive for h in handles):
+            try:
+                manager.awaitAnyTermination()
+            finally:
+                manager.resetTerminated()
+            failed = [h for h in handles if not h.isActive and h.exception() is not None]
+            if failed:
+                raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
+        failed = [h for h in handles if h.exception() is not None]
+        if failed:
+            raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
     finally:
         for h in handles:
             if h.isActive:
