@@ -9,6 +9,8 @@ the number of chunks: the queries decide lateness per arrival.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,13 +254,10 @@ def event_store_stream(spark: SparkSession, base: str, chunks: int = REPLAY_CHUN
 
 # ---------------------------------------------------------------- the whole application
 
-def streaming_app(spark: SparkSession, base: str) -> DataFrame:
-    """Every streaming query of the application from one replayed event stream,
-    one checkpoint each, run together; the job fails as a whole when any query
-    fails. Returns ``sink, rows``: the final row count of every sink."""
-    root = work_dir(spark, "streaming_app")
-    schema, folder = _landed_events(spark, base, root)
-    queries = {
+def app_queries(root: str) -> dict[str, EventStream]:
+    """Every streaming query of the application, each with its own folder and
+    checkpoint below ``root``."""
+    return {
         "tables": EventStream("app_tables", f"{root}/tables", tables=event_table_outputs()),
         "minutes": EventStream("app_bot_minutes", f"{root}/minutes", windowed=(bot_minutes_output(),)),
         "floods": EventStream("app_bot_floods", f"{root}/floods", windowed=(bot_floods_output(),)),
@@ -268,12 +267,32 @@ def streaming_app(spark: SparkSession, base: str) -> DataFrame:
         "titles": EventStream("app_titles", f"{root}/titles", appends=(title_alerts_output(),)),
         "users": EventStream("app_users", f"{root}/users", windowed=(suspicious_users_output(),)),
     }
-    run_all(spark, [(q, replay_stream(spark, folder, schema)) for q in queries.values()])
-    for q in queries.values():
-        q.finish(spark)
+
+
+def run_app(spark: SparkSession, events: Callable[[], DataFrame], root: str,
+            trigger: dict | None = None, bounded: bool = True) -> dict[str, EventStream]:
+    """Run the whole streaming application.
+
+    ``events()`` returns a fresh streaming DataFrame of page events with an
+    arrival column ``received_at`` for each query, for example
+    ``lambda: topic.arriving_events(topic.read_event_stream(spark, "kafka", opts))``
+    or a replay. Each query checkpoints separately, and the job fails as a whole
+    when one query fails. With ``bounded`` the input is finite: when every query
+    has consumed it, the windows still open are closed.
+    """
+    queries = app_queries(root)
+    run_all(spark, [(q, events()) for q in queries.values()], trigger)
+    if bounded:
+        for q in queries.values():
+            q.finish(spark)
+    return queries
+
+
+def app_sinks(spark: SparkSession, queries: dict[str, EventStream]) -> dict[str, DataFrame]:
+    """The application's tables and alert feeds, by sink name."""
     minutes = queries["minutes"].result(spark, "bot_activity_metrics")
     titles = queries["titles"].result(spark, "title_alerts")
-    sinks = {
+    return {
         "page_events": queries["tables"].table(spark, "page_events"),
         "pages_by_id": queries["tables"].table(spark, "pages_by_id"),
         "pages_by_domain": queries["tables"].table(spark, "pages_by_domain"),
@@ -287,7 +306,16 @@ def streaming_app(spark: SparkSession, base: str) -> DataFrame:
         "spam_medium": titles.filter(F.col("severity") == "medium"),
         "spam_high": queries["users"].result(spark, "suspicious_users"),
     }
-    return row_counts(spark, sinks, label="sink")
+
+
+def streaming_app(spark: SparkSession, base: str) -> DataFrame:
+    """Every streaming query of the application from one replayed event stream,
+    one checkpoint each, run together; the job fails as a whole when any query
+    fails. Returns ``sink, rows``: the final row count of every sink."""
+    root = work_dir(spark, "streaming_app")
+    schema, folder = _landed_events(spark, base, root)
+    queries = run_app(spark, lambda: replay_stream(spark, folder, schema), root)
+    return row_counts(spark, app_sinks(spark, queries), label="sink")
 
 
 # ---------------------------------------------------------------- early alerts

@@ -64,6 +64,14 @@ def decode_topic_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
             .select("partition_id", "record_offset", *EVENT_FIELDS, *keep))
 
 
+def arriving_events(records: DataFrame) -> DataFrame:
+    """Decoded events of a topic (stream or table) with the record's append time
+    as arrival time ``received_at``, as the streaming queries take them."""
+    return (decode_topic_events(records, keep=("log_time",))
+            .withColumnRenamed("log_time", "received_at")
+            .drop("partition_id", "record_offset"))
+
+
 def topic_rejects(records: DataFrame) -> DataFrame:
     """Quarantine rows ``partition_id, record_offset, log_time, reason`` for records
     that cannot be decoded: ``invalid_json``, else ``missing_field``, else

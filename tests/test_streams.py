@@ -71,3 +71,17 @@ def test_event_store_counts(spark, base):
     decoded = jobs.decode_topic_events(spark, base)
     assert counts["pages_by_id"] == decoded.select("page_id").distinct().count()
     assert counts["page_events"] == decoded.select("user_name", "dt").distinct().count()
+
+
+def test_app_from_topic_records(spark, base):
+    from pagepulse.sources import topic
+    records = jobs.topic_records(spark, base)
+    root = work_dir(spark, "app_from_topic")
+    land_chunks(records, "log_time", f"{root}/input", 3)
+    queries = streams.run_app(spark, lambda: topic.arriving_events(replay_stream(spark, f"{root}/input",
+                                                                                records.schema)), root)
+    sinks = streams.app_sinks(spark, queries)
+    events = topic.arriving_events(records)
+    assert spark_rows(sinks["page_events"]) == spark_rows(tables.page_events_table(events))
+    assert spark_rows(sinks["spam_high"]) == spark_rows(
+        jobs.spam.suspicious_user_alerts(jobs.spam.user_activity_windows(events, lateness=jobs.Lateness(events, jobs.AUTHOR_DELAY))))
