@@ -24,7 +24,8 @@ from pagepulse.sources import topic
 from pagepulse.sources.replay import land_chunks, replay_stream
 from pagepulse.sources.tables import row_counts
 from pagepulse.streaming.jobs import AppendOutput, EventStream, TableOutput, WindowedOutput, run_all
-from pagepulse.streaming.sinks import compact, upsert_batch
+from pagepulse.plans.tables import stored
+from pagepulse.streaming.sinks import read_upserted, upsert_batch
 
 # Arrival-ordered chunks a replay is cut into; the results do not depend on it.
 REPLAY_CHUNKS = 4
@@ -200,7 +201,7 @@ def event_tables_restart(spark: SparkSession, base: str, stop_after: int = 2,
                          chunks: int = REPLAY_CHUNKS) -> DataFrame:
     """Run the event-table query over the first ``stop_after`` chunks, stop it,
     land the rest and restart it from its checkpoint; then compact each table to
-    one row per key. Returns ``table_name, rows``."""
+    one row per key in its stored layout. Returns ``table_name, rows``."""
     root = work_dir(spark, "event_tables_restart")
     ev = jobs.page_creations(spark, base)
     folder = f"{root}/input"
@@ -209,7 +210,8 @@ def event_tables_restart(spark: SparkSession, base: str, stop_after: int = 2,
     run_all(spark, [(stream, replay_stream(spark, folder, ev.schema))])
     land_chunks(ev, "received_at", folder, chunks, stop_after, chunks)
     run_all(spark, [(stream, replay_stream(spark, folder, ev.schema))])
-    compacted = {t.name: compact(spark, stream.out(t.name), t.key, f"{root}/compacted/{t.name}")
+    compacted = {t.name: stored(spark, read_upserted(spark, stream.out(t.name), t.key), t.name,
+                                f"{root}/compacted/{t.name}")
                  for t in stream.tables}
     return row_counts(spark, compacted)
 
