@@ -34,33 +34,36 @@ REPLAY_CHUNKS = 4
 # ---------------------------------------------------------------- outputs
 
 def bot_minutes_output() -> WindowedOutput:
+    """Per-minute bot activity; minutes above the bot-share threshold are
+    published as bot alerts."""
     return WindowedOutput("bot_activity_metrics",
                           lambda ev, late: bots.bot_activity_minutes(ev, lateness=late),
-                          jobs.BOT_MINUTE_DELAY, "1 minute")
+                          jobs.BOT_MINUTE_DELAY, "1 minute", topic=BOT_TOPIC,
+                          alerts=bots.bot_share_alerts)
 
 
 def bot_floods_output() -> WindowedOutput:
     return WindowedOutput("bot_floods", lambda ev, late: bots.bot_floods(ev, lateness=late),
-                          jobs.FLOOD_DELAY, "10 minutes")
+                          jobs.FLOOD_DELAY, "10 minutes", topic=BOT_TOPIC)
 
 
 def keyword_bursts_output() -> WindowedOutput:
     return WindowedOutput("keyword_bursts", lambda ev, late: news.keyword_bursts(ev, lateness=late),
-                          jobs.BURST_DELAY, "10 minutes")
+                          jobs.BURST_DELAY, "10 minutes", topic=NEWS_TOPIC, stamp_time=True)
 
 
 def activity_spikes_output() -> WindowedOutput:
     return WindowedOutput(
         "activity_spikes",
         lambda ev, late: news.activity_spikes(news.domain_page_counts(ev, lateness=late)),
-        jobs.SPIKE_DELAY, "1 hour")
+        jobs.SPIKE_DELAY, "1 hour", topic=NEWS_TOPIC, stamp_time=True)
 
 
 def suspicious_users_output() -> WindowedOutput:
     return WindowedOutput(
         "suspicious_users",
         lambda ev, late: spam.suspicious_user_alerts(spam.user_activity_windows(ev, lateness=late)),
-        jobs.AUTHOR_DELAY, "5 minutes")
+        jobs.AUTHOR_DELAY, "5 minutes", topic=SPAM_TOPIC)
 
 
 def language_output() -> WindowedOutput:
@@ -72,7 +75,7 @@ def language_output() -> WindowedOutput:
 
 def title_alerts_output() -> AppendOutput:
     return AppendOutput("title_alerts", lambda batch: spam.title_length_alerts(batch)
-                        .unionByName(spam.title_pattern_alerts(batch)))
+                        .unionByName(spam.title_pattern_alerts(batch)), topic=SPAM_TOPIC)
 
 
 def event_table_outputs(arrival: str = "received_at") -> tuple[TableOutput, ...]:
@@ -140,11 +143,6 @@ def language_dashboard_stream(spark: SparkSession, base: str) -> DataFrame:
     return activity.language_trend(s.result(spark, "language_activity"))
 
 
-def _publish_alerts(root: str, topic_name: str, alerts_by_source: dict[str, DataFrame]) -> None:
-    msgs = alerts.alert_messages(alerts_by_source, {k: topic_name for k in alerts_by_source})
-    upsert_batch(msgs, f"{root}/topics/{topic_name}", 0)
-
-
 def bot_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
     """The bot monitor: the per-minute table, bot-share alerts from it and bot
     floods, each its own query with its own checkpoint; alerts are published to
@@ -158,9 +156,7 @@ def bot_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
     for s in (minutes, floods):
         s.finish(spark)
     share = bots.bot_share_alerts(minutes.result(spark, "bot_activity_metrics"))
-    flood_rows = floods.result(spark, "bot_floods")
-    _publish_alerts(root, BOT_TOPIC, {"bot_share_alerts": share, "bot_floods": flood_rows})
-    return alerts.bot_alerts(share, flood_rows)
+    return alerts.bot_alerts(share, floods.result(spark, "bot_floods"))
 
 
 def breaking_news_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -172,13 +168,8 @@ def breaking_news_stream(spark: SparkSession, base: str) -> DataFrame:
                     (bursts, replay_stream(spark, folder, schema))])
     for s in (spikes, bursts):
         s.finish(spark)
-    spike_rows = spikes.result(spark, "activity_spikes")
-    burst_rows = bursts.result(spark, "keyword_bursts")
-    msgs = alerts.alert_messages({"activity_spikes": spike_rows, "keyword_bursts": burst_rows},
-                                 {"activity_spikes": NEWS_TOPIC, "keyword_bursts": NEWS_TOPIC},
-                                 alert_time=F.current_timestamp())
-    upsert_batch(msgs, f"{root}/topics/{NEWS_TOPIC}", 0)
-    return alerts.breaking_news_alerts(spike_rows, burst_rows)
+    return alerts.breaking_news_alerts(spikes.result(spark, "activity_spikes"),
+                                       bursts.result(spark, "keyword_bursts"))
 
 
 def spam_detector_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -189,10 +180,7 @@ def spam_detector_stream(spark: SparkSession, base: str) -> DataFrame:
     run_all(spark, [(titles, replay_stream(spark, folder, schema)),
                     (users, replay_stream(spark, folder, schema))])
     users.finish(spark)
-    title_rows = titles.result(spark, "title_alerts")
-    user_rows = users.result(spark, "suspicious_users")
-    _publish_alerts(root, SPAM_TOPIC, {"title_alerts": title_rows, "suspicious_user_alerts": user_rows})
-    return alerts.spam_alerts(title_rows, user_rows)
+    return alerts.spam_alerts(titles.result(spark, "title_alerts"), users.result(spark, "suspicious_users"))
 
 
 # ---------------------------------------------------------------- event tables

@@ -17,7 +17,7 @@ from pagepulse.functions.numeric import round_ratio
 from pagepulse.operators import activity
 from pagepulse.plans import jobs
 from pagepulse.session import work_dir
-from pagepulse.streaming.sinks import upsert_batch
+from pagepulse.streaming.sinks import publish, upsert_batch
 
 EVENT_DATE = "event_date"
 
@@ -130,3 +130,11 @@ def editor_patterns(spark: SparkSession, base: str) -> DataFrame:
     """Editor profiles, upserted into ``editor_behavior_patterns`` keyed by
     ``user_name``."""
     return stored(spark, jobs.editor_patterns(spark, base), "editor_behavior_patterns")
+
+
+def alert_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every alert encoded as a JSON message and published, with no key, to its
+    topic; returns the published ``topic, source, value`` rows."""
+    folder = work_dir(spark, "alert_topics")
+    publish(jobs.alert_messages(spark, base), "parquet", folder)
+    return spark.read.parquet(folder).select("topic", "source", "value")

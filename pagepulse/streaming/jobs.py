@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.timecols import duration_seconds, floor_time
+from pagepulse.operators.alerts import alert_messages
 from pagepulse.operators.lateness import Lateness
 from pagepulse.streaming.sinks import read_batches, read_upserted, upsert_batch
 
@@ -47,6 +48,9 @@ class WindowedOutput:
     delay: str
     lookback: str
     end: Callable[[], object] = lambda: F.col("window_end")
+    topic: str | None = None
+    alerts: Callable[[DataFrame], DataFrame] | None = None
+    stamp_time: bool = False
 
 
 @dataclass
@@ -66,6 +70,7 @@ class AppendOutput:
 
     name: str
     build: Callable[[DataFrame], DataFrame]
+    topic: str | None = None
 
 
 @dataclass
@@ -91,6 +96,23 @@ class EventStream:
     def out(self, name: str) -> str:
         return f"{self.root}/out/{name}"
 
+    def topic_folder(self, topic: str, name: str) -> str:
+        return f"{self.root}/topics/{topic}/{name}"
+
+    def _publish(self, rows: DataFrame, name: str, topic: str | None, batch_id: int,
+                 stamp_time: bool = False) -> None:
+        """Publish emitted alert rows as keyless JSON messages of ``topic``; a
+        replayed batch overwrites its own messages."""
+        if topic is None:
+            return
+        msgs = alert_messages({name: rows}, {name: topic},
+                              alert_time=F.current_timestamp() if stamp_time else None)
+        upsert_batch(msgs, self.topic_folder(topic, name), batch_id)
+
+    def messages(self, spark: SparkSession, topic: str, name: str) -> DataFrame:
+        """Every message one output published to ``topic``."""
+        return read_batches(spark, self.topic_folder(topic, name)).drop("batch_id")
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -122,6 +144,9 @@ class EventStream:
             upsert_batch(table.build(landed), self.out(table.name), batch_id)
         for output in self.appends:
             upsert_batch(output.build(landed), self.out(output.name), batch_id)
+            if output.topic:
+                emitted = spark.read.parquet(f"{self.out(output.name)}/batch_id={batch_id}")
+                self._publish(emitted, output.name, output.topic, batch_id)
         if not self.windowed:
             return
         before = self._max_before(spark, batch_id)
@@ -151,6 +176,10 @@ class EventStream:
         if hi is not None:
             result = result.filter(end <= F.lit(hi))
         upsert_batch(result, self.out(output.name), batch_id)
+        if output.topic:
+            emitted = spark.read.parquet(f"{self.out(output.name)}/batch_id={batch_id}")
+            rows = output.alerts(emitted) if output.alerts else emitted
+            self._publish(rows, output.name, output.topic, batch_id, output.stamp_time)
 
     # ---------------------------------------------------------------- running
 

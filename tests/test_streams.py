@@ -85,3 +85,31 @@ def test_app_from_topic_records(spark, base):
     assert spark_rows(sinks["page_events"]) == spark_rows(tables.page_events_table(events))
     assert spark_rows(sinks["spam_high"]) == spark_rows(
         jobs.spam.suspicious_user_alerts(jobs.spam.user_activity_windows(events, lateness=jobs.Lateness(events, jobs.AUTHOR_DELAY))))
+
+
+def test_stream_publishes_each_alert_once(spark, odd_base):
+    import json
+    from pyspark.sql import functions as F
+    ev = jobs.page_creations(spark, odd_base)
+    root = work_dir(spark, "publish")
+    land_chunks(ev, "received_at", f"{root}/input", 3)
+    s = EventStream("publish", f"{root}/q", windowed=(streams.suspicious_users_output(),
+                                                      streams.bot_minutes_output()))
+    run_all(spark, [(s, replay_stream(spark, f"{root}/input", ev.schema))])
+    s.finish(spark)
+    users = s.messages(spark, "spam-alerts", "suspicious_users")
+    assert users.count() == s.result(spark, "suspicious_users").count()
+    first = json.loads(users.first().value)
+    assert first["severity"] == "high" and "window_start" in first
+    shares = s.messages(spark, "bot-alerts", "bot_activity_metrics")
+    expected = s.result(spark, "bot_activity_metrics").filter(F.col("bot_activity") > 0.8).count()
+    assert shares.count() == expected
+
+
+def test_alert_messages_published(spark, base):
+    import json
+    from pagepulse.plans import tables as stored_tables
+    published = stored_tables.alert_messages(spark, base)
+    assert published.count() == jobs.alert_messages(spark, base).count()
+    row = published.filter("source = 'bot_floods'").first()
+    assert row.topic == "bot-alerts" and json.loads(row.value)["bot_pages"] > 50
