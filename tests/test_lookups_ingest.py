@@ -153,3 +153,29 @@ def test_domain_pages_match_brute_force(spark, frm, to, limit):
     hi = dt.datetime.fromisoformat(to.replace("Z", ""))
     inside = sorted((r for r in rows if r[0] == "d" and lo <= r[1] <= hi), key=lambda r: (-r[1].timestamp(), r[2]))
     assert got == [(i + 1, r[2]) for i, r in enumerate(inside[:int(limit)])]
+
+
+def test_single_request_lookups(spark, base):
+    from pagepulse.plans import jobs as j
+    events = j.page_events_table(spark, base)
+    user = events.groupBy("user_name").count().orderBy(F.desc("count")).first().user_name
+    got = lookups.user_pages(events, user, 7).collect()
+    assert len(got) == 7 and [r.dt for r in got] == sorted((r.dt for r in got), reverse=True)
+    assert lookups.user_pages(events, "nobody at all", 5).count() == 0
+    for bad in (0, 1001):
+        with pytest.raises(ValueError):
+            lookups.user_pages(events, user, bad)
+    pages = j.pages_by_id_table(spark, base)
+    pid = pages.first().page_id
+    assert lookups.page_details(pages, "{" + pid.upper() + "}").first().page_id == pid
+    with pytest.raises(ValueError):
+        lookups.page_details(pages, "not-a-uuid")
+    by_domain = j.pages_by_domain_table(spark, base)
+    with pytest.raises(ValueError):
+        lookups.domain_pages(by_domain, "d", NOW, start=NOW, end=NOW)
+    with pytest.raises(ValueError):
+        lookups.hourly_report(j.hourly_activity_backfill(spark, base), "d", NOW, hours=169)
+    with pytest.raises(ValueError):
+        lookups.active_editors(j.editor_patterns(spark, base), 0)
+    assert (lookups.active_editors(j.editor_patterns(spark, base), 1).count()
+            == j.editor_patterns(spark, base).count())
