@@ -14,13 +14,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings every job relies on: UTC for all time arithmetic, adaptive
-# execution for runtime re-planning (partition coalescing, skew splits and
-# size-checked broadcast joins).
+# execution for runtime re-planning (partition coalescing towards 128 MB per
+# task, skew splits and size-checked broadcast joins), and input splits of at
+# most 256 MB. On a cluster, set spark.sql.shuffle.partitions generously (about
+# shuffle bytes / 128 MB at the largest stage); adaptive execution coalesces the
+# excess, so small stages do not pay for it.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

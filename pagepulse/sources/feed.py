@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.text import (is_json_object_text, json_field_bool, json_field_int,
                                       json_field_string, json_field_type)
+from pagepulse.functions.rows import evaluate_once
 from pagepulse.functions.timecols import parse_iso_timestamp
 
 # Domains whose messages are test traffic of the feed, skipped silently.
@@ -73,8 +74,8 @@ def _classified_payloads(payloads: DataFrame) -> DataFrame:
     reason = (F.when(~is_json_object_text(F.col("payload"), v), F.lit("invalid_json"))
               .when(missing, F.lit("missing_field"))
               .when(dt.isNull(), F.lit("bad_time")))
-    return parsed.select(
-        "*",
+    return evaluate_once(
+        parsed,
         reason.alias("reason"),
         json_field_string(v, "$.page_title").alias("page_title"),
         _text(v, "$.meta.id").alias("page_id"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.text import (is_json_object_text, json_field_bool, json_field_int,
                                       json_field_string, json_field_type)
+from pagepulse.functions.rows import evaluate_once
 from pagepulse.functions.timecols import parse_iso_timestamp
 from pagepulse.schemas import EVENT_FIELDS, EVENTS_TOPIC
 
@@ -31,19 +32,18 @@ def _decoded(records: DataFrame) -> DataFrame:
     reason = (F.when(~(valid_utf8 & is_json_object_text(F.col("_text"), v)), F.lit("invalid_json"))
               .when(missing, F.lit("missing_field"))
               .when(dt.isNull(), F.lit("bad_time")))
-    return (records
-            .withColumn("_text", text)
-            .withColumn("_v", F.when(valid_utf8, F.try_parse_json(F.col("_text"))))
-            .select("*",
-                    reason.alias("reason"),
-                    json_field_string(v, "$.page_title").alias("page_title"),
-                    _text(v, "$.page_id").alias("page_id"),
-                    _text(v, "$.user_name").alias("user_name"),
-                    json_field_bool(v, "$.user_is_bot").alias("user_is_bot"),
-                    json_field_int(v, "$.user_edit_count").alias("user_edit_count"),
-                    _text(v, "$.domain").alias("domain"),
-                    dt.alias("dt"))
-            .drop("_v", "_text"))
+    parsed = (records
+              .withColumn("_text", text)
+              .withColumn("_v", F.when(valid_utf8, F.try_parse_json(F.col("_text")))))
+    return evaluate_once(parsed,
+                         reason.alias("reason"),
+                         json_field_string(v, "$.page_title").alias("page_title"),
+                         _text(v, "$.page_id").alias("page_id"),
+                         _text(v, "$.user_name").alias("user_name"),
+                         json_field_bool(v, "$.user_is_bot").alias("user_is_bot"),
+                         json_field_int(v, "$.user_edit_count").alias("user_edit_count"),
+                         _text(v, "$.domain").alias("domain"),
+                         dt.alias("dt")).drop("_v", "_text")
 
 
 def _text(v: Column, path: str) -> Column:
