@@ -316,8 +316,9 @@ def early_alert_updates(spark: SparkSession, base: str) -> DataFrame:
     Five-minute domain buckets and ten-minute keyword counts are kept in Spark's
     state store with their watermarks and re-emitted whenever they change while
     their window is open. Each trigger upserts the changed buckets and re-checks
-    the spike rule on the hours they touch; keyword windows re-alert whenever
-    their count still passes the floor. Output ``batch_id, alert_type,
+    the spike rule on the hours they touch, reading only buckets within an hour
+    of them; keyword windows re-alert whenever their count still passes the
+    floor. Output ``batch_id, alert_type,
     window_start, window_end, subject, magnitude``: every emitted update.
     """
     root = work_dir(spark, "early_alert_updates")
@@ -337,9 +338,13 @@ def early_alert_updates(spark: SparkSession, base: str) -> DataFrame:
 
     def on_buckets(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, f"{root}/buckets", batch_id)
-        current = latest_per_key(spark.read.option("basePath", f"{root}/buckets")
-                                 .parquet(f"{root}/buckets/batch_id=*"),
-                                 ("window_start", "domain"), ("batch_id",),
+        span = batch.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+        if span["lo"] is None:
+            return
+        hour = F.expr("INTERVAL 1 HOUR")
+        nearby = (spark.read.option("basePath", f"{root}/buckets").parquet(f"{root}/buckets/batch_id=*")
+                  .filter(F.col("window_start").between(F.lit(span["lo"]) - hour, F.lit(span["hi"]) + hour)))
+        current = latest_per_key(nearby, ("window_start", "domain"), ("batch_id",),
                                  ("window_start", "window_end", "domain", "new_page_count"))
         touched = batch.select("domain", "window_start").distinct()
         spikes = news.activity_spikes(current.withColumn("sample_pages", F.array()))

@@ -113,3 +113,17 @@ def test_alert_messages_published(spark, base):
     assert published.count() == jobs.alert_messages(spark, base).count()
     row = published.filter("source = 'bot_floods'").first()
     assert row.topic == "bot-alerts" and json.loads(row.value)["bot_pages"] > 50
+
+
+def test_early_alerts_are_sound(spark, odd_base):
+    from pyspark.sql import functions as F
+    updates = streams.early_alert_updates(spark, odd_base)
+    words = updates.filter(F.col("alert_type") == "keyword_burst")
+    assert words.filter(F.col("magnitude") < 5).count() == 0
+    final = jobs.keyword_bursts(spark, odd_base).select("window_start", F.col("keyword").alias("subject"),
+                                                         "occurrences")
+    peak = words.groupBy("window_start", "subject").agg(F.max("magnitude").alias("m"))
+    joined = peak.join(final, ["window_start", "subject"], "left")
+    assert joined.filter(F.col("occurrences").isNull() | (F.col("m") > F.col("occurrences"))).count() == 0
+    spikes = updates.filter(F.col("alert_type") == "activity_spike")
+    assert spikes.count() > 0 and spikes.filter(F.col("magnitude") < 3).count() == 0
