@@ -11,10 +11,10 @@ row-at-a-time stream would converge to.
 The decision needs no global ordering of the rows. Let ``F(T)`` be the earliest
 arrival among rows with event time ``>= T``. Then ``r`` is dropped from the
 window ending at ``e`` exactly when ``F(e + d) < arrival(r)``. ``F`` only has to
-be known on the grid of window ends plus delay, so it is a small table (one row
-per grid step of the covered time span), computed by one aggregate and a suffix
-minimum, and joined to the window occurrences by an equi-join that adaptive
-execution broadcasts once it sees its size.
+be known at the window ends plus delay that occur, so it is a small table (at
+most one row per occupied or probed minute), computed by one aggregate and a
+suffix minimum, and joined to the window occurrences by an equi-join that
+adaptive execution broadcasts once it sees its size.
 """
 
 from __future__ import annotations
@@ -49,22 +49,37 @@ class Lateness:
     def delay_seconds(self) -> int:
         return duration_seconds(self.delay)
 
-    def first_arrivals(self, grid_seconds: int) -> DataFrame:
-        """``_t, _first``: for each grid time ``T`` from the first to the last
-        occupied step, the earliest arrival among rows with event time ``>= T``."""
-        if grid_seconds in self._tables:
-            return self._tables[grid_seconds]
-        cells = (self.ev.select(floor_time(F.col(self.event_col), grid_seconds).alias("_t"),
-                                F.col(self.arrival_col).alias("_a"))
-                 .groupBy("_t").agg(F.min("_a").alias("_cell_first")))
-        step = F.make_dt_interval(secs=F.lit(grid_seconds))
-        grid = (cells.agg(F.min("_t").alias("lo"), F.max("_t").alias("hi"))
-                .select(F.explode(F.sequence("lo", "hi", step)).alias("_t")))
+    def cells(self, grid_seconds: int) -> DataFrame:
+        """``_t, _cell_first``: per occupied grid step of event time, the earliest
+        arrival among its rows (one map-side combined aggregate)."""
+        if grid_seconds not in self._tables:
+            self._tables[grid_seconds] = (
+                self.ev.select(floor_time(F.col(self.event_col), grid_seconds).alias("_t"),
+                               F.col(self.arrival_col).alias("_a"))
+                .groupBy("_t").agg(F.min("_a").alias("_cell_first")))
+        return self._tables[grid_seconds]
+
+    def first_arrivals(self, grid_seconds: int, size_s: int, slide_s: int) -> DataFrame:
+        """``_t, _first``: for each grid time ``T`` that a window end plus delay can
+        take, the earliest arrival among rows with event time ``>= T``.
+
+        The probed times follow from the occupied steps alone (a step's rows lie
+        in one pane, whose windows end at the next ``size / slide`` slide
+        boundaries), so only occupied steps and their probes are ranked: the table
+        is bounded by the distinct minutes that hold data, however far apart stray
+        event times lie, and the suffix minimum runs over that small table.
+        """
+        cells = self.cells(grid_seconds)
+        pane = floor_time(F.col("_t"), slide_s)
+        ends = F.explode(F.sequence(F.lit(1), F.lit(size_s // slide_s))).alias("_k")
+        probes = (cells.select(pane.alias("_p"), ends)
+                  .select((F.col("_p") + F.make_dt_interval(
+                      secs=F.col("_k") * slide_s + self.delay_seconds)).alias("_t"))
+                  .withColumn("_cell_first", F.lit(None).cast("timestamp")))
+        points = (cells.unionByName(probes)
+                  .groupBy("_t").agg(F.min("_cell_first").alias("_cell_first")))
         suffix = Window.orderBy(F.desc("_t")).rowsBetween(Window.unboundedPreceding, 0)
-        table = (grid.join(cells, "_t", "left")
-                 .select("_t", F.min("_cell_first").over(suffix).alias("_first")))
-        self._tables[grid_seconds] = table
-        return table
+        return points.select("_t", F.min("_cell_first").over(suffix).alias("_first"))
 
     def occurrences(self, rows: DataFrame, size, slide=None, keep_late: bool = False) -> DataFrame:
         """Each row copied into every window of ``size`` every ``slide`` (tumbling
@@ -78,7 +93,7 @@ class Lateness:
                                   "_pane", size_s, slide_s).drop("_pane")
         probe = windows.withColumn(
             "_t", F.col("window_end") + F.make_dt_interval(secs=F.lit(self.delay_seconds)))
-        first = self.first_arrivals(grid)
+        first = self.first_arrivals(grid, size_s, slide_s)
         accepted = F.col("_first").isNull() | (F.col("_first") >= F.col(self.arrival_col))
         joined = probe.join(first, "_t", "left")
         if keep_late:
