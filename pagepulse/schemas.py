@@ -30,19 +30,6 @@ TOPIC_RECORD_SCHEMA = T.StructType([
     T.StructField("record_value", T.BinaryType()),
 ])
 
-FEED_FRAME_SCHEMA = T.StructType([
-    T.StructField("frame_id", T.LongType()),
-    T.StructField("capture_file", T.StringType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("frame", T.StringType()),
-])
-
-TOP_AUTHOR = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("pages", T.LongType()),
-    T.StructField("is_bot", T.BooleanType()),
-])
-
 # Column order and keys of the stored tables.
 PAGE_EVENTS_COLUMNS = ("user_name", "page_id", "user_is_bot", "dt", "domain", "page_title")
 PAGES_BY_ID_COLUMNS = ("page_id", "page_title", "domain", "user_name", "user_is_bot", "dt")

@@ -23,18 +23,6 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     return reader.load()
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                sort_within: tuple = (), mode: str = "overwrite") -> None:
-    """Write a table as Parquet, optionally partitioned and sorted within files."""
-    out = df
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def row_counts(spark: SparkSession, counts: dict[str, DataFrame], label: str = "table_name",
                value: str = "rows") -> DataFrame:
     """``label, value`` rows counting each DataFrame, as one distributed union."""

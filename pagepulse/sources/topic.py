@@ -14,7 +14,7 @@ from pagepulse.functions.text import (is_json_object_text, json_field_bool, json
                                       json_field_string, json_field_type)
 from pagepulse.functions.rows import evaluate_once
 from pagepulse.functions.timecols import parse_iso_timestamp
-from pagepulse.schemas import EVENT_FIELDS, EVENTS_TOPIC
+from pagepulse.schemas import EVENT_FIELDS, EVENTS_TOPIC, TOPIC_RECORD_SCHEMA
 
 _REQUIRED = ("page_id", "user_name", "domain", "dt")
 
@@ -101,13 +101,13 @@ def topic_messages(ev: DataFrame, topic: str = EVENTS_TOPIC) -> DataFrame:
 
 
 def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
-                      path: str | None = None, schema=None) -> DataFrame:
+                      path: str | None = None, schema=TOPIC_RECORD_SCHEMA) -> DataFrame:
     """Subscribe to the event topic as a streaming DataFrame of raw records.
 
     With ``fmt="kafka"`` the options are passed to Spark's Kafka source (for
     example ``kafka.bootstrap.servers`` and ``subscribe``) and the records are
     renamed to the topic-record columns. Any other format reads landed records
-    from ``path`` with the given schema.
+    from ``path`` (topic-record columns unless another schema is given).
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
@@ -117,6 +117,4 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
                           F.col("timestamp").alias("log_time"),
                           F.col("key").alias("record_key"),
                           F.col("value").alias("record_value"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.schema(schema).load(path)

@@ -119,13 +119,14 @@ class EventStream:
 
     # ---------------------------------------------------------------- per batch
 
-    def _max_before(self, spark: SparkSession, batch_id: int):
-        try:
-            prog = read_batches(spark, self.progress)
-        except Exception:
-            return None
-        row = prog.filter(F.col("batch_id") < batch_id).agg(F.max("max_dt").alias("m")).first()
-        return row["m"] if row else None
+    def _progress(self, spark: SparkSession, batch_id: int):
+        """``(before, now)``: the largest event time of the batches before
+        ``batch_id`` and of batch ``batch_id`` itself, read in one small job."""
+        row = (read_batches(spark, self.progress).filter(F.col("batch_id") <= batch_id)
+               .agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_dt"))).alias("before"),
+                    F.max(F.when(F.col("batch_id") == batch_id, F.col("max_dt"))).alias("now"))
+               .first())
+        return row["before"], row["now"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and emit what it closes.
@@ -149,8 +150,7 @@ class EventStream:
                 self._publish(emitted, output.name, output.topic, batch_id)
         if not self.windowed:
             return
-        before = self._max_before(spark, batch_id)
-        now = spark.read.parquet(f"{self.progress}/batch_id={batch_id}").first()["max_dt"]
+        before, now = self._progress(spark, batch_id)
         if now is None or (before is not None and now <= before):
             return
         top = now if before is None else max(before, now)

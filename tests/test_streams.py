@@ -78,8 +78,9 @@ def test_app_from_topic_records(spark, base):
     records = jobs.topic_records(spark, base)
     root = work_dir(spark, "app_from_topic")
     land_chunks(records, "log_time", f"{root}/input", 3)
-    queries = streams.run_app(spark, lambda: topic.arriving_events(replay_stream(spark, f"{root}/input",
-                                                                                records.schema)), root)
+    source = lambda: topic.arriving_events(topic.read_event_stream(
+        spark, "parquet", {"maxFilesPerTrigger": "1"}, path=f"{root}/input"))
+    queries = streams.run_app(spark, source, root)
     sinks = streams.app_sinks(spark, queries)
     events = topic.arriving_events(records)
     assert spark_rows(sinks["page_events"]) == spark_rows(tables.page_events_table(events))
