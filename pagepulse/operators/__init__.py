@@ -1,2 +1,2 @@
-"""The analytics: ``DataFrame -> DataFrame`` functions with the historical
+"""The analytics: ``DataFrame -> DataFrame`` functions with the alert rules'
 thresholds as defaults. None of them creates a session, reads a clock or collects."""

@@ -35,8 +35,8 @@ def bot_activity_minutes(ev: DataFrame, size="1 minute", lateness=None) -> DataF
 def bot_share_alerts(activity: DataFrame, threshold_pct: float = 0.8) -> DataFrame:
     """Minutes whose ``bot_activity`` (0-100 scale) exceeds ``threshold_pct``.
 
-    The default 0.8 alerts above 0.8 percent, the historical setting; 80 alerts
-    when bots create more than eighty percent of the pages.
+    The default 0.8 compares the 0-100 share with 0.8, so it alerts above 0.8
+    percent; 80 alerts when bots create more than eighty percent of the pages.
     """
     return activity.filter(F.col("bot_activity") > threshold_pct)
 

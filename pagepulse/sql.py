@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL.
 
     A file may use another query's result as a subquery by writing its name in
