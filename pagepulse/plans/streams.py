@@ -185,19 +185,18 @@ def spam_detector_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- event tables
 
-def event_tables_restart(spark: SparkSession, base: str, stop_after: int = 2,
-                         chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Run the event-table query over the first ``stop_after`` chunks, stop it,
-    land the rest and restart it from its checkpoint; then compact each table to
-    one row per key in its stored layout. Returns ``table_name, rows``."""
+def event_tables_restart(spark: SparkSession, base: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
+    """Run the event-table query, stopping and restarting it from its checkpoint
+    after every arrival chunk: each run consumes only the newly landed chunk.
+    Then compact each table to one row per key in its stored layout. Returns
+    ``table_name, rows``; the tables equal those of one uninterrupted run."""
     root = work_dir(spark, "event_tables_restart")
     ev = jobs.page_creations(spark, base)
     folder = f"{root}/input"
     stream = EventStream("event_tables", f"{root}/tables", tables=event_table_outputs())
-    land_chunks(ev, "received_at", folder, chunks, 0, stop_after)
-    run_all(spark, [(stream, replay_stream(spark, folder, ev.schema))])
-    land_chunks(ev, "received_at", folder, chunks, stop_after, chunks)
-    run_all(spark, [(stream, replay_stream(spark, folder, ev.schema))])
+    for i in range(chunks):
+        land_chunks(ev, "received_at", folder, chunks, i, i + 1)
+        run_all(spark, [(stream, replay_stream(spark, folder, ev.schema))])
     compacted = {t.name: stored(spark, read_upserted(spark, stream.out(t.name), t.key), t.name,
                                 f"{root}/compacted/{t.name}")
                  for t in stream.tables}
