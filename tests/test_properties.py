@@ -48,3 +48,31 @@ def test_page_tables_ignore_order_and_partitioning(spark, data, rnd):
     b = spark.createDataFrame(shuffled, ARRIVING_EVENT_SCHEMA).repartition(5)
     for build in (tables.page_events_table, tables.pages_by_id_table, tables.pages_by_domain_table):
         assert spark_rows(build(a)) == spark_rows(build(b))
+
+
+events = st.lists(st.tuples(st.integers(0, 1800), st.sampled_from([0, 1, 2, 5, 30, 200, 1500]),
+                            st.booleans()), min_size=1, max_size=60)
+
+
+@settings(max_examples=15, deadline=None)
+@given(events)
+def test_lateness_matches_python(spark, data):
+    from collections import Counter
+
+    from pagepulse.operators import bots
+    from pagepulse.operators.lateness import Lateness
+    t0 = dt.datetime(2026, 2, 14)
+    rows = [(f"t{i}", f"p{i}", "u", bot, None, "d", t0 + dt.timedelta(seconds=sec),
+             t0 + dt.timedelta(seconds=sec + late)) for i, (sec, late, bot) in enumerate(data)]
+    ev = spark.createDataFrame(rows, ARRIVING_EVENT_SCHEMA)
+    got = Counter((r.window_start, r.bot_count, r.human_count)
+                  for r in bots.bot_activity_minutes(ev, lateness=Lateness(ev, "1 minute")).collect())
+    counts: dict = {}
+    for r in rows:
+        seen = [s[6] for s in rows if s[7] < r[7]]
+        start = r[6].replace(second=0)
+        if seen and start + dt.timedelta(minutes=1) <= max(seen) - dt.timedelta(minutes=1):
+            continue
+        b, h = counts.get(start, (0, 0))
+        counts[start] = (b + (1 if r[3] else 0), h + (0 if r[3] else 1))
+    assert got == Counter((k, b, h) for k, (b, h) in counts.items())
