@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the page-event stream.
 
 Every query is a ``foreachBatch`` query with its own checkpoint. A micro-batch is
-landed in the query's event log (``log/batch_id=N``, overwritten on replay, so a
-re-run batch never duplicates) together with its largest event time. The
+landed in the query's event log (``log/_hour=H/batch_id=N``, overwritten on
+replay, so a re-run batch never duplicates) together with its largest event time
+and the largest event time so far. The
 watermark after batch ``N`` is the largest event time seen so far minus the
 query's delay; windows that the watermark has just closed are computed by the
 same batch operator that serves tables, over the recent slice of the log, with
@@ -23,14 +24,14 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.timecols import duration_seconds, floor_time
+from pagepulse.functions.timecols import duration_seconds
 from pagepulse.operators.alerts import alert_messages
 from pagepulse.operators.lateness import Lateness
 from pagepulse.streaming.sinks import read_batches, read_upserted, upsert_batch
 
 
-# Partition column of the event log: the event time truncated to the hour.
-_LOG_HOUR = "_event_hour"
+# Partition column of the event log: hours since 1970-01-01 UTC of the event time.
+_LOG_HOUR = "_hour"
 
 
 @dataclass
@@ -119,55 +120,72 @@ class EventStream:
 
     # ---------------------------------------------------------------- per batch
 
-    def _progress(self, spark: SparkSession, batch_id: int):
-        """``(before, now)``: the largest event time of the batches before
-        ``batch_id`` and of batch ``batch_id`` itself, read in one small job."""
-        row = (read_batches(spark, self.progress).filter(F.col("batch_id") <= batch_id)
-               .agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_dt"))).alias("before"),
-                    F.max(F.when(F.col("batch_id") == batch_id, F.col("max_dt"))).alias("now"))
-               .first())
-        return row["before"], row["now"]
+    def _previous_max(self, spark: SparkSession, batch_id: int):
+        """The largest event time of all batches before ``batch_id``, carried in
+        the previous batch's progress row (so no listing of all batches)."""
+        if batch_id == 0:
+            return None
+        return spark.read.parquet(f"{self.progress}/batch_id={batch_id - 1}").first()["max_so_far"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch and emit what it closes.
 
-        The log is partitioned by event hour inside each batch folder, so the
-        recent slice a trigger needs is read by partition pruning, and a late row
-        is stored under its own (old) hour.
+        The log is laid out by event hour, then batch (``_hour=H/batch_id=N``);
+        a replayed batch overwrites exactly its own folders, and a trigger reads
+        only the hours that can still change, however long the stream has run.
+        The micro-batch is persisted while it is written to the log, the progress
+        row and the tables.
         """
         spark = batch.sparkSession
         columns = batch.columns
-        upsert_batch(batch.withColumn(_LOG_HOUR, floor_time(F.col(self.event_col), 3600)),
-                     self.log, batch_id, partition_by=(_LOG_HOUR,))
-        landed = spark.read.parquet(f"{self.log}/batch_id={batch_id}").select(*columns)
-        upsert_batch(landed.agg(F.max(self.event_col).alias("max_dt")), self.progress, batch_id)
-        for table in self.tables:
-            upsert_batch(table.build(landed), self.out(table.name), batch_id)
-        for output in self.appends:
-            upsert_batch(output.build(landed), self.out(output.name), batch_id)
-            if output.topic:
-                emitted = spark.read.parquet(f"{self.out(output.name)}/batch_id={batch_id}")
-                self._publish(emitted, output.name, output.topic, batch_id)
+        hour = F.floor(F.unix_seconds(F.col(self.event_col)) / 3600).cast("long")
+        rows = batch.withColumn(_LOG_HOUR, hour).withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(_LOG_HOUR, "batch_id").parquet(self.log))
+            before = self._previous_max(spark, batch_id)
+            stats = rows.agg(F.max(self.event_col).alias("max_dt"))
+            upsert_batch(stats.select("max_dt", F.greatest(F.col("max_dt"), F.lit(before).cast("timestamp"))
+                                      .alias("max_so_far")), self.progress, batch_id)
+            landed = rows.select(*columns)
+            for table in self.tables:
+                upsert_batch(table.build(landed), self.out(table.name), batch_id)
+            for output in self.appends:
+                upsert_batch(output.build(landed), self.out(output.name), batch_id)
+                if output.topic:
+                    emitted = spark.read.parquet(f"{self.out(output.name)}/batch_id={batch_id}")
+                    self._publish(emitted, output.name, output.topic, batch_id)
+        finally:
+            rows.unpersist()
         if not self.windowed:
             return
-        before, now = self._progress(spark, batch_id)
+        progress = spark.read.parquet(f"{self.progress}/batch_id={batch_id}").first()
+        now, top = progress["max_dt"], progress["max_so_far"]
         if now is None or (before is not None and now <= before):
             return
-        top = now if before is None else max(before, now)
         for output in self.windowed:
             self._emit(spark, output, batch_id, before, top)
 
+    def _log_since(self, spark: SparkSession, since, top) -> DataFrame:
+        """Log rows whose event hour is in ``[since, top]`` (all rows when
+        ``since`` is None), read from those hour folders only."""
+        if since is None or top is None:
+            return spark.read.option("basePath", self.log).parquet(f"{self.log}/{_LOG_HOUR}=*")
+        first = int(since.timestamp()) // 3600
+        last = int(top.timestamp()) // 3600
+        hours = ",".join(str(h) for h in range(first, last + 1))
+        return spark.read.option("basePath", self.log).parquet(f"{self.log}/{_LOG_HOUR}={{{hours}}}")
+
     def _emit(self, spark: SparkSession, output: WindowedOutput, batch_id: int, before, top) -> None:
         delay = _dt.timedelta(seconds=duration_seconds(output.delay))
         hi = None if top is None else top - delay
         lo = None if before is None else before - delay
         if hi is not None and lo is not None and hi <= lo:
             return
-        log = read_batches(spark, self.log)
-        if lo is not None:
-            since = lo - _dt.timedelta(seconds=duration_seconds(output.lookback))
-            since_hour = since.replace(minute=0, second=0, microsecond=0)
-            log = log.filter((F.col(_LOG_HOUR) >= F.lit(since_hour)) & (F.col(self.event_col) >= F.lit(since)))
+        since = None if lo is None else lo - _dt.timedelta(seconds=duration_seconds(output.lookback))
+        log = self._log_since(spark, since, top if top is not None else before)
+        if since is not None:
+            log = log.filter(F.col(self.event_col) >= F.lit(since))
         log = log.drop("batch_id", _LOG_HOUR)
         result = output.build(log, Lateness(log, output.delay, self.event_col, self.arrival_col))
         end = output.end()
@@ -195,10 +213,10 @@ class EventStream:
         """Close every window still open: the input has ended."""
         try:
             last = read_batches(spark, self.progress).agg(F.max("batch_id").alias("b"),
-                                                          F.max("max_dt").alias("m")).first()
+                                                          F.max("max_so_far").alias("m")).first()
         except Exception:
             return
-        if last["b"] is None:
+        if last["b"] is None or last["m"] is None:
             return
         closing = int(last["b"]) + 1
         for output in self.windowed:
