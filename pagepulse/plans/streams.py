@@ -28,7 +28,7 @@ from pagepulse.plans.tables import stored
 from pagepulse.streaming.sinks import read_upserted, upsert_batch
 
 # Arrival-ordered chunks a replay is cut into; the results do not depend on it.
-REPLAY_CHUNKS = 4
+REPLAY_CHUNKS = 3
 
 
 # ---------------------------------------------------------------- outputs
