@@ -67,7 +67,7 @@ def planes_within(values: np.ndarray, others: np.ndarray, radius: int) -> np.nda
     padded = np.full(-(-count // 64) * 64, 2**64 - 1, "<u8")
     padded[:count] = values ^ others
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    planes = np.packbits(bits.T, axis=1, bitorder="little").view("<u8")
+    planes = np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
     size = radius.bit_length()
     start = 2**size - 1 - radius
     full = np.uint64(2**64 - 1)
