@@ -137,14 +137,15 @@ class Decoder:
             self.table[i] = piece.replace(SPACE, " ").encode()
         for byte, i in enumerate(vocabulary.bytes):
             self.table[i] = bytes([byte])
-        self.space = vocabulary.bytes[ord(" ")]
+        #: Ids whose text starts with a space that encoding did not put there.
+        self.spaced = (vocabulary.bytes[ord(" ")], vocabulary.model.unk_id())
         self.table[vocabulary.model.unk_id()] = " ⁇ ".encode()
 
     def text(self, ids: bytes) -> str:
         """The text of packed ids. The space that encoding puts in front is dropped."""
         found = memoryview(ids).cast("I")
         text = b"".join(map(self.table.__getitem__, found))
-        if text[:1] == b" " and next(i for i in found if self.table[i]) != self.space:
+        if text[:1] == b" " and next(i for i in found if self.table[i]) not in self.spaced:
             text = text[1:]
         return text.decode("utf-8", "each_byte")
 
