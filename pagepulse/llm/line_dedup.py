@@ -96,18 +96,20 @@ def described_lines(docs: DataFrame, counts: np.ndarray, similarity: float, leas
                 if not len(kept):
                     continue
                 filled = np.flatnonzero(sizes)
-                keys, maps = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
+                keys, maps = np.zeros(len(sizes), np.uint64), np.zeros((2, len(sizes)), np.uint64)
                 mixed = (words ^ words >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
                 keys[filled] = np.add.reduceat(mixed ^ mixed >> np.uint64(29), firsts[filled])
-                maps[filled] = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), firsts[filled])
+                for half in (0, 1):
+                    bits = (mixed >> np.uint64(57) == half + 2 * (mixed >> np.uint64(58))).astype(np.uint64) << (mixed >> np.uint64(58))
+                    maps[half, filled] = np.bitwise_xor.reduceat(bits, firsts[filled])
                 prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
                 ends = np.cumsum(prefix[kept])
                 spots = np.repeat(firsts[kept] - ends + prefix[kept], prefix[kept]) + np.arange(ends[-1])
                 rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(words[spots].view(np.int64)))
                 yield pa.record_batch({"key": keys[kept].view(np.int64), "id": own[texts[kept]], "line": numbers[kept].astype(np.int32),
-                                       "size": sizes[kept].astype(np.int32), "map": maps[kept].view(np.int64), "rare": rare})
+                                       "size": sizes[kept].astype(np.int32), "even": maps[0, kept].view(np.int64), "odd": maps[1, kept].view(np.int64), "rare": rare})
 
-    return docs.select("id", "text").mapInArrow(describe, "key long, id long, line int, size int, map long, rare array<long>")
+    return docs.select("id", "text").mapInArrow(describe, "key long, id long, line int, size int, even long, odd long, rare array<long>")
 
 
 def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | None) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,8 @@ def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | Non
         lengths = np.diff(np.append(starts, table.num_rows))
         rank = np.arange(table.num_rows) - np.repeat(starts, lengths)
         first = np.repeat(starts, lengths)
-        size, place, maps = table["size"].to_numpy().astype(np.int64), table["place"].to_numpy(), table["map"].to_numpy()
+        size, place = table["size"].to_numpy().astype(np.int64), table["place"].to_numpy()
+        maps = [table[half].to_numpy().view(np.uint64) for half in ("even", "odd")]
         asks = table["asks"].to_numpy()
         ids, lines = table["id"].to_numpy(), table["line"].to_numpy()
         open_rows, target, found = np.flatnonzero((rank > 0) & asks), 0, np.zeros(table.num_rows, np.int64)
@@ -130,7 +133,7 @@ def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | Non
             n, m = size[open_rows], size[other]
             need = least_overlap(n, m, similarity)
             rest = 1 + np.minimum(n - place[open_rows] - 1, m - place[other] - 1)
-            apart = np.bitwise_count(maps[open_rows].view(np.uint64) ^ maps[other].view(np.uint64))
+            apart = sum(np.bitwise_count(m[open_rows] ^ m[other]).astype(np.int64) for m in maps)
             near = (np.minimum(n, m) >= need) & (rest >= need) & (apart <= n + m - 2 * need)
             a, b = open_rows[near], other[near]
             found[a] += 1
@@ -171,23 +174,27 @@ def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 2, most_rivals: int = 3) -> DataFrame:
     """``id, line`` of every line of ``docs`` (id, text) that matches an earlier one."""
     lines = stored(described_lines(docs, word_counts(docs), similarity, least_words), "line-sets")
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "size", "map", "rare")).alias("first"))
     copies = (lines.select("key", "id", "line").join(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first")), "key")
               .where(F.struct("id", "line") != F.col("first")).select("id", "line"))
+    fields = ("id", "line", "size", "even", "odd")
     # Sets of up to three words can only match equal ones at this similarity, and those are copies.
-    smallest = 1 / (1 - similarity) - 1
-    postings = (firsts.select("first.*").where(F.col("size") >= smallest - 1e-9)
-                .select("id", "line", "size", "map", F.posexplode("rare").alias("place", "word")))
+    longer = lines.where(F.col("size") >= 1 / (1 - similarity) - 1 - 1e-9)
 
     def candidates(rows: DataFrame, most: int | None) -> DataFrame:
         return (rows.repartition("word").sortWithinPartitions("word", "id", "line")
                 .mapInArrow(lambda b: rivals(b, similarity, most), "id long, line int, other_id long, other_line int, more boolean"))
 
-    pairs = stored(candidates(postings.withColumn("asks", F.lit(True)), most_rivals), "line-pairs")
+    firsts = longer.groupBy("key").agg(F.min(F.struct(*fields, "rare")).alias("first")).select("first.*")
+    postings = firsts.select(*fields, F.posexplode("rare").alias("place", "word"), F.lit(True).alias("asks"))
+    pairs = stored(candidates(postings, most_rivals), "line-pairs")
     near = stored(verified(docs, pairs.drop("more").distinct(), similarity), "near-lines")
-    undecided = stored(pairs.where("more").select("id", "line").distinct().join(near, ["id", "line"], "left_anti"), "undecided")
+    undecided = small(pairs.where("more").select("id", "line").distinct().join(near, ["id", "line"], "left_anti"))
     if not undecided.isEmpty():
-        asked = postings.join(undecided.withColumn("asks", F.lit(True)), ["id", "line"], "left").fillna(False, ["asks"])
+        # Only what stands under the words of undecided lines is read again.
+        words = small(longer.join(undecided, ["id", "line"]).select(F.explode("rare").alias("word")).distinct())
+        shared = (longer.select("key", *fields, F.posexplode("rare").alias("place", "word")).join(words, "word", "left_semi")
+                  .groupBy("key", "word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*"))
+        asked = shared.join(undecided.withColumn("asks", F.lit(True)), ["id", "line"], "left").fillna(False, ["asks"])
         near = near.unionByName(verified(docs, candidates(asked, None).drop("more").distinct(), similarity))
     return copies.unionByName(near).distinct()
 
