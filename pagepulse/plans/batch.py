@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators import reports, tables
 from pagepulse.plans import jobs
-from pagepulse.schemas import TABLE_KEYS
-from pagepulse.session import work_dir
-from pagepulse.streaming.sinks import read_upserted, upsert_batch
+from pagepulse.plans.tables import upserted
+from pagepulse.session import table_dir, work_dir
 
 
 def page_store(spark: SparkSession, base: str) -> DataFrame:
@@ -36,26 +35,21 @@ def editor_profile_rows(store: DataFrame) -> DataFrame:
     return reports.editor_patterns(store)
 
 
-def _write_and_read(spark, df: DataFrame, folder: str, table: str, batch_id: int) -> DataFrame:
-    upsert_batch(df, folder, batch_id)
-    return read_upserted(spark, folder, TABLE_KEYS[table])
-
-
 def hourly_report_batch(spark: SparkSession, base: str, as_of=jobs.STORE_AS_OF,
                         out: str | None = None) -> DataFrame:
-    """Write the hourly report of the store to the ``hourly_activity`` table and
-    return the table as read back, keyed by ``(hour, domain)``."""
-    folder = out or work_dir(spark, "hourly_activity")
-    return _write_and_read(spark, hourly_report_rows(page_store(spark, base), as_of), folder,
-                           "hourly_activity", 0)
+    """Upsert the hourly report of the store into the ``hourly_activity`` table, keyed by
+    ``(hour, domain)``, and return the run's rows as read back. ``out`` names another
+    folder for the table."""
+    return upserted(spark, hourly_report_rows(page_store(spark, base), as_of), "hourly_activity",
+                    out or table_dir(spark, base, "hourly_activity"))
 
 
 def editor_profile_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write editor profiles of the store to ``editor_behavior_patterns`` and return
-    the table as read back, keyed by ``user_name``."""
-    folder = out or work_dir(spark, "editor_behavior_patterns")
-    return _write_and_read(spark, editor_profile_rows(page_store(spark, base)), folder,
-                           "editor_behavior_patterns", 0)
+    """Upsert editor profiles of the store into ``editor_behavior_patterns``, keyed by
+    ``user_name``, and return the run's rows as read back. ``out`` names another folder
+    for the table."""
+    return upserted(spark, editor_profile_rows(page_store(spark, base)), "editor_behavior_patterns",
+                    out or table_dir(spark, base, "editor_behavior_patterns"))
 
 
 def batch_reports_job(spark: SparkSession, base: str, as_of=jobs.STORE_AS_OF) -> DataFrame:
@@ -70,10 +64,10 @@ def batch_reports_job(spark: SparkSession, base: str, as_of=jobs.STORE_AS_OF) ->
     store_path = f"{root}/page_events"
     tables.sorted_for_write("page_events", page_store(spark, base)).write.parquet(store_path)
     store = spark.read.parquet(store_path)
-    hourly = _write_and_read(spark, hourly_report_rows(store, as_of), f"{root}/hourly_activity",
-                             "hourly_activity", 0)
-    editors = _write_and_read(spark, editor_profile_rows(store), f"{root}/editor_behavior_patterns",
-                              "editor_behavior_patterns", 0)
+    hourly = upserted(spark, hourly_report_rows(store, as_of), "hourly_activity",
+                      table_dir(spark, base, "hourly_activity"))
+    editors = upserted(spark, editor_profile_rows(store), "editor_behavior_patterns",
+                       table_dir(spark, base, "editor_behavior_patterns"))
     return (hourly.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("hourly_activity").alias("table_name"), "rows")
             .unionByName(editors.agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit("editor_behavior_patterns").alias("table_name"), "rows")))

@@ -2,8 +2,9 @@
 
 Each table has a layout: its key, the order of rows within files, and for the
 per-domain page table a partitioning by event date, so a date-bounded lookup
-reads only the dates it asks for. A run writes one write batch
-(``batch_id=N``); rerunning it overwrites that batch, so the table is unchanged.
+reads only the dates it asks for. Tables that are rebuilt whole get a new folder.
+Reports are upserted into one lasting table: each run adds a write batch
+(``batch_id=N``), and of each key the latest batch's row counts.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from pagepulse.functions.numeric import round_ratio
 from pagepulse.operators import activity
 from pagepulse.plans import jobs
-from pagepulse.session import work_dir
-from pagepulse.streaming.sinks import publish, upsert_batch
+from pagepulse.session import table_dir, work_dir
+from pagepulse.streaming.sinks import new_batch_id, publish, upsert_batch
 
 EVENT_DATE = "event_date"
 
@@ -70,6 +71,17 @@ def stored(spark: SparkSession, df: DataFrame, table: str, folder: str | None =
     return read_batch(spark, folder).select(*df.columns)
 
 
+def upserted(spark: SparkSession, df: DataFrame, table: str, folder: str) -> DataFrame:
+    """Upsert ``df`` into the lasting ``table`` at ``folder`` and return its rows as stored.
+
+    The run is a write batch of its own, so rows of earlier runs stay under their keys;
+    :func:`pagepulse.streaming.sinks.read_upserted` reads the whole table.
+    """
+    batch = new_batch_id()
+    write_batch(df, table, folder, batch)
+    return read_batch(spark, folder, batch).select(*df.columns)
+
+
 def page_events_table(spark: SparkSession, base: str) -> DataFrame:
     """The per-user page history, written keyed by ``(user_name, dt)``, newest
     first within a user."""
@@ -111,25 +123,29 @@ def bot_activity_minutes(spark: SparkSession, base: str) -> DataFrame:
 def language_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per-domain, per-minute activity upserted into ``language_activity``, with
     the trend computed over the stored rows."""
-    table = stored(spark, jobs.language_activity(spark, base), "language_activity")
+    table = upserted(spark, jobs.language_activity(spark, base), "language_activity",
+                     table_dir(spark, base, "language_activity"))
     return activity.language_trend(table)
 
 
 def hourly_activity(spark: SparkSession, base: str) -> DataFrame:
     """The hourly report of the last six complete hours, upserted into
     ``hourly_activity`` keyed by ``(hour, domain)``."""
-    return stored(spark, jobs.hourly_activity(spark, base), "hourly_activity")
+    return upserted(spark, jobs.hourly_activity(spark, base), "hourly_activity",
+                    table_dir(spark, base, "hourly_activity"))
 
 
 def hourly_activity_backfill(spark: SparkSession, base: str) -> DataFrame:
     """The hourly report for every hour, upserted into ``hourly_activity``."""
-    return stored(spark, jobs.hourly_activity_backfill(spark, base), "hourly_activity")
+    return upserted(spark, jobs.hourly_activity_backfill(spark, base), "hourly_activity",
+                    table_dir(spark, base, "hourly_activity"))
 
 
 def editor_patterns(spark: SparkSession, base: str) -> DataFrame:
     """Editor profiles, upserted into ``editor_behavior_patterns`` keyed by
     ``user_name``."""
-    return stored(spark, jobs.editor_patterns(spark, base), "editor_behavior_patterns")
+    return upserted(spark, jobs.editor_patterns(spark, base), "editor_behavior_patterns",
+                    table_dir(spark, base, "editor_behavior_patterns"))
 
 
 def alert_messages(spark: SparkSession, base: str) -> DataFrame:

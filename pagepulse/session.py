@@ -8,6 +8,7 @@ nothing was configured.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,8 +46,10 @@ def build_session(master: str | None = None, app_name: str = "pagepulse",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone: hours, days and ISO text are UTC everywhere."""
+    """Pin what results depend on: hours, days and ISO text are UTC everywhere, and a
+    JSON object may repeat a key, of which the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,6 +70,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def table_dir(spark: SparkSession, base: str, name: str) -> str:
+    """The lasting folder of result table ``name`` for the input tables in ``base``."""
+    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/pagepulse/tables/{source}/{name}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/pagepulse/{name}-{uuid.uuid4().hex[:12]}"

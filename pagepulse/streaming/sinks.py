@@ -9,6 +9,8 @@ row per key as an ordinary Spark job.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def upsert_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[
     writer.parquet(f"{folder}/batch_id={int(batch_id)}")
 
 
+def new_batch_id() -> int:
+    """A number for the write batch of a job's run, larger than those of earlier runs."""
+    return time.time_ns() // 1000
+
+
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every written row of a keyed table, with its ``batch_id``."""
     return spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*")
