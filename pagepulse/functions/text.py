@@ -29,11 +29,19 @@ def int_text(text: Column) -> Column:
 
 
 def is_json_object_text(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one JSON object: it parses, and it starts with ``{`` and
-    ends with ``}`` apart from white space (so trailing text is rejected)."""
+    """True when ``text`` is one JSON object and nothing else.
+
+    The parser stops after the first complete value. Put into brackets and into braces,
+    a text with anything behind its object fails to parse in one of them, or has a
+    second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     return (parsed.isNotNull()
             & text.rlike(r"^[ \t\r\n]*\{")
-            & text.rlike(r"\}[ \t\r\n]*$"))
+            & text.rlike(r"\}[ \t\r\n]*$")
+            & listed.isNotNull()
+            & F.try_variant_get(listed, "$[1]", "variant").isNull()
+            & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull())
 
 
 def json_field_type(variant: Column, path: str) -> Column:
