@@ -21,6 +21,7 @@ import datetime as _dt
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,8 +215,10 @@ class EventStream:
         try:
             last = read_batches(spark, self.progress).agg(F.max("batch_id").alias("b"),
                                                           F.max("max_so_far").alias("m")).first()
-        except Exception:
-            return
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return  # no batch has run, so no window is open
         if last["b"] is None or last["m"] is None:
             return
         closing = int(last["b"]) + 1
