@@ -66,23 +66,27 @@ class MergeEncoder:
     again.
     """
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_words: int = 900_000):
         self.vocabulary = Vocabulary(path)
         #: For each piece the longest piece, or else the single character, that it starts with.
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.vocabulary.ids), p[0])
                         for p in self.vocabulary.ids if len(p) > 1}
-        self.fits = lru_cache(1 << 17)(lambda left, right: self.merged(left + right) == [left, right])
+        self.fits = lru_cache(1 << 18)(lambda left, right: self.merged(left + right) == [left, right])
         self.words = WordCache(lambda words: [np.array(self.word(w), "<u4").tobytes() for w in words], cache_words)
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (self.vocabulary.model.bos_id(), self.vocabulary.model.eos_id()))
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short text: the best-scored pair first, of equals the leftmost."""
-        parts, scores = list(text), self.vocabulary.scores
-        while len(parts) > 1:
-            best, at = max((scores.get(parts[i] + parts[i + 1], -np.inf), -i) for i in range(len(parts) - 1))
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score, none = list(text), self.vocabulary.scores.get, -np.inf
+        joined = [score(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while joined and (best := max(joined)) > none:
+            at = joined.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(joined):
+                joined[at] = score(parts[at] + parts[at + 1], none)
         return parts
 
     def word(self, text: str) -> list[int]:
