@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.llm.common import sorted_groups, stored
+from pagepulse.llm.common import joined, sorted_groups, stored
 from pagepulse.llm.word_hashes import Words, text_blocks
 
 #: Words are counted in so many buckets, which bounds the table of counts. The order needs
@@ -32,13 +32,13 @@ def small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often the words of each bucket occur in all texts."""
+def word_ranks(docs: DataFrame) -> np.ndarray:
+    """The place of each bucket of words when they are ordered from rare to common in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_BUCKETS, np.int64)
         for batch in batches:
-            for data, offsets in text_blocks(batch["text"]):
+            for data, offsets in text_blocks(batch["text"], 2_000_000):
                 total += np.bincount(buckets(Words(data, offsets).hashes), minlength=COUNT_BUCKETS)
         found = np.flatnonzero(total)
         for at in range(0, len(found), 100_000):
@@ -47,18 +47,37 @@ def word_counts(docs: DataFrame) -> np.ndarray:
     counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     result = np.zeros(COUNT_BUCKETS, np.int64)
     result[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    return np.minimum(result, 2**32 - 1).astype(np.uint32)
+    ranks = np.empty(COUNT_BUCKETS, np.uint32)
+    ranks[np.argsort(result, kind="stable")] = np.arange(COUNT_BUCKETS)
+    return ranks
 
 
 def buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
-def line_sets(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def word_order(found: Words, ranks: np.ndarray | None) -> np.ndarray:
+    """The order of all words by line, then rarity, then hash.
+
+    One number of 24 bits for the line, 20 for the rarity and 20 of the hash sorts several times
+    faster than three columns. The columns decide where different words of a line share a number.
+    """
+    lines, low = found.texts, np.uint64(COUNT_BUCKETS - 1)
+    rarity = buckets(found.hashes) if ranks is None else ranks[buckets(found.hashes)]
+    if not len(lines) or lines[-1] < 1 << 24:
+        number = lines.astype(np.uint64) << np.uint64(40) | rarity.astype(np.uint64) << np.uint64(20) | found.hashes & low
+        order = np.argsort(number, kind="stable")
+        number, hashes = number[order], found.hashes[order]
+        if not ((number[1:] == number[:-1]) & (hashes[1:] != hashes[:-1])).any():
+            return order
+    return np.lexsort((found.hashes, found.hashes & low, rarity, lines))
+
+
+def line_sets(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """The word sets of all lines of some texts.
 
     Returns each line's text and its number within it, the first word of each set, the number
-    of words, and all words. With ``counts`` a set is ordered from rare to common words.
+    of words, and all words. With ``ranks`` a set is ordered from rare to common words.
     """
     breaks = np.flatnonzero(data == ord("\n")) + 1
     starts = np.sort(np.concatenate([offsets[:-1], breaks]), kind="stable")
@@ -66,8 +85,7 @@ def line_sets(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray | None)
     texts = np.repeat(np.arange(len(offsets) - 1), np.bincount(np.searchsorted(offsets, breaks - 1, side="right") - 1, minlength=len(offsets) - 1) + 1)
     numbers = np.arange(len(texts)) - np.searchsorted(texts, texts)
     found = Words(data, np.append(starts, len(data)))
-    rarity = np.zeros(len(found.hashes), np.uint32) if counts is None else counts[buckets(found.hashes)]
-    order = np.lexsort((found.hashes, rarity, found.texts))
+    order = word_order(found, ranks)
     lines, words = found.texts[order], found.hashes[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (lines[1:] != lines[:-1])
@@ -81,9 +99,9 @@ def least_overlap(a: np.ndarray, b: np.ndarray | int, similarity: float) -> np.n
     return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9).astype(np.int64)
 
 
-def described_lines(docs: DataFrame, counts: np.ndarray, similarity: float, least_words: int) -> DataFrame:
+def described_lines(docs: DataFrame, ranks: np.ndarray, similarity: float, least_words: int) -> DataFrame:
     """A row for each line with enough words: a key of its set, its size, bitmap and rare words."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,23 +137,28 @@ def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | Non
     words of a batch together. It stops after ``most`` that may match; ``more`` then tells
     that others could follow. So a large group of near copies yields a few rows a line.
     """
-    for table, starts in sorted_groups(batches, ["word"]):
+    for table, starts in sorted_groups(joined(batches, 100_000), ["word"]):
         lengths = np.diff(np.append(starts, table.num_rows))
         rank = np.arange(table.num_rows) - np.repeat(starts, lengths)
         first = np.repeat(starts, lengths)
         size, place = table["size"].to_numpy().astype(np.int64), table["place"].to_numpy()
-        maps = [table[half].to_numpy().view(np.uint64) for half in ("even", "odd")]
+        even, odd = (table[half].to_numpy().view(np.uint64) for half in ("even", "odd"))
+        # Similar sets differ in at most the sum of both allowances.
+        allowed = size * (1 - similarity) / (1 + similarity) + 1e-6
         asks = table["asks"].to_numpy()
         ids, lines = table["id"].to_numpy(), table["line"].to_numpy()
         open_rows, target, found = np.flatnonzero((rank > 0) & asks), 0, np.zeros(table.num_rows, np.int64)
         while len(open_rows):
             other = first[open_rows] + target
-            n, m = size[open_rows], size[other]
+            # Half of the bitmap rules out nearly all pairs; only the others are looked at closely.
+            close = np.flatnonzero(np.bitwise_count(even[open_rows] ^ even[other]) <= allowed[open_rows] + allowed[other])
+            a, b = open_rows[close], other[close]
+            n, m = size[a], size[b]
             need = least_overlap(n, m, similarity)
-            rest = 1 + np.minimum(n - place[open_rows] - 1, m - place[other] - 1)
-            apart = sum(np.bitwise_count(m[open_rows] ^ m[other]).astype(np.int64) for m in maps)
+            rest = 1 + np.minimum(n - place[a] - 1, m - place[b] - 1)
+            apart = np.bitwise_count(even[a] ^ even[b]).astype(np.int64) + np.bitwise_count(odd[a] ^ odd[b])
             near = (np.minimum(n, m) >= need) & (rest >= need) & (apart <= n + m - 2 * need)
-            a, b = open_rows[near], other[near]
+            a, b = a[near], b[near]
             found[a] += 1
             if len(a):
                 yield pa.record_batch({"id": ids[a], "line": lines[a], "other_id": ids[b], "other_line": lines[b],
@@ -173,7 +196,7 @@ def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 2, most_rivals: int = 3) -> DataFrame:
     """``id, line`` of every line of ``docs`` (id, text) that matches an earlier one."""
-    lines = stored(described_lines(docs, word_counts(docs), similarity, least_words), "line-sets")
+    lines = stored(described_lines(docs, word_ranks(docs), similarity, least_words), "line-sets")
     copies = (lines.select("key", "id", "line").join(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first")), "key")
               .where(F.struct("id", "line") != F.col("first")).select("id", "line"))
     fields = ("id", "line", "size", "even", "odd")

@@ -32,7 +32,8 @@ class Words:
     """The words of some texts: hash, position of first byte, text number, and hash of the start."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, stem: int = 0):
-        size = 1 << max(19, len(data).bit_length())
+        # One size for all usual blocks, so that the powers are rarely worked out again.
+        size = 1 << max(21, len(data).bit_length())
         up, down = powers(size)
         low = LOWER[data]
         inside = IN_WORD[low]
