@@ -73,7 +73,9 @@ def _ratio():
 
 
 def _hourly_stats(rows: DataFrame, exact: bool, rsd: float) -> DataFrame:
-    return (_author_pages(rows).groupBy("hour", "domain").agg(*_stats_columns(exact, rsd))
+    # A sketch takes the events as they are; only an exact count needs them grouped by author.
+    pages = _author_pages(rows) if exact else rows.withColumn("pages", F.lit(1))
+    return (pages.groupBy("hour", "domain").agg(*_stats_columns(exact, rsd))
             .select("hour", "domain", "pages_created", "unique_authors", _ratio()))
 
 
@@ -83,12 +85,14 @@ def _ranked_authors(rows: DataFrame) -> DataFrame:
     return _author_pages(rows).withColumn("_rank", F.row_number().over(rank))
 
 
-def _top_array(k: int):
-    entry = F.when(F.col("_rank") <= k, F.struct(F.col("_rank"), F.col("user_name").alias("name"),
-                                                 F.col("pages"), F.col("user_is_bot").alias("is_bot")))
-    ranked = F.array_sort(F.collect_list(entry))
-    return F.transform(ranked, lambda a: F.struct(a["name"].alias("name"), a["pages"].alias("pages"),
-                                                  a["is_bot"].alias("is_bot"))).alias("top_authors")
+def _top_authors(rows: DataFrame, k: int) -> DataFrame:
+    """``hour, domain, top_authors``. Spark cuts each group to ``k`` rows before it shuffles them."""
+    entry = F.struct(F.col("_rank"), F.col("user_name").alias("name"), F.col("pages"),
+                     F.col("user_is_bot").alias("is_bot"))
+    top = F.transform(F.array_sort(F.collect_list(entry)), lambda a: F.struct(
+        a["name"].alias("name"), a["pages"].alias("pages"), a["is_bot"].alias("is_bot")))
+    return (_ranked_authors(rows).filter(F.col("_rank") <= k).groupBy("hour", "domain")
+            .agg(top.alias("top_authors")))
 
 
 def hourly_stats(ev: DataFrame, as_of, hours: int = 6, exact: bool = True,
@@ -101,18 +105,19 @@ def hourly_stats(ev: DataFrame, as_of, hours: int = 6, exact: bool = True,
 def hourly_top_authors(ev: DataFrame, as_of, hours: int = 6, k: int = 10) -> DataFrame:
     """Per hour and domain: the ``k`` authors with most pages, ranked by pages, then
     name, then flag (false, true, NULL), as ``array<struct<name, pages, is_bot>>``."""
-    ranked = _ranked_authors(recent_complete_hours(ev, as_of, hours))
-    return (ranked.filter(F.col("_rank") <= k).groupBy("hour", "domain")
-            .agg(_top_array(k)).select("hour", "domain", "top_authors"))
+    return _top_authors(recent_complete_hours(ev, as_of, hours), k)
 
 
 def hourly_report(rows: DataFrame, k: int = 10, exact: bool = True,
                   rsd: float = AUTHOR_RSD) -> DataFrame:
-    """The hourly report over rows already labelled with ``hour``: statistics and
-    top ``k`` authors from one ranking pass, without a join."""
-    ranked = _ranked_authors(rows)
-    return (ranked.groupBy("hour", "domain").agg(*_stats_columns(exact, rsd), _top_array(k))
-            .select("hour", "domain", "pages_created", "unique_authors", _ratio(), "top_authors"))
+    """The hourly report over rows already labelled with ``hour``.
+
+    Statistics and top ``k`` authors are found apart and joined, one row per hour and
+    domain on either side, so that no task ever sorts all authors of a busy domain.
+    """
+    stats, top = _hourly_stats(rows, exact, rsd).alias("s"), _top_authors(rows, k).alias("t")
+    same = F.col("s.hour").eqNullSafe(F.col("t.hour")) & F.col("s.domain").eqNullSafe(F.col("t.domain"))
+    return stats.join(top, same).select("s.*", "t.top_authors")
 
 
 def hourly_activity(ev: DataFrame, as_of, hours: int = 6, k: int = 10, exact: bool = True,
@@ -153,6 +158,13 @@ def editor_gaps(ev: DataFrame, segment="1 minute") -> DataFrame:
                     (F.unix_seconds("dt") - F.unix_seconds(prev_dt)).alias("time_diff")))
 
 
+def _single_pages(ev: DataFrame) -> DataFrame:
+    """Each page event in the form of :func:`_per_author_domain`, for sketches that need no grouping."""
+    second = F.unix_seconds("dt")
+    return authored(ev).select("user_name", "domain", F.lit(1).alias("_n"), second.alias("_first"),
+                               second.alias("_last"), F.expr("shiftleft(1, hour(dt))").alias("_hours"))
+
+
 def _per_author_domain(ev: DataFrame) -> DataFrame:
     hour_bit = F.expr("shiftleft(1, hour(dt))")
     return (authored(ev).groupBy("user_name", "domain")
@@ -190,7 +202,8 @@ def editor_stats(ev: DataFrame, min_pages: int = 5, exact: bool = True,
                  rsd: float = DOMAIN_RSD) -> DataFrame:
     """Per author with at least ``min_pages`` pages: page count, mean gap between
     pages in whole seconds, distinct non-NULL domains and active hours of day."""
-    return _profile(_per_author_domain(ev), min_pages, exact, rsd, with_specialization=False)
+    pages = _per_author_domain(ev) if exact else _single_pages(ev)
+    return _profile(pages, min_pages, exact, rsd, with_specialization=False)
 
 
 def editor_specialization(ev: DataFrame) -> DataFrame:
