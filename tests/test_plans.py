@@ -30,15 +30,21 @@ def test_scan_reads_only_needed_columns(spark, base):
     assert "user_is_bot" in read_schema and "page_title" not in read_schema and "user_edit_count" not in read_schema
 
 
-@pytest.mark.parametrize("name", ["hourly_top_authors", "domain_page_counts", "keyword_bursts",
+@pytest.mark.parametrize("name", ["hourly_top_authors", "hourly_activity", "hourly_activity_backfill", "domain_page_counts", "keyword_bursts",
                                   "user_pages_requests"])
 def test_top_k_is_limited_before_the_shuffle(spark, base, name):
     plan = plan_of(getattr(jobs, name)(spark, base))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_domain_page_lookups_are_group_limited(spark, base):
-    assert "WindowGroupLimit" in plan_of(jobs.domain_pages_requests(spark, base))
+def test_domain_page_lookups_meet_only_their_blocks(spark, base):
+    joins = [line for line in plan_of(jobs.domain_pages_requests(spark, base)).split("\n") if "Join" in line]
+    assert any("_block" in line for line in joins)
+    assert not any("NestedLoop" in line or "Cartesian" in line for line in joins)
+
+
+def test_lookup_counts_need_no_nested_loop(spark, base):
+    assert "NestedLoop" not in plan_of(jobs.api_lookup_batch(spark, base))
 
 
 @pytest.mark.parametrize("name", JOBS)
