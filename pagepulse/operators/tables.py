@@ -1,7 +1,7 @@
 """Keyed page tables: one row per key, the last write winning.
 
 A keyed store overwrites a row when the same key is written again. On a batch of
-events that is "latest row per key", computed here as one hash aggregate of
+events that is "latest row per key", computed here as one aggregate of
 ``max(struct(order..., values...))``: Spark combines map-side before the shuffle,
 so a key holding a large share of the rows (a bot flooding one second) costs no
 more than any other key. The result does not depend on how the input is split or

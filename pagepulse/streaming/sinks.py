@@ -42,12 +42,6 @@ def read_upserted(spark: SparkSession, folder: str, key: tuple[str, ...]) -> Dat
     return latest_per_key(rows, key, ("batch_id",), columns)
 
 
-def compact(spark: SparkSession, folder: str, key: tuple[str, ...], out: str) -> DataFrame:
-    """Fold all write batches into one row per key, written to ``out``."""
-    read_upserted(spark, folder, key).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def publish(messages: DataFrame, fmt: str = "parquet", path: str | None = None,
             options: dict | None = None) -> None:
     """Publish ``topic, value`` (and optional ``key``) messages.
