@@ -26,19 +26,21 @@ def feed_ingest_job(spark: SparkSession, base: str, out: str | None = None,
 
     The classified frames are written once to the work folder, and the events,
     the quarantine and the counts are all read from that table, so the frames are
-    parsed a single time.
+    parsed a single time. Messages and quarantined frames are added to what ``out``
+    already holds; without ``out`` they go to the work folder too.
     """
-    root = out or work_dir(spark, "feed_ingest")
+    work = work_dir(spark, "feed_ingest")
+    root = out or work
     frames = jobs.feed_frames(spark, base)
     classified = feed.classify_feed_payloads(feed.frame_payloads(frames))
     outcome = F.when(F.col("payload").isNull(), F.lit("not_message")).otherwise(F.col("outcome"))
-    classified.withColumn("outcome", outcome).write.mode("overwrite").parquet(f"{root}/frames")
-    landed = spark.read.parquet(f"{root}/frames")
+    classified.withColumn("outcome", outcome).write.parquet(f"{work}/frames")
+    landed = spark.read.parquet(f"{work}/frames")
 
     events = landed.filter(F.col("outcome") == "event")
     publish(topic.topic_messages(events, EVENTS_TOPIC), topic_format, f"{root}/topics", topic_options)
     (landed.filter(F.col("outcome") == "rejected").select("frame_id", "payload", "reason")
-     .write.mode("overwrite").parquet(f"{root}/quarantine"))
+     .write.mode("append").parquet(f"{root}/quarantine"))
 
     counts = landed.groupBy("outcome").agg(F.count(F.lit(1)).alias("frames"))
     all_outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
