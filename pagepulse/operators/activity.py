@@ -27,14 +27,20 @@ def language_activity(ev: DataFrame, size="1 minute", exact: bool = True,
         rows = lateness.occurrences(ev, size)
     else:
         start, end = tumbling_window(F.col("dt"), size)
-        rows = ev.withColumn("window_start", start)
-    authors = (F.count_distinct("user_name") if exact
-               else F.approx_count_distinct("user_name", rsd))
-    return (rows.groupBy("window_start", "domain")
-            .agg(F.count(F.lit(1)).alias("new_page_count"),
-                 authors.alias("unique_authors"),
-                 F.sum(F.length("page_title")).alias("_len"),
-                 F.count("page_title").alias("_titles"))
+        rows = ev.withColumn("window_start", start).withColumn("window_end", end)
+    keys, title = ["window_start", "window_end", "domain"], F.length("page_title")
+    if exact:
+        # A row per author first: streams have no distinct counts.
+        authors = F.count("user_name")
+        rows = rows.groupBy(*keys, "user_name").agg(F.count(F.lit(1)).alias("_n"), F.sum(title).alias("_len"),
+                                                    F.count("page_title").alias("_titles"))
+    else:
+        authors = F.approx_count_distinct("user_name", rsd)
+        rows = rows.select(*keys, "user_name", F.lit(1).alias("_n"), title.alias("_len"),
+                           F.col("page_title").isNotNull().cast("int").alias("_titles"))
+    return (rows.groupBy(*keys)
+            .agg(F.sum("_n").alias("new_page_count"), authors.alias("unique_authors"),
+                 F.sum("_len").alias("_len"), F.sum("_titles").alias("_titles"))
             .select("window_start", "domain", "new_page_count", "unique_authors",
                     round_ratio(F.col("_len"), F.col("_titles")).alias("average_title_length")))
 

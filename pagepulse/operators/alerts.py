@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.schemas import BOT_TOPIC, NEWS_TOPIC, SPAM_TOPIC
@@ -78,3 +78,21 @@ def spam_alerts(title_alerts: DataFrame, user_alerts: DataFrame) -> DataFrame:
                                             F.lit(None).cast("string").alias("page_title"),
                                             ts_null.alias("dt"), "window_start", "window_end",
                                             F.col("total_pages_created").alias("pages"))))
+
+
+def alert_incidents(alerts: DataFrame) -> DataFrame:
+    """Merge alerts whose windows overlap or touch into incidents.
+
+    ``alerts`` has ``alert_type, subject, window_start, window_end, measure``. Output
+    ``alert_type, subject, started_at, ended_at, alerts, peak``; a NULL subject is a subject of
+    its own. A subject has few alerts for each window position, so the sequence of one subject
+    grows with the covered time, not with the events.
+    """
+    order = Window.partitionBy("alert_type", "subject").orderBy("window_start", "window_end")
+    reached = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = alerts.withColumn("_new", F.coalesce(F.col("window_start") > reached, F.lit(True)).cast("int"))
+    numbered = marked.withColumn("_incident", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("alert_type", "subject", "_incident")
+            .agg(F.min("window_start").alias("started_at"), F.max("window_end").alias("ended_at"),
+                 F.count(F.lit(1)).alias("alerts"), F.max("measure").alias("peak"))
+            .drop("_incident"))

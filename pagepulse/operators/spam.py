@@ -36,7 +36,8 @@ def user_activity_windows(ev: DataFrame, size="5 minutes", slide="1 minute", exa
     if lateness is not None:
         occ = lateness.occurrences(ev, size, slide)
         group = occ.groupBy("window_start", "window_end", *keys)
-        domains = (F.count_distinct("domain") if exact
+        # There are few domains, and streams have no distinct counts.
+        domains = (F.size(F.collect_set("domain")).cast("long") if exact
                    else F.hll_sketch_estimate(F.hll_sketch_agg("domain", DOMAIN_SKETCH_LG_K)))
         return group.agg(F.count(F.lit(1)).alias("total_pages_created"),
                          domains.alias("unique_domains_count"),

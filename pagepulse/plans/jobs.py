@@ -161,6 +161,16 @@ def bot_alerts(spark, base):
     return alerts.bot_alerts(bots.bot_share_alerts(bots.bot_activity_minutes(ev)), bots.bot_floods(ev))
 
 
+def alert_incidents(spark, base):
+    """News, bot and author alerts merged into incidents with their duration and peak."""
+    window = ("window_start", "window_end")
+    news_rows = breaking_news_alerts(spark, base).select("alert_type", "subject", *window, F.col("magnitude").cast("double").alias("measure"))
+    bot_rows = bot_alerts(spark, base).select("alert_type", F.col("user_name").alias("subject"), *window, "measure")
+    users = suspicious_user_alerts(spark, base).select(F.lit("suspicious_user").alias("alert_type"), F.col("user_name").alias("subject"), *window,
+                                                       F.col("total_pages_created").cast("double").alias("measure"))
+    return alerts.alert_incidents(news_rows.unionByName(bot_rows).unionByName(users))
+
+
 def alert_messages(spark, base):
     ev = page_creations(spark, base)
     return alerts.alert_messages(_all_alerts(ev))

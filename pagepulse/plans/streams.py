@@ -26,6 +26,7 @@ from pagepulse.sources.tables import row_counts
 from pagepulse.streaming.jobs import AppendOutput, EventStream, TableOutput, WindowedOutput, run_all
 from pagepulse.plans.tables import stored
 from pagepulse.streaming.sinks import read_upserted, upsert_batch
+from pagepulse.streaming.windows import StreamWindows, replay
 
 # Arrival-ordered chunks a replay is cut into; the results do not depend on it.
 REPLAY_CHUNKS = 3
@@ -104,16 +105,37 @@ def _run(spark: SparkSession, base: str, name: str, **outputs) -> EventStream:
     return stream
 
 
+def _bot_minutes(events: DataFrame) -> DataFrame:
+    return bots.bot_activity_minutes(events, lateness=StreamWindows(jobs.BOT_MINUTE_DELAY))
+
+
+def _bot_floods(events: DataFrame) -> DataFrame:
+    return bots.bot_floods(events, lateness=StreamWindows(jobs.FLOOD_DELAY))
+
+
+def _suspicious_users(events: DataFrame) -> DataFrame:
+    return spam.suspicious_user_alerts(spam.user_activity_windows(events, lateness=StreamWindows(jobs.AUTHOR_DELAY)))
+
+
+def _all_rows(alerts: DataFrame) -> DataFrame:
+    return alerts
+
+
+def bot_activity_minutes_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Per-minute bot and human counts with the bot share, each minute written once."""
+    found, _ = replay(jobs.page_creations(spark, base), "bot-minutes", {"bot_activity_metrics": _bot_minutes}, {})
+    return found["bot_activity_metrics"]
+
+
 def bot_activity_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-minute bot and human counts as the stream writes them to
-    ``bot_activity_metrics``: final windows only, late rows left out."""
-    s = _run(spark, base, "bot_activity_stream", windowed=(bot_minutes_output(),))
-    return s.result(spark, "bot_activity_metrics").drop("bot_activity")
+    """Per-minute bot and human counts with the bot share as text only."""
+    return bot_activity_minutes_stream(spark, base).drop("bot_activity")
 
 
 def bot_floods_stream(spark: SparkSession, base: str) -> DataFrame:
-    s = _run(spark, base, "bot_floods_stream", windowed=(bot_floods_output(),))
-    return s.result(spark, "bot_floods")
+    """Bots that create too many pages within ten minutes, published as bot alerts."""
+    found, _ = replay(jobs.page_creations(spark, base), "bot-floods", {"bot_floods": _bot_floods}, {"bot_floods": (BOT_TOPIC, _all_rows)})
+    return found["bot_floods"]
 
 
 def keyword_bursts_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -127,8 +149,10 @@ def activity_spikes_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def suspicious_users_stream(spark: SparkSession, base: str) -> DataFrame:
-    s = _run(spark, base, "suspicious_users_stream", windowed=(suspicious_users_output(),))
-    return s.result(spark, "suspicious_users")
+    """Authors who create many pages at once, published as spam alerts."""
+    found, _ = replay(jobs.page_creations(spark, base), "suspicious-users", {"suspicious_users": _suspicious_users},
+                      {"suspicious_users": (SPAM_TOPIC, _all_rows)})
+    return found["suspicious_users"]
 
 
 def title_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -137,26 +161,17 @@ def title_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_dashboard_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-domain, per-minute activity as upserted by the stream, with the trend
-    computed on read, so a late update also corrects the next row."""
-    s = _run(spark, base, "language_dashboard_stream", windowed=(language_output(),))
-    return activity.language_trend(s.result(spark, "language_activity"))
+    """Per-domain, per-minute activity of the stream. The trend is computed on read."""
+    found, _ = replay(jobs.page_creations(spark, base), "language-activity", {"language_activity": lambda events: activity.language_activity(
+        events, lateness=StreamWindows(jobs.DASHBOARD_DELAY))}, {})
+    return activity.language_trend(found["language_activity"])
 
 
 def bot_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The bot monitor: the per-minute table, bot-share alerts from it and bot
-    floods, each its own query with its own checkpoint; alerts are published to
-    the bot topic."""
-    root = work_dir(spark, "bot_monitor_stream")
-    schema, folder = _landed_events(spark, base, root)
-    minutes = EventStream("bot_activity_metrics", f"{root}/minutes", windowed=(bot_minutes_output(),))
-    floods = EventStream("bot_floods", f"{root}/floods", windowed=(bot_floods_output(),))
-    run_all(spark, [(minutes, replay_stream(spark, folder, schema)),
-                    (floods, replay_stream(spark, folder, schema))])
-    for s in (minutes, floods):
-        s.finish(spark)
-    share = bots.bot_share_alerts(minutes.result(spark, "bot_activity_metrics"))
-    return alerts.bot_alerts(share, floods.result(spark, "bot_floods"))
+    """The per-minute bot table and bot floods; both publish to the bot topic."""
+    found, _ = replay(jobs.page_creations(spark, base), "bot-monitor", {"bot_activity_metrics": _bot_minutes, "bot_floods": _bot_floods},
+                      {"bot_activity_metrics": (BOT_TOPIC, bots.bot_share_alerts), "bot_floods": (BOT_TOPIC, _all_rows)})
+    return alerts.bot_alerts(bots.bot_share_alerts(found["bot_activity_metrics"]), found["bot_floods"])
 
 
 def breaking_news_stream(spark: SparkSession, base: str) -> DataFrame:
