@@ -1,7 +1,7 @@
 """The streaming jobs, run over a replay of the stored tables.
 
 Each function replays a table in arrival order through the streaming queries of
-:mod:`pagepulse.streaming.jobs`, lets every query consume its input, closes the
+:mod:`pagepulse.streaming.windows` or :mod:`pagepulse.streaming.jobs`, lets every query consume its input, closes the
 windows still open at the end of the input, and returns the final result.
 Results equal the backfill computations of :mod:`pagepulse.plans.jobs` whatever
 the number of chunks: the queries decide lateness per arrival.
@@ -188,14 +188,8 @@ def breaking_news_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spam_detector_stream(spark: SparkSession, base: str) -> DataFrame:
-    root = work_dir(spark, "spam_detector_stream")
-    schema, folder = _landed_events(spark, base, root)
-    titles = EventStream("title_alerts", f"{root}/titles", appends=(title_alerts_output(),))
-    users = EventStream("suspicious_users", f"{root}/users", windowed=(suspicious_users_output(),))
-    run_all(spark, [(titles, replay_stream(spark, folder, schema)),
-                    (users, replay_stream(spark, folder, schema))])
-    users.finish(spark)
-    return alerts.spam_alerts(titles.result(spark, "title_alerts"), users.result(spark, "suspicious_users"))
+    """Title and author alerts, each from queries with their own checkpoint, published as spam alerts."""
+    return alerts.spam_alerts(title_alerts_stream(spark, base), suspicious_users_stream(spark, base))
 
 
 # ---------------------------------------------------------------- event tables
