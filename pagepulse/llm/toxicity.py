@@ -4,11 +4,12 @@ Words are hashed into an embedding table, as a whole and by their first bytes, s
 and compounded forms share what is learned. Filters of several widths run over the whole
 text; each keeps its strongest response, and a logistic layer turns these into a score.
 Training takes a bounded sample of labelled documents and runs in numpy; scoring runs on
-every document in Spark.
+every document in Spark, and all labelled documents decide from which score on one is toxic.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pagepulse.llm.word_hashes import Words, text_blocks
 
 STEM_BYTES = 5
+#: Thresholds are chosen among so many steps of the score.
+SCORE_STEPS = 10_000
 
 
 @dataclass
@@ -138,9 +141,13 @@ def score(model: TextFilters, vectors: np.ndarray, firsts: np.ndarray) -> np.nda
     return 1 / (1 + np.exp(-np.clip(responses(model, vectors, firsts)[0] @ model.output + model.offset, -30, 30)))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, most: int = 1000) -> DataFrame:
-    """At most ``most`` labelled documents of each class for which ``learn`` holds, the same in each run."""
-    known = (labels.select("doc_id", "toxic").where("toxic is not null").where(learn).dropDuplicates(["doc_id"]))
+def known_labels(labels: DataFrame, learn: Column) -> DataFrame:
+    """``doc_id, toxic`` of the labels for which ``learn`` holds, one for each document."""
+    return labels.select("doc_id", "toxic").where("toxic in (0, 1)").where(learn).dropDuplicates(["doc_id"])
+
+
+def labelled_sample(docs: DataFrame, known: DataFrame, most: int = 1000) -> DataFrame:
+    """At most ``most`` labelled documents of each class, the same in each run."""
     chosen = None
     for kind in (0, 1):
         part = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -157,36 +164,60 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, most: int = 1000) -> ToxicityModel:
-    """Train on three quarters of a bounded sample and calibrate thresholds on the rest.
+    """Train on three quarters of a bounded sample and set thresholds by all labelled documents.
 
-    A language's threshold lies where its calibration documents are told apart with fewest
+    A language's threshold lies where its labelled documents are told apart with fewest
     mistakes, and so does the threshold under None, used for languages without examples of
-    both classes. Labels that are null or belong to no document are ignored; without
-    examples of both classes the score is constant.
+    both classes. No document is scored for this by a model that learned from it: each
+    quarter of the sample is scored by a model trained on the other three, and all documents
+    outside the sample by the model that is returned. Labels that are null or belong to no
+    document are ignored; without examples of both classes the score is constant.
     """
-    rows = labelled_sample(docs, labels, learn, most).orderBy("doc_id").toPandas()
-    toxic = rows.toxic.to_numpy(np.int64) if len(rows) else np.zeros(0, np.int64)
-    texts = [t or "" for t in rows.text]
-    held = np.arange(len(rows)) % 4 == 3
-    first = train([t for t, h in zip(texts, held, strict=True) if not h], toxic[~held])
-    scores = predict(first, pa.array([t for t, h in zip(texts, held, strict=True) if h], pa.string()))
-    languages, truth = rows.lang.to_numpy()[held], toxic[held]
-    thresholds = {None: best_threshold(scores, truth)}
-    for language in {x for x in languages if x is not None}:
-        own = languages == language
-        if len(set(truth[own])) == 2:
-            thresholds[language] = best_threshold(scores[own], truth[own])
-    return ToxicityModel(first, thresholds)
-
-
-def best_threshold(scores: np.ndarray, toxic: np.ndarray, usual: float = 0.5) -> float:
-    """The score that separates the classes with fewest mistakes; of equals the one nearest ``usual``."""
-    if len(set(toxic)) < 2:
+    known = known_labels(labels, learn)
+    rows = labelled_sample(docs, known, most).orderBy("doc_id").toArrow().to_pydict()
+    toxic, texts = np.array(rows["toxic"], np.int64), np.array([t or "" for t in rows["text"]], object)
+    quarter, scores = np.arange(len(toxic)) % 4, np.zeros(len(toxic))
+    for held in range(4):
+        # The last of the four models is the one that is kept.
+        weights = train(list(texts[quarter != held]), toxic[quarter != held])
+        scores[quarter == held] = predict(weights, pa.array(texts[quarter == held], pa.string()))
+    counts = defaultdict(lambda: np.zeros((2, SCORE_STEPS + 1), np.int64))
+    for language, kind, step in zip(rows["lang"], toxic, (scores * SCORE_STEPS).astype(np.int64), strict=True):
+        counts[language][kind, step] += 1
+    # Scores are joined with labels, so that no text is moved between executors.
+    scored = with_scores(docs.select("doc_id", "lang", "text"), weights).select("doc_id", "lang", F.floor(F.col("toxicity") * SCORE_STEPS).alias("step"))
+    others = known.where(~F.col("doc_id").isin(rows["doc_id"]))
+    for row in scored.join(others, "doc_id").groupBy("lang", "toxic", "step").count().collect():
+        counts[row["lang"]][row["toxic"], row["step"]] += row["count"]
+    thresholds = {None: best_threshold(*sum(counts.values(), np.zeros((2, SCORE_STEPS + 1), np.int64)))}
+    for language, (clean, bad) in counts.items():
+        if language is not None and clean.any() and bad.any():
+            thresholds[language] = best_threshold(clean, bad)
+    return ToxicityModel(weights, thresholds)
+
+
+def best_threshold(clean: np.ndarray, toxic: np.ndarray, usual: float = 0.5) -> float:
+    """The score that separates the classes with fewest mistakes; of equals the one nearest ``usual``.
+
+    ``clean`` and ``toxic`` hold the number of documents in each step of the score.
+    """
+    if not clean.any() or not toxic.any():
         return usual
-    found = np.unique(scores)
-    options = np.append((found[1:] + found[:-1]) / 2, usual)
-    mistakes = [((scores >= t) != toxic).sum() for t in options]
-    return float(min(zip(mistakes, np.abs(options - usual), options, strict=True))[2])
+    found, middle = np.flatnonzero(clean + toxic), round(usual * SCORE_STEPS)
+    options = np.append((found[1:] + found[:-1] + 1) // 2, middle)
+    mistakes = clean.sum() + np.append(0, np.cumsum(toxic - clean))[options]
+    return float(min(zip(mistakes, np.abs(options - middle), options, strict=True))[2]) / SCORE_STEPS
+
+
+def with_scores(docs: DataFrame, weights: TextFilters, text: str = "text") -> DataFrame:
+    """Add ``toxicity``, the score of the whole text alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(predict(shared.value, texts))
+
+    return docs.withColumn("toxicity", scores(F.col(text)))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -195,14 +226,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", lan
     Null and empty texts are scored like a text in which no filter finds anything. Columns
     of these names are replaced, others are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights)
-
-    @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(predict(shared.value, texts))
-
     threshold = F.lit(model.thresholds[None])
     for language, value in model.thresholds.items():
         if language is not None:
             threshold = F.when(F.col(lang) == language, F.lit(value)).otherwise(threshold)
-    return docs.withColumn("toxicity", scores(F.col(text))).withColumn("is_toxic", F.col("toxicity") >= threshold)
+    return with_scores(docs, model.weights, text).withColumn("is_toxic", F.col("toxicity") >= threshold)

@@ -71,6 +71,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert not any(r.is_toxic for r in toxicity.with_toxicity(docs, nothing).collect())
 
 
+def test_toxicity_thresholds_count_all_labels(spark):
+    # Texts made up for the test. The sample is far too small to show both classes of each language.
+    rows = [(i, "kelo grumbol" if i % 2 else "kelo mira", "en" if i % 3 else "xx") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    assert set(toxicity.fit(docs, labels, F.lit(True), most=4).thresholds) == {None, "en", "xx"}
+    # Ten clean documents for each toxic one at the same score: flagging them all costs more than missing one.
+    clean, toxic = np.zeros((2, toxicity.SCORE_STEPS + 1), int)
+    clean[[100, 6000]], toxic[[6000, 9000]] = (50, 10), (1, 5)
+    assert 0.6 < toxicity.best_threshold(clean, toxic) <= 0.9
+
+
 def response(payload: bytes, *headers: str) -> bytes:
     block = "\r\n".join(["HTTP/1.1 200 OK", "Content-Type: text/html", *headers, "", ""]).encode() + payload
     return (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:a>\r\nWARC-Target-URI: http://a.example/\r\n"
