@@ -2,8 +2,10 @@
 
 Texts are turned into templates: a number, a unit after a number and a capitalised word
 within a sentence each become a placeholder. Windows of a document's template are joined
-with those of the items. Where most of an item's windows lie in order, the values in its
-placeholders are compared: each value of the item must stand for one value in the document.
+with those of the items. Where most of an item's windows lie in order, the values in
+its placeholders are compared: each value of the item must stand for one value in the
+document. Windows of the plain words in lower case are joined too, since a copy in capitals
+has no template to recognise.
 """
 
 from __future__ import annotations
@@ -38,11 +40,18 @@ def words(text: Column) -> Column:
 
 
 def windows(texts: DataFrame, width: int) -> DataFrame:
-    """``id, place, window`` for every ``width`` words in a row of the template of ``text``."""
-    hashed = evaluate_once(texts, F.transform(words(template(F.col("text"))), lambda w: F.xxhash64(w)).alias("hashes"))
-    return (hashed.where(F.size("hashes") >= width)
-            .select("id", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("hashes") - width + 1),
-                                                   lambda i: F.xxhash64(F.slice("hashes", i, width)))).alias("place", "window")))
+    """``id, place, window`` for every ``width`` words in a row of ``text``, of its template and as they are.
+
+    Windows of the two kinds never equal each other.
+    """
+    def kind(text: Column, plain: bool) -> DataFrame:
+        hashed = evaluate_once(texts, F.transform(words(text), lambda w: F.xxhash64(w)).alias("hashes"))
+        return (hashed.where(F.size("hashes") >= width)
+                .select("id", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("hashes") - width + 1),
+                                                       lambda i: F.xxhash64(F.slice("hashes", i, width), F.lit(plain)))).alias("place", "window"),
+                        F.lit(plain).alias("plain")))
+
+    return kind(template(F.col("text")), False).unionByName(kind(F.lower("text"), True))
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -53,35 +62,35 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     other in the document at the item's own distances and its placeholders' values agree.
     ``word`` is where it starts (from 0; negative if its beginning is cut off), ``matched``
     the share of its windows found there, and ``other_values`` tells that numbers, units or
-    names differ. The best place is reported. Null texts, texts of fewer than ``width``
+    names differ. An item is also held if as many windows of its plain words are found,
+    whatever is in capitals. The best place is reported. Null texts, texts of fewer than ``width``
     words and rows without an id give nothing; other columns are not read.
     """
     asked = stored(items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("id is not null").distinct(), "items")
     wanted = stored(windows(asked, width).withColumnsRenamed({"id": "item", "place": "item_place"}), "item-windows")
-    totals = wanted.groupBy("item").agg(F.countDistinct("item_place").alias("total"))
+    totals = wanted.groupBy("item", "plain").agg(F.countDistinct("item_place").alias("total"))
     near = F.broadcast(wanted) if wanted.count() <= SMALL_ROWS else wanted
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null")
-    held = (windows(texts, width).join(near, "window").groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("word"))
+    held = (windows(texts, width).drop("plain").join(near, "window").groupBy("id", "item", "plain", (F.col("place") - F.col("item_place")).alias("word"))
             .agg(F.collect_set("item_place").alias("places")))
-    found = stored(held.join(totals, "item").withColumn("matched", F.size("places") / F.col("total")).where(F.col("matched") >= share), "item-places")
+    found = stored(held.join(totals, ["item", "plain"]).withColumn("matched", F.size("places") / F.col("total")).where(F.col("matched") >= share), "item-places")
 
-    # Only items with placeholders need a second look at the documents.
     raw = evaluate_once(asked, words(F.lower("text")).alias("raw"), words(template(F.col("text"))).alias("marks"))
-    slots = (raw.select(F.col("id").alias("item"), F.posexplode("marks").alias("slot", "mark"), "raw").where(F.col("mark").rlike("[0-9]"))
-             .groupBy("item").agg(F.collect_list(F.struct("slot", F.get("raw", F.col("slot")).alias("value"))).alias("slots")))
-    open_places = stored(found.join(slots, "item"), "item-slots")
-    plain = found.join(slots, "item", "left_anti").withColumn("other_values", F.lit(False))
-    if open_places.isEmpty():
-        agreed = plain
+    marked = F.filter(F.transform("marks", lambda m, i: F.struct(i.alias("slot"), F.get("raw", i).alias("value"), m.alias("mark"))), lambda s: s.mark.rlike("[0-9]"))
+    slots = raw.select(F.col("id").alias("item"), marked.alias("slots"))
+    exact = found.where("plain").withColumn("other_values", F.lit(False))
+    templates = stored(found.where("not plain").join(slots, "item"), "item-slots")
+    if templates.isEmpty():
+        agreed = exact
     else:
-        few = F.broadcast(open_places) if open_places.count() <= SMALL_ROWS else open_places
+        few = F.broadcast(templates) if templates.count() <= SMALL_ROWS else templates
         there = evaluate_once(texts.join(few.select("id").distinct(), "id", "left_semi"), words(F.lower("text")).alias("raw")).drop("text")
         covered = F.filter("slots", lambda s: F.exists("places", lambda p: (s.slot >= p) & (s.slot < p + width)))
         pairs = F.array_distinct(F.transform(covered, lambda s: F.struct(s.value.alias("asked"), F.get("raw", (s.slot + F.col("word")).cast("int")).alias("found"))))
         compared = evaluate_once(there.join(few, "id"), pairs.alias("pairs"))
-        agreed = plain.unionByName(
+        agreed = exact.unionByName(
             compared.where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
-            .withColumn("other_values", F.exists("pairs", lambda p: ~p.asked.eqNullSafe(p.found))).select(plain.columns))
+            .withColumn("other_values", F.exists("pairs", lambda p: ~p.asked.eqNullSafe(p.found))).select(exact.columns))
     best = agreed.groupBy("id", "item").agg(F.max(F.struct("matched", F.negative("word").alias("before"), "other_values")).alias("best"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_id), F.negative("best.before").alias("word"), "best.matched", "best.other_values")
 

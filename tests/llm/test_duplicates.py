@@ -100,3 +100,14 @@ def test_benchmark_leaks(spark):
     found = decontaminate.benchmark_leaks(spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, item int"),
                                           spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id): (r.word, r.other_values) for r in found.collect()} == {(1, 1): (1, True), (3, 2): (1, False)}
+
+
+def leaks_of(spark, item, *texts):
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                          spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r.doc_id: (r.word, r.matched, r.other_values) for r in found.collect()}
+
+
+def test_benchmark_leaks_in_capitals(spark):
+    item = "a plain question about the 3 towns near Arden and nothing else"
+    assert leaks_of(spark, item, "well, " + item.upper(), "Well, " + item.title(), "A PLAIN ANSWER ABOUT THE 3 TOWNS") == {0: (1, 1.0, False), 1: (1, 1.0, False)}
