@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, also with other numbers, names or units in them.
 
-Texts are turned into templates: a number, a unit after a number and a capitalised word
-within a sentence each become a placeholder. Windows of a document's template are joined
-with those of the items. Where most of an item's windows lie in order, the values in
+Texts are turned into templates: a number, a unit after a number and a run of capitalised
+words within a sentence each become a placeholder. Windows of a document's template are
+joined with those of the items. Where most of an item's windows lie in order, the values in
 its placeholders are compared: each value of the item must stand for one value in the
 document. Windows of the plain words in lower case are joined too, since a copy in capitals
 has no template to recognise.
@@ -19,19 +19,32 @@ from pagepulse.llm.common import stored
 UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "kmh", "mph", "inch", "inches", "feet", "miles",
          "pounds", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "cents", "dollars", "euros")
 NUMBER, UNIT, NAME = "0", "1", "2"
-BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+#: What may stand between the digits of one number.
+SEPARATOR = "[.,:/'\u2019]"
+WITHIN_SENTENCE = r"(?<=[\p{L}\p{N},;] )"
+#: Characters that Unicode keeps out of texts: one joins the parts of a value, one marks names.
+JOINT, MARK = "\ufdd0", "\ufdd1"
+BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}{JOINT}]+"
 #: Item windows up to this many rows are sent to all executors.
 SMALL_ROWS = 1_000_000
 
 
 def template(text: Column) -> Column:
-    """A text in lower case with placeholders, which takes as many words as the text.
+    """A text in lower case with one placeholder for each value.
 
     Digits occur in it as placeholders only.
     """
-    text = F.regexp_replace(text, r"\p{N}+", NUMBER)
+    text = F.regexp_replace(text, rf"\p{{N}}+(?:{SEPARATOR}\p{{N}}+)*", NUMBER)
     text = F.regexp_replace(text, rf"(?<={NUMBER}\s?)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", UNIT)
-    return F.lower(F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}*", NAME))
+    return F.lower(F.regexp_replace(text, rf"{WITHIN_SENTENCE}\p{{Lu}}\p{{L}}*(?: \p{{Lu}}\p{{L}}*)*", NAME))
+
+
+def values(text: Column) -> Column:
+    """A text in lower case that takes as many words as its template: values of several parts are joined."""
+    text = F.regexp_replace(text, rf"(?<=\p{{N}}){SEPARATOR}(?=\p{{N}})", JOINT)
+    text = F.regexp_replace(text, rf"{WITHIN_SENTENCE}(?=\p{{Lu}})", MARK)
+    text = F.regexp_replace(text, rf"({MARK}\p{{L}}+) (?={MARK})", f"$1{JOINT}")
+    return F.lower(F.translate(text, MARK, ""))
 
 
 def words(text: Column) -> Column:
@@ -75,7 +88,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
             .agg(F.collect_set("item_place").alias("places")))
     found = stored(held.join(totals, ["item", "plain"]).withColumn("matched", F.size("places") / F.col("total")).where(F.col("matched") >= share), "item-places")
 
-    raw = evaluate_once(asked, words(F.lower("text")).alias("raw"), words(template(F.col("text"))).alias("marks"))
+    raw = evaluate_once(asked, words(values(F.col("text"))).alias("raw"), words(template(F.col("text"))).alias("marks"))
     marked = F.filter(F.transform("marks", lambda m, i: F.struct(i.alias("slot"), F.get("raw", i).alias("value"), m.alias("mark"))), lambda s: s.mark.rlike("[0-9]"))
     slots = raw.select(F.col("id").alias("item"), marked.alias("slots"))
     exact = found.where("plain").withColumn("other_values", F.lit(False))
@@ -84,13 +97,16 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
         agreed = exact
     else:
         few = F.broadcast(templates) if templates.count() <= SMALL_ROWS else templates
-        there = evaluate_once(texts.join(few.select("id").distinct(), "id", "left_semi"), words(F.lower("text")).alias("raw")).drop("text")
+        there = evaluate_once(texts.join(few.select("id").distinct(), "id", "left_semi"), words(values(F.col("text"))).alias("raw")).drop("text")
         covered = F.filter("slots", lambda s: F.exists("places", lambda p: (s.slot >= p) & (s.slot < p + width)))
         pairs = F.array_distinct(F.transform(covered, lambda s: F.struct(s.value.alias("asked"), F.get("raw", (s.slot + F.col("word")).cast("int")).alias("found"))))
         compared = evaluate_once(there.join(few, "id"), pairs.alias("pairs"))
+        # Places are given in words of the text, so each further part of a value before them counts.
+        before = F.array_join(F.slice("raw", 1, F.greatest("word", F.lit(0))), " ")
         agreed = exact.unionByName(
             compared.where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.asked"))))
-            .withColumn("other_values", F.exists("pairs", lambda p: ~p.asked.eqNullSafe(p.found))).select(exact.columns))
+            .withColumn("other_values", F.exists("pairs", lambda p: ~p.asked.eqNullSafe(p.found)))
+            .withColumn("word", F.col("word") + F.length(before) - F.length(F.translate(before, JOINT, ""))).select(exact.columns))
     best = agreed.groupBy("id", "item").agg(F.max(F.struct("matched", F.negative("word").alias("before"), "other_values")).alias("best"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_id), F.negative("best.before").alias("word"), "best.matched", "best.other_values")
 
