@@ -99,8 +99,8 @@ def least_overlap(a: np.ndarray, b: np.ndarray | int, similarity: float) -> np.n
     return np.ceil(similarity / (1 + similarity) * (a + b) - 1e-9).astype(np.int64)
 
 
-def described_lines(docs: DataFrame, ranks: np.ndarray, similarity: float, least_words: int) -> DataFrame:
-    """A row for each line with enough words: a key of its set, its size, bitmap and rare words."""
+def described_lines(docs: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
+    """A row for each line with words: a key of its set, its size, bitmap and rare words."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,18 +108,17 @@ def described_lines(docs: DataFrame, ranks: np.ndarray, similarity: float, least
             ids, at = batch["id"].to_numpy(), 0
             for data, offsets in text_blocks(batch["text"], 2_000_000):
                 texts, numbers, firsts, sizes, words = line_sets(data, offsets, shared.value)
-                kept = np.flatnonzero(sizes >= least_words)
+                kept = np.flatnonzero(sizes)
                 own = ids[at:at + len(offsets) - 1]
                 at += len(offsets) - 1
                 if not len(kept):
                     continue
-                filled = np.flatnonzero(sizes)
                 keys, maps = np.zeros(len(sizes), np.uint64), np.zeros((2, len(sizes)), np.uint64)
                 mixed = (words ^ words >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-                keys[filled] = np.add.reduceat(mixed ^ mixed >> np.uint64(29), firsts[filled])
+                keys[kept] = np.add.reduceat(mixed ^ mixed >> np.uint64(29), firsts[kept])
                 for half in (0, 1):
                     bits = (mixed >> np.uint64(57) == half + 2 * (mixed >> np.uint64(58))).astype(np.uint64) << (mixed >> np.uint64(58))
-                    maps[half, filled] = np.bitwise_xor.reduceat(bits, firsts[filled])
+                    maps[half, kept] = np.bitwise_xor.reduceat(bits, firsts[kept])
                 prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
                 ends = np.cumsum(prefix[kept])
                 spots = np.repeat(firsts[kept] - ends + prefix[kept], prefix[kept]) + np.arange(ends[-1])
@@ -195,13 +194,17 @@ def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 2, most_rivals: int = 3) -> DataFrame:
-    """``id, line`` of every line of ``docs`` (id, text) that matches an earlier one."""
-    lines = stored(described_lines(docs, word_ranks(docs), similarity, least_words), "line-sets")
+    """``id, line`` of every line of ``docs`` (id, text) that matches an earlier one.
+
+    Lines with fewer than ``least_words`` different words match only lines of the same words.
+    A line in a script without spaces is often a single word, however long it is.
+    """
+    lines = stored(described_lines(docs, word_ranks(docs), similarity), "line-sets")
     copies = (lines.select("key", "id", "line").join(lines.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first")), "key")
               .where(F.struct("id", "line") != F.col("first")).select("id", "line"))
     fields = ("id", "line", "size", "even", "odd")
     # Sets of up to three words can only match equal ones at this similarity, and those are copies.
-    longer = lines.where(F.col("size") >= 1 / (1 - similarity) - 1 - 1e-9)
+    longer = lines.where(F.col("size") >= max(least_words, 1 / (1 - similarity) - 1 - 1e-9))
 
     def candidates(rows: DataFrame, most: int | None) -> DataFrame:
         return (rows.repartition("word").sortWithinPartitions("word", "id", "line")
@@ -228,8 +231,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
 
     Before means in a document with a smaller id, or further up in the same one. Adds
     ``removed_lines``, their number. Every document stays, if need be with an empty text; a
-    null text stays null. Lines with fewer than ``least_words`` different words stay, and so
-    do documents without an id. Rows that share an id count as one document. Other columns
+    null text stays null. Lines with fewer than ``least_words`` different words go only
+    if an earlier line has the same words; lines without words and documents without an id stay. Rows that share an id count as one document. Other columns
     are kept; a column named ``removed_lines`` is replaced.
     """
     keyed = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")

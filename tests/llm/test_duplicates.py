@@ -52,7 +52,7 @@ def test_components_of_a_long_chain(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
 
 
-def brute_repeated(rows, similarity=0.8, least=2):
+def brute_repeated(rows, similarity=0.8, least=1):
     found, seen = set(), []
     for key, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
@@ -86,7 +86,7 @@ def test_removing_lines_keeps_every_document(spark):
     rows = [(2, "The same line here\nonly in two"), (1, "the SAME line, here!\n\nx\nx"), (3, None), (4, ""), (5, "the same line here"), (None, "the same line here")]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, removed_lines int")
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert found == {1: ("the SAME line, here!\n\nx\nx", 0), 2: ("only in two", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1), None: ("the same line here", 0)}
+    assert found == {1: ("the SAME line, here!\n\nx", 1), 2: ("only in two", 1), 3: (None, 0), 4: ("", 0), 5: ("", 1), None: ("the same line here", 0)}
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -102,6 +102,11 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id): (r.word, r.other_values) for r in found.collect()} == {(1, 1): (1, True), (3, 2): (1, False)}
 
 
+def test_repeated_lines_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "今日は天気がいいです。\n--"), (2, "明日は雨です。\n今日は天気がいいです。\n--")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: "今日は天気がいいです。\n--", 2: "明日は雨です。\n--"}
+
+
 def leaks_of(spark, item, *texts):
     found = decontaminate.benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
                                           spark.createDataFrame([(1, item)], "item_id long, text string"))
