@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import chat, decontaminate, line_dedup, neighbours, piece_counts, pieces, simhash, token_files, toxicity
+from pagepulse.llm import chat, decontaminate, line_dedup, neighbours, piece_counts, pieces, simhash, token_files, toxicity, url_rules
 from pagepulse.llm.common import stored
 from pagepulse.sources.tables import read_table
 
 #: From this score on a document is reported as toxic, whatever its language.
 TOXIC_FROM = 0.3
 
+#: Hosts with the start of a path, and what becomes of their pages.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
 
 def held_out() -> Column:
     """The quarter of documents whose labels no model may learn from."""
@@ -75,3 +83,9 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.with_toxicity(docs.select("doc_id", "text", "lang"), model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"), "is_toxic")
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, base, "pages"), rules)
