@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.llm import chat, decontaminate, line_dedup, neighbours, piece_counts, pieces, simhash, token_files, toxicity, url_rules
+from pagepulse.llm import (chat, decontaminate, line_dedup, neighbours, piece_counts, pieces, simhash, token_alignment, token_files,
+                           toxicity, url_rules)
 from pagepulse.llm.common import stored
 from pagepulse.sources.tables import read_table
 
@@ -89,3 +90,9 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page may be used, by the rules for its url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, base, "pages"), rules)
+
+
+def token_links(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how usual these pairs are."""
+    tokens = token_alignment.encode_both(read_table(spark, base, "documents"))
+    return token_alignment.document_links(tokens, token_alignment.linked_pairs(tokens))
