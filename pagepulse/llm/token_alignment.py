@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The pattern search fails on runs of white space of about a million characters.
 LONG_SPACE = re.compile(r"\s{100000}")
 # Pairs that a task holds before it hands on their counts.
-HELD_PAIRS = 2_000_000
+HELD_PAIRS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -137,8 +137,8 @@ def id_texts(size: int) -> list[bytes]:
     return [b"%d%s" % (i, mark) for i in range(size) for mark in (b",", b"|", b",", b";")]
 
 
-def alignments(batch: pa.RecordBatch, pair: TokenizerPair, tokens: int = 2_000_000) -> Iterator[tuple[slice, Alignment]]:
-    """The rows of a batch of packed ids, some million tokens at a time."""
+def alignments(batch: pa.RecordBatch, pair: TokenizerPair, tokens: int = 300_000) -> Iterator[tuple[slice, Alignment]]:
+    """The rows of a batch of packed ids, about ``tokens`` at a time."""
     a_bytes, b_bytes = (np.array(list(map(len, t))) for t in (pair.a_bytes, pair.b_bytes))
     sizes = [np.diff(np.frombuffer(batch[c].buffers()[1], "<i4")[batch[c].offset:][:batch.num_rows + 1]) // 2 for c in ("a", "b")]
     part = np.cumsum(sizes[0]) // tokens
@@ -159,7 +159,7 @@ def encode_both(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("struct<a: binary, b: binary>")
     def encoded(texts: pa.Array) -> pa.Array:
-        packed = [[np.array(ids, "<u2").tobytes() for ids in both] for group in text_groups(texts) for both in tokenizer_pair(*paths).encode(group)]
+        packed = [[np.array(ids, "<u2").tobytes() for ids in both] for group in text_groups(texts, 500_000) for both in tokenizer_pair(*paths).encode(group)]
         return pa.StructArray.from_arrays([pa.array([x[k] for x in packed], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     rows = docs.select(F.col(id_column).alias("id"), encoded(F.col(text)).alias("ids"))
