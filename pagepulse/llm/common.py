@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pagepulse.session import work_dir
@@ -87,7 +88,7 @@ class WordCache(dict):
     current texts use are kept, which bounds the memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 300_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
@@ -107,8 +108,29 @@ class WordCache(dict):
         new = list((new - marked | {w[:-1] for w in marked} | set(MARKS)).difference(self))
         self.update(zip(new, self.encode(new), strict=True))
 
+    def look_up(self, texts: list[str], kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+        """What is known of all words of texts cut at their spaces, and the word at which each text starts."""
+        cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        words = cut.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self.learn(different)
+        return pa.array([self[w] for w in different], kind).take(words.indices), cut.offsets.to_numpy()
 
-def text_groups(texts: pa.Array, characters: int = 2_000_000) -> Iterator[list[str]]:
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The bytes known of each text's words, joined."""
+        found, starts = self.look_up(texts, pa.binary())
+        return slices(found, starts)
+
+
+def slices(values: pa.Array, starts: np.ndarray) -> list[bytes]:
+    """A binary column's values joined from each start to the next. They lie side by side already."""
+    _, offsets, data = values.buffers()
+    at = np.frombuffer(offsets, "<i4")[values.offset + starts].tolist()
+    data = memoryview(data or b"")
+    return [bytes(data[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
+def text_groups(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts of a batch in order, null as empty, in lists of about so many characters."""
     group: list[str] = []
     held = 0

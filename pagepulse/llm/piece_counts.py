@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.common import WordCache, text_groups, tokenizer_file
-from pagepulse.llm.pieces import MODEL, Vocabulary, cut_words
+from pagepulse.llm.pieces import MODEL, Vocabulary, marked_words
 
 # What a character without a piece scores below the lowest-scored piece.
 UNKNOWN_PENALTY = 10.0
@@ -18,7 +19,7 @@ UNKNOWN_PENALTY = 10.0
 class PieceCounter:
     """Number of pieces on the best-scored path through a unigram vocabulary."""
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_words: int = 300_000):
         self.vocabulary = Vocabulary(path)
         self.unknown = min(self.vocabulary.scores.values()) - UNKNOWN_PENALTY
         self.words = WordCache(lambda words: [self.word(w) for w in words], cache_words)
@@ -47,9 +48,8 @@ class PieceCounter:
         return counts[-1]
 
     def texts(self, texts: list[str]) -> list[int]:
-        cut = [cut_words(t) for t in texts]
-        self.words.learn(w for words in cut for w in words)
-        return [sum(map(self.words.__getitem__, words)) for words in cut]
+        found, starts = self.words.look_up([marked_words(t) for t in texts], pa.int64())
+        return np.diff(np.append(0, np.cumsum(found.to_numpy()))[starts]).tolist()
 
 
 @lru_cache(2)

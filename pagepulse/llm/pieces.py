@@ -13,11 +13,12 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.llm.common import WordCache, text_groups, tokenizer_file
+from pagepulse.llm.common import WordCache, slices, text_groups, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -25,18 +26,15 @@ SPACE = "▁"
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
-def cut_words(text: str) -> list[str]:
-    """Cut a text before every run of spaces and before every line break.
-
-    Spaces become space marks and the text gets one in front. Joined, the parts are the text
-    that the tokenizer sees. An empty text has no parts.
-    """
+def marked_words(text: str) -> str:
+    """The text as the tokenizer sees it, with a space mark in front and for each space, and
+    with a plain space before every run of marks and every line break, where it may be cut."""
     if not text:
-        return []
+        return ""
     marked = SPACE + text.replace(" ", " " + SPACE)
     while (joined := marked.replace(f"{SPACE} {SPACE}", SPACE + SPACE)) != marked:
         marked = joined
-    return marked.replace("\n", " \n").split(" ")
+    return marked.replace("\n", " \n")
 
 
 class Vocabulary:
@@ -66,8 +64,9 @@ class MergeEncoder:
     again.
     """
 
-    def __init__(self, path: str, cache_words: int = 900_000):
+    def __init__(self, path: str, cache_words: int = 300_000):
         self.vocabulary = Vocabulary(path)
+        self.widest_space = max(len(p) for p in self.vocabulary.ids if not p.strip(SPACE))
         #: For each piece the longest piece, or else the single character, that it starts with.
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.vocabulary.ids), p[0])
                         for p in self.vocabulary.ids if len(p) > 1}
@@ -91,33 +90,40 @@ class MergeEncoder:
 
     def word(self, text: str) -> list[int]:
         """The ids of one cut word; characters without a piece become their UTF-8 bytes."""
-        if text[:2] == SPACE * 2:
-            # All runs of spaces share one score, and only the order of merging tells them apart.
-            return self.ids(self.merged(text))
-        size, fits, longest, shorter, failed = len(text), self.fits, self.longest, self.shorter, 0
+        spaces = len(text) - len(text.lstrip(SPACE))
+        if spaces < 2:
+            return self.ids(self.cut(text))
+        # Runs of spaces merge last and from the left. The mark before the word belongs to them
+        # unless it has merged with the word.
+        rest = self.cut(text[spaces - 1:])
+        alone = rest[0] == SPACE
+        spaces, rest = spaces - 1 + alone, rest[alone:]
+        whole = max(0, spaces // self.widest_space - 1)
+        return self.ids([SPACE * self.widest_space] * whole + self.merged(SPACE * (spaces - whole * self.widest_space)) + rest)
+
+    def cut(self, text: str) -> list[str]:
+        """The pieces of a word with one space mark at most."""
+        size, fits, shorter = len(text), self.fits, self.shorter
+        longest, failed = [1] * size, bytearray(size + 1)
+        for end, (length, _) in self.vocabulary.finder.iter(text):
+            start = end + 1 - length
+            if length > longest[start]:
+                longest[start] = length
         pieces: list[str] = []
-        at, piece = 0, longest(text, 0)
+        at, piece = 0, text[:longest[0]] if text else None
         while at < size:
-            while piece and (failed >> at + len(piece) & 1 or pieces and not fits(pieces[-1], piece)):
+            while piece and (failed[at + len(piece)] or pieces and not fits(pieces[-1], piece)):
                 piece = shorter.get(piece)
             if piece:
                 pieces.append(piece)
                 at += len(piece)
-                piece = longest(text, at) if at < size else None
+                piece = text[at:at + longest[at]] if at < size else None
             else:
-                failed |= 1 << at
+                failed[at] = 1
                 last = pieces.pop()
                 at -= len(last)
                 piece = shorter.get(last)
-        return self.ids(pieces)
-
-    def longest(self, text: str, at: int) -> str:
-        """The longest piece that starts at a position, or else its character."""
-        for end, (length, _) in self.vocabulary.finder.iter_long(text, at):
-            if end + 1 - length == at:
-                return text[at:end + 1]
-            break
-        return text[at]
+        return pieces
 
     def ids(self, pieces: list[str]) -> list[int]:
         ids, spelled = self.vocabulary.ids, self.vocabulary.bytes
@@ -125,10 +131,7 @@ class MergeEncoder:
 
     def texts(self, texts: list[str]) -> list[bytes]:
         """The packed ids of whole texts, begin and end ids included."""
-        cut = [cut_words(t) for t in texts]
-        self.words.learn(w for words in cut for w in words)
-        known = self.words.__getitem__
-        return [b"".join([self.begin, *map(known, words), self.end]) for words in cut]
+        return [self.begin + ids + self.end for ids in self.words.packed([marked_words(t) for t in texts])]
 
 
 class Decoder:
@@ -144,12 +147,19 @@ class Decoder:
         #: Ids whose text starts with a space that encoding did not put there.
         self.spaced = (vocabulary.bytes[ord(" ")], vocabulary.model.unk_id())
         self.table[vocabulary.model.unk_id()] = " ⁇ ".encode()
-
-    def text(self, ids: bytes) -> str:
-        """The text of packed ids. The space that encoding puts in front is dropped."""
-        found = memoryview(ids).cast("I")
-        text = b"".join(map(self.table.__getitem__, found))
-        if text[:1] == b" " and next(i for i in found if self.table[i]) not in self.spaced:
+        self.column = pa.array(self.table, pa.binary())
+
+    def texts(self, packed: pa.Array) -> list[str | None]:
+        """The texts of packed ids, null for null. The space that encoding puts in front is dropped."""
+        found = packed.fill_null(b"")
+        ids = np.frombuffer(b"".join(found.to_pylist()), "<u4")
+        starts = np.cumsum(np.append(0, pc.binary_length(found).to_numpy() // 4))
+        texts = slices(self.column.take(pa.array(ids)), starts)
+        return [self.text(text, ids[a:b]) if valid else None
+                for text, a, b, valid in zip(texts, starts[:-1], starts[1:], packed.is_valid().to_pylist(), strict=True)]
+
+    def text(self, text: bytes, ids: np.ndarray) -> str:
+        if text[:1] == b" " and next(i for i in ids if self.table[i]) not in self.spaced:
             text = text[1:]
         return text.decode("utf-8", "each_byte")
 
@@ -186,6 +196,9 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "decoded", folder:
 
     @F.arrow_udf("string")
     def texts(packed: pa.Array) -> pa.Array:
-        return pa.array([None if (x := value.as_py()) is None else decoder(path).text(x) for value in packed], pa.string())
+        # So many rows at a time that their ids take some million bytes.
+        part = np.cumsum(pc.binary_length(packed).fill_null(0).to_numpy(), dtype=np.int64) // 4_000_000
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        return pa.array([text for a, b in zip(starts, [*starts[1:], len(packed)], strict=True) for text in decoder(path).texts(packed[a:b])], pa.string())
 
     return encoded.withColumn(text, texts(F.col(ids)))

@@ -43,12 +43,14 @@ class WordEncoder:
     punctuation after it.
     """
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path)
         pieces = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(pieces.values()) + 1, bool)
         self.ends_word[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
+        #: Until they are written to files, ids take two bytes if all of the vocabulary fit, else four.
+        self.kind = np.dtype("<u2" if max(pieces.values()) <= 0xFFFF else "<u4")
         self.words = WordCache(self.encode, cache_words)
 
     def encode(self, words: list[str]) -> list[bytes]:
@@ -62,20 +64,18 @@ class WordEncoder:
         ids = {}
         for at in range(0, len(plain), 1000):
             part = plain[at:at + 1000]
-            found = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            found = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.kind)
             ends = np.flatnonzero(self.ends_word[found]) + 1
             if len(ends) == len(part):
-                packed, stops = found.tobytes(), (4 * ends).tolist()
+                packed, stops = found.tobytes(), (self.kind.itemsize * ends).tolist()
                 ids.update(zip(part, (packed[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
         rest = [w for w in new if w not in ids]
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            ids[word] = np.array(found.ids, "<u4").tobytes()
+            ids[word] = np.array(found.ids, self.kind).tobytes()
         return [ids[w] for w in lower]
 
     def texts(self, texts: list[str]) -> list[bytes]:
-        cut = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        self.words.learn(w for words in cut for w in words)
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        return self.words.packed([t.replace("\n", " ").replace("\t", " ") for t in texts])
 
 
 @lru_cache(2)
@@ -115,10 +115,11 @@ def write_token_files(docs: DataFrame, output: str, id_column: str = "doc_id", t
     columns are not read. Files that a lost task left behind are not in the list.
     """
     path = tokenizer_file(model, folder)
-    end = np.array([end_id], "<u4").tobytes()
+    kind = encoder(path).kind
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
+        end = np.array([end_id], kind).tobytes()
         return pa.array([x + end for group in text_groups(texts) for x in encoder(path).texts(group)], pa.binary())
 
     encoded = stored(docs.select(F.col(id_column).cast("long").alias("id"), packed(F.col(text)).alias("ids")).where("id is not null"), "token-ids")
@@ -127,7 +128,7 @@ def write_token_files(docs: DataFrame, output: str, id_column: str = "doc_id", t
         total = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch["ids"]:
-                found = np.bincount(np.frombuffer(value.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(value.as_buffer(), kind), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         ids = np.flatnonzero(total)
@@ -163,7 +164,7 @@ def write_token_files(docs: DataFrame, output: str, id_column: str = "doc_id", t
         for batch in batches:
             for key, value in zip(batch["id"].to_pylist(), batch["ids"], strict=True):
                 ids.append(key)
-                texts.append(np.frombuffer(value.as_buffer(), "<u4"))
+                texts.append(np.frombuffer(value.as_buffer(), kind))
                 held += len(texts[-1])
                 if held >= tokens_per_file:
                     yield close()
@@ -180,7 +181,7 @@ def write_token_files(docs: DataFrame, output: str, id_column: str = "doc_id", t
 
 
 def read_token_files(spark: SparkSession, output: str, id_column: str = "doc_id") -> DataFrame:
-    """``id, start, ids`` of every document in the files that ``write_token_files`` wrote.
+    """``id, start, ids`` of every document in the files that ``write_token_files`` wrote, no rows if it wrote none.
 
     ``start`` counts the tokens of all documents before it; ``ids`` is packed as little-endian
     32-bit numbers.
@@ -208,9 +209,12 @@ def read_token_files(spark: SparkSession, output: str, id_column: str = "doc_id"
                     texts = [found[e - n:e].tobytes() for e, n in zip(ends[part], sizes[part], strict=True)]
                     yield pa.record_batch({id_column: ids[part], "start": first + ends[part] - sizes[part], "ids": pa.array(texts, pa.binary())})
 
+    kind = f"`{id_column}` long, start long, ids binary"
+    if listed.isEmpty():
+        return spark.createDataFrame([], kind)
     content = (spark.read.format("binaryFile").load(f"{output}/data")
                .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content"))
-    return content.join(listed, "file").select("first", "content").mapInArrow(read, f"`{id_column}` long, start long, ids binary")
+    return content.join(listed, "file").select("first", "content").mapInArrow(read, kind)
 
 
 def token_file_folder(spark: SparkSession) -> str:

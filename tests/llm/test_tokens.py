@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
@@ -46,7 +47,15 @@ def test_decoding_any_ids_equals_the_library():
     random.seed(2)
     for _ in range(2000):
         ids = [random.randrange(32_000) if random.random() < 0.3 else random.randrange(259) for _ in range(10)]
-        assert own.text(np.array(ids, "<u4").tobytes()) == model.decode(ids)
+        assert own.texts(pa.array([np.array(ids, "<u4").tobytes()])) == [model.decode(ids)]
+
+
+def test_long_words_and_long_spaces():
+    path = tokenizer_file(pieces.MODEL)
+    model, own = SentencePieceProcessor(model_file=path), pieces.encoder(path)
+    texts = [" " * n + rest for n in range(70) for rest in ("", "hello", "é", "한", "\n", "zq zq")]
+    texts += ["abcdé" * 40_000, "한" * 50_000, " " * 300_000, "x" * 100_001]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.texts(texts)] == [model.encode(t, add_bos=True, add_eos=True) for t in texts]
 
 
 def test_piece_counts_equal_a_unigram_tokenizer(spark):
@@ -79,6 +88,8 @@ def test_token_files_hold_every_document_in_order(spark, docs):
 def test_empty_token_files(spark, docs):
     folder = work_dir(spark, "token-files")
     assert token_files.write_token_files(docs.limit(0), folder).count() == 0
+    assert token_files.read_token_files(spark, folder).columns == ["doc_id", "start", "ids"]
+    assert token_files.read_token_files(spark, folder).count() == 0
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 4, 5, 1001])
