@@ -84,28 +84,28 @@ class WordCache(dict):
     ``encode`` takes a list of words and returns a list of results. Most running words
     repeat, so a tokenizer only has to see the new ones. A word of letters that ends in a
     comma or full stop gets the results of both, added. That holds for tokenizers without a
-    token that reaches from a letter over such a mark. At ``limit`` words only those that the
-    current texts use are kept, which bounds the memory and never changes a result.
+    token that reaches from a letter over such a mark. Half of ``limit`` words are kept as they
+    come in; when there are more, the half before is forgotten, but for what was used again.
     """
 
     def __init__(self, encode: Callable[[list[str]], list], limit: int = 300_000):
         super().__init__()
         self.encode, self.limit = encode, limit
+        self.before: dict = {}
 
     def __missing__(self, word: str):
-        self[word] = found = self[word[:-1]] + self[word[-1]]
-        return found
+        return self[word[:-1]] + self[word[-1]]
 
     def learn(self, words: Iterable[str]) -> None:
         """Make every one of ``words`` available as a key."""
-        wanted = set(words)
-        new = wanted.difference(self)
-        if len(self) + len(new) > self.limit:
-            common = {w: self[w] for w in wanted if w in self}
+        if len(self) > self.limit // 2:
+            self.before = dict(self)
             self.clear()
-            self.update(common)
+        new = set(words).difference(self)
         marked = {w for w in new if w[-1:] in MARKS and w[-2:-1].isascii() and w[-2:-1].isalpha()}
-        new = list((new - marked | {w[:-1] for w in marked} | set(MARKS)).difference(self))
+        new = (new - marked | {w[:-1] for w in marked} | set(MARKS)).difference(self)
+        self.update((w, self.before[w]) for w in new.intersection(self.before))
+        new = list(new.difference(self))
         self.update(zip(new, self.encode(new), strict=True))
 
     def look_up(self, texts: list[str], kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
