@@ -33,7 +33,7 @@ class Words:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, stem: int = 0):
         # One size for all usual blocks, so that the powers are rarely worked out again.
-        size = 1 << max(21, len(data).bit_length())
+        size = 1 << max(19, len(data).bit_length())
         up, down = powers(size)
         low = LOWER[data]
         inside = IN_WORD[low]
@@ -56,7 +56,7 @@ class Words:
         self.texts = np.searchsorted(offsets, self.starts, side="right") - 1
 
 
-def text_blocks(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """UTF-8 bytes and offsets of whole texts, in blocks of about ``size`` bytes; null is empty."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     _, offsets, data = texts.buffers()
