@@ -16,7 +16,10 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagepulse.llm.common import sorted_groups
+from pagepulse.llm.common import sorted_groups, stored
+
+#: More axes than any vector has.
+ALL_AXES = 1 << 40
 
 
 def rotated(vectors: np.ndarray, table: int, seed: int = 5, rounds: int = 3) -> np.ndarray:
@@ -96,13 +99,17 @@ def rank(batches: Iterator[pa.RecordBatch], k: int, block: int = 4096) -> Iterat
 
 
 def nearest(vectors: DataFrame, queries: Column | str, id_column: str = "vec_id", vector: str = "embedding", k: int = 5,
-            tables: int = 8, probes: int = 10, part_rows: int = 50_000) -> DataFrame:
+            tables: int = 8, probes: int = 16, part_rows: int = 50_000) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` nearest others found for the rows where ``queries`` holds.
 
     score is the cosine in double precision; equal scores are ordered by id. Every row is a
     candidate, whatever its bucket's size. Vectors that are null, empty or zero or hold null
     or non-finite components take no part, nor do rows without an id. Only vectors of equal
-    length are compared. Rows that repeat an id are never each other's neighbours.
+    length are compared. Rows that repeat an id are never each other's neighbours. A query that
+    finds fewer than ``k`` is compared with all vectors.
+
+    Among vectors without any clusters even the nearest ones share few axes. The defaults then
+    still find over nine in ten of them, but meet more than half of the table.
     """
     usable = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"),
                             F.coalesce(F.expr(queries) if isinstance(queries, str) else queries, F.lit(False)).alias("asks"))
@@ -110,9 +117,20 @@ def nearest(vectors: DataFrame, queries: Column | str, id_column: str = "vec_id"
                           "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     parts = max(1, math.ceil(usable.count() / part_rows))
     kind = usable.schema["vector"].dataType.simpleString()
-    found = (usable.mapInArrow(lambda b: place(b, tables, probes, parts), f"bucket long, asks boolean, id long, vector {kind}")
-             .repartition("bucket").sortWithinPartitions("bucket", "asks")
-             .mapInArrow(lambda b: rank(b, k), "query_id long, id long, score double").distinct())
+
+    def search(rows: DataFrame, tables: int, probes: int) -> DataFrame:
+        return (rows.mapInArrow(lambda b: place(b, tables, probes, parts), f"bucket long, asks boolean, id long, vector {kind}")
+                .repartition("bucket").sortWithinPartitions("bucket", "asks")
+                .mapInArrow(lambda b: rank(b, k), "query_id long, id long, score double").distinct())
+
+    found = stored(search(usable, tables, probes), "neighbours")
+    enough = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"), F.lit(True).alias("enough"))
+    short = usable.where("asks").select("id").distinct().join(enough, "id", "left_anti").select("id", F.lit(True).alias("short"))
+    short = stored(short, "short-answers")
+    if not short.isEmpty():
+        # Every axis of one table together holds all vectors.
+        again = usable.drop("asks").join(short, "id", "left").select("id", "vector", F.coalesce("short", F.lit(False)).alias("asks"))
+        found = found.unionByName(search(again, 1, ALL_AXES)).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

@@ -48,6 +48,19 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert {r.query_id for r in found} == set(range(0, 2000, 50))
 
 
+def test_few_vectors_are_all_found(spark):
+    random_numbers = np.random.default_rng(2)
+    for count in (0, 1, 3, 6, 40):
+        rows = [(i, v.tolist()) for i, v in enumerate(random_numbers.normal(size=(count, 64)))]
+        found = neighbours.nearest(spark.createDataFrame([*rows, *rows[:1]], "vec_id long, embedding array<double>"), "true").collect()
+        assert len(found) == count * min(5, max(count - 1, 0))
+        for query, vector in rows:
+            cosine = lambda v: float(np.dot(v, vector) / np.linalg.norm(v) / np.linalg.norm(vector))
+            best = sorted(((-cosine(v), i) for i, v in rows if i != query))[:5]
+            own = sorted((r.rank, r.vec_id) for r in found if r.query_id == query)
+            assert count > 6 or [i for _, i in own] == [i for _, i in best]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Insults made up for the test; half of them only in inflected forms.
     random.seed(5)
