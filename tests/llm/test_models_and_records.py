@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import random
+import time
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,6 +111,7 @@ def test_web_archive_records(spark):
     assert sorted((r.page, r.record_type) for r in found) == [(1, "conversion"), (1, "metadata"), (2, "conversion"), (2, "metadata")]
     for row in found:
         version, fields, block = web_archive.headers(bytes(row.record))
+        fields = dict(fields)
         assert (version, fields["Warc-Refers-To"], fields["Warc-Target-Uri"]) == ("WARC/1.1", "<urn:uuid:a>", "http://a.example/")
         assert block[:int(fields["Content-Length"])].decode() == row.content
         assert row.payload_digest == "sha1:KEEP"
@@ -118,3 +121,27 @@ def test_web_archive_records(spark):
             assert "title: T & t\r\n" in row.content
             assert "outlink: /x\r\n" in row.content
             assert "source-payload-digest: sha1:KEEP\r\n" in row.content
+
+
+def test_repeated_headers_and_damaged_bodies():
+    page = "".join(f"<p>{i * 7919}</p>" for i in range(20_000)).encode()
+    packed = gzip.compress(page)
+    # Records damaged for the test: cut off, and with wrong bytes in the middle.
+    for data in (packed[:-9000], packed[:-9000] + b"x" * 9000):
+        metadata, text = web_archive.derive(response(data, "Content-Encoding: gzip", "Set-Cookie: a=1", "Set-Cookie: b=2"))
+        lines = text["content"].split("\n")
+        assert len(lines) > 10_000 and lines[:10_000] == [str(i * 7919) for i in range(10_000)]
+        assert "http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in metadata["content"]
+    assert web_archive.derive(response(zlib.compress(page)[2:], "Content-Encoding: deflate"))[1]["content"].startswith("0\n7919\n")
+
+
+def test_broken_pages_take_little_time():
+    started = time.process_time()
+    for part in ("<script ", "<!--", "<a ", "<a href", "<title>", "<p ", "<"):
+        metadata, text = web_archive.derive(response(b"seen " + part.encode() * 100_000 + b"</p>"))
+        assert text["content"].startswith("seen")
+    assert time.process_time() - started < 20
+
+
+def test_no_archive_records(spark):
+    assert web_archive.derived_records(spark.createDataFrame([], "page int, record binary")).count() == 0
