@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pagepulse.plans import batch, ingest, jobs, streams, tables
+from pagepulse.plans import batch, ingest, jobs, service, streams, tables
 from pagepulse.session import build_session
 
 _INPUTS = {"page_creations", "page_history", "topic_records", "feed_frames", "api_requests"}
@@ -21,10 +21,12 @@ _INPUTS = {"page_creations", "page_history", "topic_records", "feed_frames", "ap
 def available_jobs() -> dict:
     """Job name to function; a job that writes its table wins over its transform."""
     found = {}
-    for module in (jobs, streams, batch, ingest, tables):
+    for module in (jobs, streams, batch, ingest, service, tables):
         for name, fn in vars(module).items():
-            if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
-                    and name not in _INPUTS and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"]):
+            if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_") or name in _INPUTS:
+                continue
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "base"]:
                 found[name] = fn
     return found
 

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.numeric import round_ratio
+from pagepulse.functions.timecols import duration_seconds
 from pagepulse.functions.windows import sliding_windows, tumbling_window
 
 # Words too common to mark a news topic: dropped from title keywords.
 STOP_WORDS = ("a", "an", "the", "file", "and", "of", "in", "out", "on")
 
+SPIKE_COLUMNS = ("window_start", "window_end", "alert_type", "domain", "pages_last_5min", "avg_pages_per_5min", "spike_ratio", "sample_pages")
+
 
 def _first_k(rows: DataFrame, group: list[str], order: list, value: str, k: int,
              alias: str) -> DataFrame:
@@ -39,6 +42,21 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
+def _in_windows(ev: DataFrame, size, lateness) -> DataFrame:
+    """Each row with its tumbling window; with ``lateness`` only if it came before that closed."""
+    if lateness is not None:
+        return lateness.occurrences(ev, size)
+    start, end = tumbling_window(F.col("dt"), size)
+    return ev.withColumn("window_start", start).withColumn("window_end", end)
+
+
+def _first_titles(rows: DataFrame, samples: int) -> DataFrame:
+    """The titles of each bucket's first ``samples`` rows."""
+    return _first_k(rows, ["window_start", "domain"],
+                    [F.col("dt").asc_nulls_last(), F.col("page_id").asc_nulls_last(), F.col("page_title").asc_nulls_last()],
+                    "page_title", samples, "sample_pages")
+
+
 def domain_page_counts(ev: DataFrame, size="5 minutes", samples: int = 2,
                        lateness=None) -> DataFrame:
     """Pages per domain and tumbling bucket, with the bucket's first titles.
@@ -49,18 +67,10 @@ def domain_page_counts(ev: DataFrame, size="5 minutes", samples: int = 2,
     ``lateness``, rows a stream would receive after their bucket closed are left
     out.
     """
-    if lateness is not None:
-        rows = lateness.occurrences(ev, size)
-    else:
-        start, end = tumbling_window(F.col("dt"), size)
-        rows = ev.withColumn("window_start", start).withColumn("window_end", end)
+    rows = _in_windows(ev, size, lateness)
     counts = rows.groupBy("window_start", "window_end", "domain").agg(
         F.count(F.lit(1)).alias("new_page_count"))
-    firsts = _first_k(rows, ["window_start", "domain"],
-                      [F.col("dt").asc_nulls_last(), F.col("page_id").asc_nulls_last(),
-                       F.col("page_title").asc_nulls_last()],
-                      "page_title", samples, "sample_pages")
-    return _join_null_safe(counts, firsts, ["window_start", "domain"]).select(
+    return _join_null_safe(counts, _first_titles(rows, samples), ["window_start", "domain"]).select(
         "window_start", "window_end", "domain", "new_page_count", "sample_pages")
 
 
@@ -82,14 +92,40 @@ def activity_spikes(buckets: DataFrame, baseline="1 hour", slide="5 minutes",
         F.sum("new_page_count").alias("_total"),
         F.count(F.lit(1)).alias("_buckets"),
         F.max_by("sample_pages", "_bucket").alias("sample_pages"))
+    return _spikes(per_hour, min_ratio).select(*SPIKE_COLUMNS)
+
+
+def _spikes(per_hour: DataFrame, min_ratio: float) -> DataFrame:
     mean = F.col("_total").cast("double") / F.col("_buckets")
-    return (per_hour
-            .withColumn("spike_ratio", F.col("pages_last_5min") / mean)
-            .filter(F.col("spike_ratio") >= min_ratio)
-            .select("window_start", "window_end", F.lit("activity_spike").alias("alert_type"),
-                    "domain", "pages_last_5min",
-                    round_ratio(F.col("_total"), F.col("_buckets")).alias("avg_pages_per_5min"),
-                    "spike_ratio", "sample_pages"))
+    return (per_hour.withColumn("spike_ratio", F.col("pages_last_5min") / mean).filter(F.col("spike_ratio") >= min_ratio)
+            .withColumn("alert_type", F.lit("activity_spike"))
+            .withColumn("avg_pages_per_5min", round_ratio(F.col("_total"), F.col("_buckets"))))
+
+
+def live_activity_spikes(events: DataFrame, lateness, size="5 minutes", baseline="1 hour", min_ratio: float = 3.0) -> DataFrame:
+    """:func:`activity_spikes` of a stream, without sample titles.
+
+    Buckets are counted first. When one closes, a second aggregate takes it into its hours.
+    ``latest`` is the start of the hour's latest bucket.
+    """
+    buckets = (lateness.occurrences(events, size).groupBy("window_start", "window_end", "domain")
+               .agg(F.count(F.lit(1)).alias("new_page_count")))
+    # The end of a bucket lies one bucket later than its start, and so do the hours found by it.
+    one = F.make_dt_interval(secs=F.lit(duration_seconds(size)))
+    per_hour = (buckets.groupBy(F.window("window_end", baseline, size).alias("_hour"), "domain")
+                .agg(F.max("new_page_count").alias("pages_last_5min"), F.sum("new_page_count").alias("_total"),
+                     F.count(F.lit(1)).alias("_buckets"), F.max("window_start").alias("latest")))
+    return (_spikes(per_hour.withColumn("window_start", F.col("_hour.start") - one).withColumn("window_end", F.col("_hour.end") - one), min_ratio)
+            .select(*[c for c in SPIKE_COLUMNS if c != "sample_pages"], "latest"))
+
+
+def with_spike_titles(spikes: DataFrame, ev: DataFrame, lateness, size="5 minutes", samples: int = 2) -> DataFrame:
+    """Add to rows of :func:`live_activity_spikes` the first titles of their latest bucket, from the stored events."""
+    wanted = spikes.select(F.col("latest").alias("_start"), F.col("domain").alias("_domain")).distinct()
+    rows = _in_windows(ev, size, lateness)
+    rows = rows.join(wanted, (F.col("window_start") == F.col("_start")) & F.col("domain").eqNullSafe(F.col("_domain")), "left_semi")
+    firsts = _first_titles(rows, samples).withColumnRenamed("window_start", "latest")
+    return _join_null_safe(spikes, firsts, ["latest", "domain"]).select(*SPIKE_COLUMNS)
 
 
 def title_keywords(ev: DataFrame, stop_words: tuple[str, ...] = STOP_WORDS, min_length: int = 3,
@@ -119,19 +155,30 @@ def keyword_bursts(ev: DataFrame, size="10 minutes", min_occurrences: int = 5, s
     too), ``domains`` is the sorted set of non-NULL domains, and samples are the
     titles of the first ``samples`` occurrences by ``dt``, ``page_id``, position.
     """
-    if lateness is not None:
-        rows = lateness.occurrences(ev, size)
-    else:
-        start, end = tumbling_window(F.col("dt"), size)
-        rows = ev.withColumn("window_start", start).withColumn("window_end", end)
-    tokens = title_keywords(rows, stop_words=stop_words, keep=("window_start", "window_end"))
-    counts = (tokens.groupBy("window_start", "window_end", "word")
-              .agg(F.count(F.lit(1)).alias("occurrences"),
-                   F.array_sort(F.collect_set("domain")).alias("domains"))
-              .filter(F.col("occurrences") >= min_occurrences))
-    firsts = _first_k(tokens, ["window_start", "word"],
+    bursts = frequent_keywords(ev, size, min_occurrences, lateness, stop_words)
+    return with_keyword_titles(bursts, ev, size, samples, lateness, stop_words)
+
+
+def _window_keywords(ev: DataFrame, size, lateness, stop_words: tuple[str, ...]) -> DataFrame:
+    tokens = title_keywords(_in_windows(ev, size, lateness), stop_words=stop_words, keep=("window_start", "window_end"))
+    return tokens.withColumnRenamed("word", "keyword")
+
+
+def frequent_keywords(ev: DataFrame, size="10 minutes", min_occurrences: int = 5, lateness=None,
+                      stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """:func:`keyword_bursts` without sample titles; ``ev`` may be a stream."""
+    return (_window_keywords(ev, size, lateness, stop_words).groupBy("window_start", "window_end", "keyword")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("domain")).alias("domains"))
+            .filter(F.col("occurrences") >= min_occurrences)
+            .select("window_start", "window_end", F.lit("keyword_burst").alias("alert_type"), "keyword", "occurrences", "domains"))
+
+
+def with_keyword_titles(bursts: DataFrame, ev: DataFrame, size="10 minutes", samples: int = 3, lateness=None,
+                        stop_words: tuple[str, ...] = STOP_WORDS) -> DataFrame:
+    """Add the titles of the first occurrences. Only words that are frequent are ranked."""
+    words = _window_keywords(ev, size, lateness, stop_words).join(bursts.select("window_start", "keyword"), ["window_start", "keyword"], "left_semi")
+    firsts = _first_k(words, ["window_start", "keyword"],
                       [F.col("dt").asc_nulls_last(), F.col("page_id").asc_nulls_last(), "position"],
                       "page_title", samples, "sample_pages")
-    return (counts.join(firsts, ["window_start", "word"], "left")
-            .select("window_start", "window_end", F.lit("keyword_burst").alias("alert_type"),
-                    F.col("word").alias("keyword"), "occurrences", "domains", "sample_pages"))
+    return (bursts.join(firsts, ["window_start", "keyword"], "left")
+            .select("window_start", "window_end", "alert_type", "keyword", "occurrences", "domains", "sample_pages"))

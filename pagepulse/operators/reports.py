@@ -1,7 +1,7 @@
 """Batch reports: hourly domain activity and editor behaviour profiles.
 
-The hourly report derives its statistics and its top authors from one per-author
-aggregate and one ranking window, so the events are scanned and shuffled once.
+The hourly report finds its statistics and its top authors apart, so no task orders
+all authors of a busy domain.
 Editor profiles are one two-level aggregate (per author and domain, then per
 author): the mean gap between an author's pages telescopes to
 ``(last - first) / (pages - 1)``, so no per-author sort is needed, and an author
@@ -24,6 +24,10 @@ AUTHOR_RSD = 0.02
 # Domains per editor are few, where HyperLogLog++ is near exact at the default.
 DOMAIN_RSD = 0.05
 
+#: The hourly report with the time of the run that made it.
+HOURLY_SCHEMA = ("hour timestamp, domain string, pages_created long, unique_authors long, bot_human_ratio double, "
+                 "top_authors array<struct<name: string, pages: long, is_bot: boolean>>, run timestamp")
+
 
 def _utc(ts) -> _dt.datetime:
     if isinstance(ts, str):

@@ -33,18 +33,20 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...], order_by: tuple[str, ...
 
 
 def page_events_table(ev: DataFrame, arrival: str = "received_at",
-                      key: tuple[str, ...] = ("user_name", "dt")) -> DataFrame:
+                      key: tuple[str, ...] = ("user_name", "dt"), keep: tuple[str, ...] = ()) -> DataFrame:
     """The per-user page history: one row per ``(user_name, dt)``.
 
     The latest arrival wins, then the greatest ``page_id``, then the greatest
     ``(domain, page_title)``. Pages by one author within the same second overwrite
     each other under the default key; adding ``page_id`` to ``key`` keeps them all.
-    Rows without an author are dropped, as the author is a key column.
+    Rows without an author are dropped, as the author is a key column. ``keep`` names
+    further columns of ``ev`` to keep, such as the arrival, by which parts of a table
+    that were built apart can be put together by the same function.
     """
     order = (arrival, "page_id", "domain", "page_title")
     order = tuple(c for c in order if c not in key)
     return latest_per_key(ev.filter(F.col("user_name").isNotNull()), key, order,
-                          PAGE_EVENTS_COLUMNS)
+                          PAGE_EVENTS_COLUMNS + keep)
 
 
 def page_events_table_lossless(ev: DataFrame, arrival: str = "received_at") -> DataFrame:
@@ -52,19 +54,19 @@ def page_events_table_lossless(ev: DataFrame, arrival: str = "received_at") -> D
     return page_events_table(ev, arrival, key=("user_name", "dt", "page_id"))
 
 
-def pages_by_id_table(ev: DataFrame, arrival: str = "received_at") -> DataFrame:
+def pages_by_id_table(ev: DataFrame, arrival: str = "received_at", keep: tuple[str, ...] = ()) -> DataFrame:
     """The page lookup table: one row per ``page_id``; the latest arrival wins, then
     the greatest ``(dt, user_name, domain, page_title)``."""
     return latest_per_key(ev, ("page_id",), (arrival, "dt", "user_name", "domain", "page_title"),
-                          PAGES_BY_ID_COLUMNS)
+                          PAGES_BY_ID_COLUMNS + keep)
 
 
-def pages_by_domain_table(ev: DataFrame, arrival: str = "received_at") -> DataFrame:
+def pages_by_domain_table(ev: DataFrame, arrival: str = "received_at", keep: tuple[str, ...] = ()) -> DataFrame:
     """The per-domain page table: one row per ``(domain, dt, page_id)``; the latest
     arrival wins, then the greatest ``(user_name, page_title)``. Rows without a
     domain are dropped."""
     return latest_per_key(ev.filter(F.col("domain").isNotNull()), ("domain", "dt", "page_id"),
-                          (arrival, "user_name", "page_title"), PAGES_BY_DOMAIN_COLUMNS)
+                          (arrival, "user_name", "page_title"), PAGES_BY_DOMAIN_COLUMNS + keep)
 
 
 def page_history_merge(stored: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -1,319 +1,268 @@
-"""The streaming jobs, run over a replay of the stored tables.
-
-Each function replays a table in arrival order through the streaming queries of
-:mod:`pagepulse.streaming.windows` or :mod:`pagepulse.streaming.jobs`, lets every query consume its input, closes the
-windows still open at the end of the input, and returns the final result.
-Results equal the backfill computations of :mod:`pagepulse.plans.jobs` whatever
-the number of chunks: the queries decide lateness per arrival.
+"""The streaming jobs.
+
+Arriving events are stored once, with what decides their lateness
+(:mod:`pagepulse.streaming.events`). Each table of the application then has a query of its
+own that reads them (:mod:`pagepulse.streaming.queries`). The jobs here replay a stored table
+in the order of arrival, stopping and resuming all queries in between, or subscribe to the
+event topic. Results equal the backfills of :mod:`pagepulse.plans.jobs`, wherever the stream
+is cut.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from pagepulse.operators import activity, alerts, bots, news, spam, tables
 from pagepulse.operators.tables import latest_per_key
 from pagepulse.plans import jobs
-from pagepulse.schemas import (BOT_TOPIC, NEWS_TOPIC, PAGE_EVENTS_COLUMNS, PAGES_BY_DOMAIN_COLUMNS,
+from pagepulse.plans.tables import stored, upserted
+from pagepulse.schemas import (ARRIVING_EVENT_SCHEMA, BOT_TOPIC, NEWS_TOPIC, PAGE_EVENTS_COLUMNS, PAGES_BY_DOMAIN_COLUMNS,
                                PAGES_BY_ID_COLUMNS, SPAM_TOPIC, TABLE_KEYS)
-from pagepulse.session import work_dir
+from pagepulse.session import ensure_utc, table_dir, work_dir
 from pagepulse.sources import topic
-from pagepulse.sources.replay import land_chunks, replay_stream
 from pagepulse.sources.tables import row_counts
-from pagepulse.streaming.jobs import AppendOutput, EventStream, TableOutput, WindowedOutput, run_all
-from pagepulse.plans.tables import stored
-from pagepulse.streaming.sinks import read_upserted, upsert_batch
-from pagepulse.streaming.windows import StreamWindows, replay
-
-# Arrival-ordered chunks a replay is cut into; the results do not depend on it.
-REPLAY_CHUNKS = 3
+from pagepulse.streaming.events import EventLog, arrival_spans
+from pagepulse.streaming.queries import StreamTable, StreamTables, run_together
+from pagepulse.streaming.sinks import upsert_batch
+from pagepulse.streaming.windows import StreamWindows
 
+# Spans of arrival time that a replay is cut into; the results do not depend on it.
+REPLAY_SPANS = 2
 
-# ---------------------------------------------------------------- outputs
+BOT_MINUTES, FLOODS, USERS, DASHBOARD, SPIKES, BURSTS = map(StreamWindows, (
+    jobs.BOT_MINUTE_DELAY, jobs.FLOOD_DELAY, jobs.AUTHOR_DELAY, jobs.DASHBOARD_DELAY, jobs.SPIKE_DELAY, jobs.BURST_DELAY))
 
-def bot_minutes_output() -> WindowedOutput:
-    """Per-minute bot activity; minutes above the bot-share threshold are
-    published as bot alerts."""
-    return WindowedOutput("bot_activity_metrics",
-                          lambda ev, late: bots.bot_activity_minutes(ev, lateness=late),
-                          jobs.BOT_MINUTE_DELAY, "1 minute", topic=BOT_TOPIC,
-                          alerts=bots.bot_share_alerts)
 
+def _title_alerts(events: DataFrame) -> DataFrame:
+    return spam.title_length_alerts(events).unionByName(spam.title_pattern_alerts(events))
 
-def bot_floods_output() -> WindowedOutput:
-    return WindowedOutput("bot_floods", lambda ev, late: bots.bot_floods(ev, lateness=late),
-                          jobs.FLOOD_DELAY, "10 minutes", topic=BOT_TOPIC)
 
+def _arrived(events: DataFrame) -> DataFrame:
+    return events.where("not is_end").drop("is_end", "seen_dt")
 
-def keyword_bursts_output() -> WindowedOutput:
-    return WindowedOutput("keyword_bursts", lambda ev, late: news.keyword_bursts(ev, lateness=late),
-                          jobs.BURST_DELAY, "10 minutes", topic=NEWS_TOPIC, stamp_time=True)
 
+#: The tables with alerts and activity. Those with a topic publish their alerts there.
+ALERT_TABLES = {
+    "activity_spikes": StreamTable(lambda ev: news.live_activity_spikes(ev, SPIKES), lambda rows, ev: news.with_spike_titles(rows, ev, SPIKES),
+                                   NEWS_TOPIC, stamped=True),
+    "keyword_bursts": StreamTable(lambda ev: news.frequent_keywords(ev, lateness=BURSTS),
+                                  lambda rows, ev: news.with_keyword_titles(rows, ev, lateness=BURSTS), NEWS_TOPIC, stamped=True),
+    "bot_activity_metrics": StreamTable(lambda ev: bots.bot_activity_minutes(ev, lateness=BOT_MINUTES), topic=BOT_TOPIC, alerts=bots.bot_share_alerts),
+    "bot_floods": StreamTable(lambda ev: bots.bot_floods(ev, lateness=FLOODS), topic=BOT_TOPIC),
+    "title_alerts": StreamTable(_title_alerts, topic=SPAM_TOPIC),
+    "suspicious_users": StreamTable(lambda ev: spam.suspicious_user_alerts(spam.user_activity_windows(ev, lateness=USERS)), topic=SPAM_TOPIC),
+}
+ACTIVITY_TABLES = {"language_activity": StreamTable(lambda ev: activity.language_activity(ev, lateness=DASHBOARD))}
 
-def activity_spikes_output() -> WindowedOutput:
-    return WindowedOutput(
-        "activity_spikes",
-        lambda ev, late: news.activity_spikes(news.domain_page_counts(ev, lateness=late)),
-        jobs.SPIKE_DELAY, "1 hour", topic=NEWS_TOPIC, stamp_time=True)
+#: How each page table picks its rows. Every micro-batch is reduced to its own latest rows, with
+#: their arrival; the same function then picks from these.
+PAGE_TABLES = {"page_events": tables.page_events_table, "pages_by_id": tables.pages_by_id_table, "pages_by_domain": tables.pages_by_domain_table}
 
 
-def suspicious_users_output() -> WindowedOutput:
-    return WindowedOutput(
-        "suspicious_users",
-        lambda ev, late: spam.suspicious_user_alerts(spam.user_activity_windows(ev, lateness=late)),
-        jobs.AUTHOR_DELAY, "5 minutes", topic=SPAM_TOPIC)
+def _page_stream_tables() -> dict[str, StreamTable]:
+    return {name: StreamTable(_arrived, lambda rows, _, pick=pick: pick(rows, keep=("received_at",))) for name, pick in PAGE_TABLES.items()}
 
 
-def language_output() -> WindowedOutput:
-    return WindowedOutput(
-        "language_activity", lambda ev, late: activity.language_activity(ev, lateness=late),
-        jobs.DASHBOARD_DELAY, "1 minute",
-        end=lambda: F.col("window_start") + F.expr("INTERVAL 1 MINUTE"))
+# ---------------------------------------------------------------- running
 
+def replay(ev: DataFrame, name: str, wanted: dict[str, StreamTable], spans: int = REPLAY_SPANS) -> StreamTables:
+    """Stream a stored table in order of arrival until all its windows have closed.
 
-def title_alerts_output() -> AppendOutput:
-    return AppendOutput("title_alerts", lambda batch: spam.title_length_alerts(batch)
-                        .unionByName(spam.title_pattern_alerts(batch)), topic=SPAM_TOPIC)
+    Every query stops after each span of arrivals and resumes from its checkpoint with the next.
+    """
+    spark = ev.sparkSession
+    app = StreamTables(EventLog(spark, work_dir(spark, name), ev.schema), wanted)
+    parts = list(arrival_spans(ev, spans))
+    for number, part in enumerate(parts):
+        app.log.append(part, number)
+        if number == len(parts) - 1:
+            app.log.end()
+        app.run_available()
+    return app
 
 
-def event_table_outputs(arrival: str = "received_at") -> tuple[TableOutput, ...]:
-    return (TableOutput("page_events", lambda b: tables.page_events_table(b, arrival),
-                        TABLE_KEYS["page_events"]),
-            TableOutput("pages_by_id", lambda b: tables.pages_by_id_table(b, arrival),
-                        TABLE_KEYS["pages_by_id"]),
-            TableOutput("pages_by_domain", lambda b: tables.pages_by_domain_table(b, arrival),
-                        TABLE_KEYS["pages_by_domain"]))
+def _replayed(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
+    app = replay(jobs.page_creations(spark, base), names[0], {n: (ALERT_TABLES | ACTIVITY_TABLES)[n] for n in names})
+    return [app.read(n) for n in names]
 
 
-# ---------------------------------------------------------------- running
+def topic_arrivals(records: DataFrame, log: EventLog) -> list[DataStreamWriter]:
+    """Queries that decode the records of the event topic into ``log`` and put rejected ones aside."""
+    checkpoint = lambda rows, name: rows.writeStream.queryName(name).option("checkpointLocation", f"{log.root}/checkpoints/{name}")
+    events = topic.decode_topic_events(records, keep=("log_time",)).withColumnRenamed("log_time", "received_at")
+    return [checkpoint(events, "arrivals").foreachBatch(log.append),
+            checkpoint(topic.topic_rejects(records), "rejects").format("parquet").option("path", f"{log.root}/rejects")]
 
-def _landed_events(spark: SparkSession, base: str, root: str, chunks: int = REPLAY_CHUNKS):
-    ev = jobs.page_creations(spark, base)
-    land_chunks(ev, "received_at", f"{root}/input", chunks)
-    return ev.schema, f"{root}/input"
 
+def read_topic(records: DataFrame, app: StreamTables) -> StreamTables:
+    """Take in what the topic holds now and close all windows, as at the end of the topic."""
+    run_together([query.trigger(availableNow=True) for query in topic_arrivals(records, app.log)])
+    app.log.end()
+    app.run_available()
+    return app
 
-def _run(spark: SparkSession, base: str, name: str, **outputs) -> EventStream:
-    root = work_dir(spark, name)
-    schema, folder = _landed_events(spark, base, root)
-    stream = EventStream(name, f"{root}/{name}", **outputs)
-    run_all(spark, [(stream, replay_stream(spark, folder, schema))])
-    stream.finish(spark)
-    return stream
 
+def live_app(spark: SparkSession, records: DataFrame, root: str, sink: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Run every query of the application on a live topic until one ends.
 
-def _bot_minutes(events: DataFrame) -> DataFrame:
-    return bots.bot_activity_minutes(events, lateness=StreamWindows(jobs.BOT_MINUTE_DELAY))
-
+    ``records`` is a stream of :func:`pagepulse.sources.topic.read_event_stream`. Tables and
+    checkpoints lie below ``root``, from which a restart resumes. If a query fails, all others
+    are stopped and its failure is raised.
+    """
+    app = StreamTables(EventLog(spark, root, _topic_events_schema()), ALERT_TABLES | ACTIVITY_TABLES | _page_stream_tables(), sink, options)
+    app.run(topic_arrivals(records, app.log))
 
-def _bot_floods(events: DataFrame) -> DataFrame:
-    return bots.bot_floods(events, lateness=StreamWindows(jobs.FLOOD_DELAY))
 
+def _topic_events_schema() -> StructType:
+    """Events with their arrival and their place in the topic."""
+    return StructType([*ARRIVING_EVENT_SCHEMA.fields, StructField("partition_id", IntegerType()), StructField("record_offset", LongType())])
 
-def _suspicious_users(events: DataFrame) -> DataFrame:
-    return spam.suspicious_user_alerts(spam.user_activity_windows(events, lateness=StreamWindows(jobs.AUTHOR_DELAY)))
 
+def _topic_stream(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    # Spark streams a table that is a single file only if its path is a pattern.
+    return topic.read_event_stream(spark, "parquet", path=f"{base}/{{topic_records}}.parquet")
 
-def _all_rows(alerts: DataFrame) -> DataFrame:
-    return alerts
 
+# ---------------------------------------------------------------- single streams
 
 def bot_activity_minutes_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-minute bot and human counts with the bot share, each minute written once."""
-    found, _ = replay(jobs.page_creations(spark, base), "bot-minutes", {"bot_activity_metrics": _bot_minutes}, {})
-    return found["bot_activity_metrics"]
+    return _replayed(spark, base, "bot_activity_metrics")[0]
 
 
 def bot_activity_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-minute bot and human counts with the bot share as text only."""
-    return bot_activity_minutes_stream(spark, base).drop("bot_activity")
+    """Per-minute bot and human counts, kept in the table ``bot_activity_metrics`` with the share as text only."""
+    return _kept(spark, base, bot_activity_minutes_stream(spark, base).drop("bot_activity"), "bot_activity_metrics")
+
+
+def _kept(spark: SparkSession, base: str, rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` upserted into a lasting table."""
+    return upserted(spark, rows, table, table_dir(spark, base, table))
 
 
 def bot_floods_stream(spark: SparkSession, base: str) -> DataFrame:
     """Bots that create too many pages within ten minutes, published as bot alerts."""
-    found, _ = replay(jobs.page_creations(spark, base), "bot-floods", {"bot_floods": _bot_floods}, {"bot_floods": (BOT_TOPIC, _all_rows)})
-    return found["bot_floods"]
+    return _replayed(spark, base, "bot_floods")[0]
 
 
 def keyword_bursts_stream(spark: SparkSession, base: str) -> DataFrame:
-    s = _run(spark, base, "keyword_bursts_stream", windowed=(keyword_bursts_output(),))
-    return s.result(spark, "keyword_bursts")
+    """Words in many new titles within ten minutes, published as news alerts."""
+    return _replayed(spark, base, "keyword_bursts")[0]
 
 
 def activity_spikes_stream(spark: SparkSession, base: str) -> DataFrame:
-    s = _run(spark, base, "activity_spikes_stream", windowed=(activity_spikes_output(),))
-    return s.result(spark, "activity_spikes")
+    """Domains with an unusually busy five minutes, published as news alerts."""
+    return _replayed(spark, base, "activity_spikes")[0]
 
 
 def suspicious_users_stream(spark: SparkSession, base: str) -> DataFrame:
     """Authors who create many pages at once, published as spam alerts."""
-    found, _ = replay(jobs.page_creations(spark, base), "suspicious-users", {"suspicious_users": _suspicious_users},
-                      {"suspicious_users": (SPAM_TOPIC, _all_rows)})
-    return found["suspicious_users"]
+    return _replayed(spark, base, "suspicious_users")[0]
 
 
 def title_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
-    s = _run(spark, base, "title_alerts_stream", appends=(title_alerts_output(),))
-    return s.result(spark, "title_alerts")
+    """Pages with a suspicious title, published as spam alerts."""
+    return _replayed(spark, base, "title_alerts")[0]
 
 
 def language_dashboard_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-domain, per-minute activity of the stream. The trend is computed on read."""
-    found, _ = replay(jobs.page_creations(spark, base), "language-activity", {"language_activity": lambda events: activity.language_activity(
-        events, lateness=StreamWindows(jobs.DASHBOARD_DELAY))}, {})
-    return activity.language_trend(found["language_activity"])
+    """Per-domain, per-minute activity of the stream, kept in the table ``language_activity``. The
+    trend is computed on read, so it is right whatever was upserted last."""
+    return activity.language_trend(_kept(spark, base, _replayed(spark, base, "language_activity")[0], "language_activity"))
 
 
 def bot_monitor_stream(spark: SparkSession, base: str) -> DataFrame:
     """The per-minute bot table and bot floods; both publish to the bot topic."""
-    found, _ = replay(jobs.page_creations(spark, base), "bot-monitor", {"bot_activity_metrics": _bot_minutes, "bot_floods": _bot_floods},
-                      {"bot_activity_metrics": (BOT_TOPIC, bots.bot_share_alerts), "bot_floods": (BOT_TOPIC, _all_rows)})
-    return alerts.bot_alerts(bots.bot_share_alerts(found["bot_activity_metrics"]), found["bot_floods"])
+    minutes, floods = _replayed(spark, base, "bot_activity_metrics", "bot_floods")
+    _kept(spark, base, minutes.drop("bot_activity"), "bot_activity_metrics")
+    return alerts.bot_alerts(bots.bot_share_alerts(minutes), floods)
 
 
 def breaking_news_stream(spark: SparkSession, base: str) -> DataFrame:
-    root = work_dir(spark, "breaking_news_stream")
-    schema, folder = _landed_events(spark, base, root)
-    spikes = EventStream("activity_spikes", f"{root}/spikes", windowed=(activity_spikes_output(),))
-    bursts = EventStream("keyword_bursts", f"{root}/bursts", windowed=(keyword_bursts_output(),))
-    run_all(spark, [(spikes, replay_stream(spark, folder, schema)),
-                    (bursts, replay_stream(spark, folder, schema))])
-    for s in (spikes, bursts):
-        s.finish(spark)
-    return alerts.breaking_news_alerts(spikes.result(spark, "activity_spikes"),
-                                       bursts.result(spark, "keyword_bursts"))
+    """Activity spikes and keyword bursts; both publish to the news topic."""
+    return alerts.breaking_news_alerts(*_replayed(spark, base, "activity_spikes", "keyword_bursts"))
 
 
 def spam_detector_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Title and author alerts, each from queries with their own checkpoint, published as spam alerts."""
-    return alerts.spam_alerts(title_alerts_stream(spark, base), suspicious_users_stream(spark, base))
-
-
-# ---------------------------------------------------------------- event tables
-
-def event_tables_restart(spark: SparkSession, base: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Run the event-table query, stopping and restarting it from its checkpoint
-    after every arrival chunk: each run consumes only the newly landed chunk.
-    Then compact each table to one row per key in its stored layout. Returns
-    ``table_name, rows``; the tables equal those of one uninterrupted run."""
-    root = work_dir(spark, "event_tables_restart")
-    ev = jobs.page_creations(spark, base)
-    folder = f"{root}/input"
-    stream = EventStream("event_tables", f"{root}/tables", tables=event_table_outputs())
-    for i in range(chunks):
-        land_chunks(ev, "received_at", folder, chunks, i, i + 1)
-        run_all(spark, [(stream, replay_stream(spark, folder, ev.schema))])
-    compacted = {t.name: stored(spark, read_upserted(spark, stream.out(t.name), t.key), t.name,
-                                f"{root}/compacted/{t.name}")
-                 for t in stream.tables}
-    return row_counts(spark, compacted)
-
-
-def _topic_tables() -> tuple[TableOutput, ...]:
-    order = ("log_time", "page_id", "partition_id", "record_offset")
-    keep = ("log_time", "partition_id", "record_offset")
-
-    def decoded(batch):
-        return topic.decode_topic_events(batch, keep=("log_time",))
-
-    def table(columns, key, rows_filter=None):
-        def build(batch):
-            ev = decoded(batch)
-            if rows_filter is not None:
-                ev = ev.filter(rows_filter)
-            picked = latest_per_key(ev, key, tuple(c for c in order if c not in key),
-                                    tuple(columns) + keep)
-            return picked
-        return build
-
-    return (TableOutput("page_events", table(PAGE_EVENTS_COLUMNS, ("user_name", "dt")),
-                        ("user_name", "dt")),
-            TableOutput("pages_by_id", table(PAGES_BY_ID_COLUMNS, ("page_id",)), ("page_id",)),
-            TableOutput("pages_by_domain", table(PAGES_BY_DOMAIN_COLUMNS, ("domain", "dt", "page_id")),
-                        ("domain", "dt", "page_id")),
-            TableOutput("rejects", lambda b: topic.topic_rejects(b), ("partition_id", "record_offset")))
-
-
-def event_store_stream(spark: SparkSession, base: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
-    """Decode the topic's records as a stream and keep the three page tables and
-    the quarantine current. Returns ``table_name, rows`` of the final tables."""
-    root = work_dir(spark, "event_store_stream")
-    records = jobs.topic_records(spark, base)
-    folder = f"{root}/input"
-    land_chunks(records, "log_time", folder, chunks)
-    stream = EventStream("event_store", f"{root}/store", tables=_topic_tables(),
-                         event_col="log_time", arrival_col="log_time")
-    run_all(spark, [(stream, replay_stream(spark, folder, records.schema))])
-    return row_counts(spark, {t.name: stream.table(spark, t.name) for t in stream.tables})
+    """Title and author alerts; both publish to the spam topic."""
+    return alerts.spam_alerts(*_replayed(spark, base, "title_alerts", "suspicious_users"))
 
 
-# ---------------------------------------------------------------- the whole application
+# ---------------------------------------------------------------- the event topic
 
-def app_queries(root: str) -> dict[str, EventStream]:
-    """Every streaming query of the application, each with its own folder and
-    checkpoint below ``root``."""
-    return {
-        "tables": EventStream("app_tables", f"{root}/tables", tables=event_table_outputs()),
-        "minutes": EventStream("app_bot_minutes", f"{root}/minutes", windowed=(bot_minutes_output(),)),
-        "floods": EventStream("app_bot_floods", f"{root}/floods", windowed=(bot_floods_output(),)),
-        "language": EventStream("app_language", f"{root}/language", windowed=(language_output(),)),
-        "spikes": EventStream("app_spikes", f"{root}/spikes", windowed=(activity_spikes_output(),)),
-        "bursts": EventStream("app_bursts", f"{root}/bursts", windowed=(keyword_bursts_output(),)),
-        "titles": EventStream("app_titles", f"{root}/titles", appends=(title_alerts_output(),)),
-        "users": EventStream("app_users", f"{root}/users", windowed=(suspicious_users_output(),)),
-    }
+def topic_alerts(app: StreamTables) -> DataFrame:
+    """``topic, alert_type, subject, event_time, measure`` of every alert in the tables of ``app``."""
+    spikes, bursts, minutes, floods, titles, users = map(app.read, ALERT_TABLES)
+    columns = lambda of, rows, kind, subject, time, measure: rows.select(
+        F.lit(of).alias("topic"), kind.alias("alert_type"), subject.cast("string").alias("subject"), F.col(time).alias("event_time"),
+        measure.cast("double").alias("measure"))
+    news_rows = alerts.breaking_news_alerts(spikes, bursts)
+    bot_rows = alerts.bot_alerts(bots.bot_share_alerts(minutes), floods)
+    return (columns(NEWS_TOPIC, news_rows, F.col("alert_type"), F.col("subject"), "window_start", F.col("magnitude"))
+            .unionByName(columns(BOT_TOPIC, bot_rows, F.col("alert_type"), F.col("user_name"), "window_start", F.col("measure")))
+            .unionByName(columns(SPAM_TOPIC, titles, F.col("severity"), F.col("page_id"), "dt", F.lit(None)))
+            .unionByName(columns(SPAM_TOPIC, users, F.col("severity"), F.col("user_name"), "window_start", F.col("total_pages_created"))))
 
 
-def run_app(spark: SparkSession, events: Callable[[], DataFrame], root: str,
-            trigger: dict | None = None, bounded: bool = True) -> dict[str, EventStream]:
-    """Run the whole streaming application.
+def topic_alerts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Subscribe to the event topic and publish every alert to its own topic; returns all alerts."""
+    app = StreamTables(EventLog(spark, work_dir(spark, "topic-alerts"), _topic_events_schema()), ALERT_TABLES)
+    return topic_alerts(read_topic(_topic_stream(spark, base), app))
+
+
+# ---------------------------------------------------------------- page tables
+
+def event_tables_restart(spark: SparkSession, base: str) -> DataFrame:
+    """Keep the page tables current from the stream, across stops and restarts, then write each
+    with one row for each key. Returns ``table_name, rows``."""
+    app = replay(jobs.page_creations(spark, base), "event-tables", _page_stream_tables())
+    return row_counts(spark, {name: stored(spark, pick(app.read(name)), name) for name, pick in PAGE_TABLES.items()})
 
-    ``events()`` returns a fresh streaming DataFrame of page events with an
-    arrival column ``received_at`` for each query, for example
-    ``lambda: topic.arriving_events(topic.read_event_stream(spark, "kafka", opts))``
-    or a replay. Each query checkpoints separately, and the job fails as a whole
-    when one query fails. With ``bounded`` the input is finite: when every query
-    has consumed it, the windows still open are closed.
-    """
-    queries = app_queries(root)
-    run_all(spark, [(q, events()) for q in queries.values()], trigger)
-    if bounded:
-        for q in queries.values():
-            q.finish(spark)
-    return queries
 
+def _latest_record(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of a page table: the last record of each key by append time, of equals the greatest
+    page id, partition and offset."""
+    columns = {"page_events": PAGE_EVENTS_COLUMNS, "pages_by_id": PAGES_BY_ID_COLUMNS, "pages_by_domain": PAGES_BY_DOMAIN_COLUMNS}[name]
+    order = [c for c in ("received_at", "page_id", "partition_id", "record_offset") if c not in TABLE_KEYS[name]]
+    return latest_per_key(rows, TABLE_KEYS[name], tuple(order), tuple(dict.fromkeys([*columns, *order])))
+
+
+def event_store_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Decode the topic's records as a stream and keep the three page tables and the
+    quarantine current. Returns ``table_name, rows`` of the final tables."""
+    wanted = {name: StreamTable(_arrived, lambda rows, _, name=name: _latest_record(rows, name)) for name in PAGE_TABLES}
+    app = StreamTables(EventLog(spark, work_dir(spark, "event-store"), _topic_events_schema()), wanted)
+    records = _topic_stream(spark, base)
+    read_topic(records, app)
+    rejects = spark.read.schema(topic.topic_rejects(records).schema).parquet(f"{app.log.root}/rejects")
+    return row_counts(spark, {name: _latest_record(app.read(name), name) for name in PAGE_TABLES} | {"rejects": rejects})
+
+
+# ---------------------------------------------------------------- the whole application
 
-def app_sinks(spark: SparkSession, queries: dict[str, EventStream]) -> dict[str, DataFrame]:
+def app_sinks(app: StreamTables) -> dict[str, DataFrame]:
     """The application's tables and alert feeds, by sink name."""
-    minutes = queries["minutes"].result(spark, "bot_activity_metrics")
-    titles = queries["titles"].result(spark, "title_alerts")
-    return {
-        "page_events": queries["tables"].table(spark, "page_events"),
-        "pages_by_id": queries["tables"].table(spark, "pages_by_id"),
-        "pages_by_domain": queries["tables"].table(spark, "pages_by_domain"),
+    titles, minutes = app.read("title_alerts"), app.read("bot_activity_metrics")
+    pages = {name: pick(app.read(name)) for name, pick in PAGE_TABLES.items()}
+    same = {name: app.read(name) for name in ("language_activity", "activity_spikes", "keyword_bursts", "bot_floods")}
+    return pages | same | {
         "bot_activity_metrics": minutes,
-        "language_activity": queries["language"].result(spark, "language_activity"),
-        "activity_spikes": queries["spikes"].result(spark, "activity_spikes"),
-        "keyword_bursts": queries["bursts"].result(spark, "keyword_bursts"),
         "bot_share": bots.bot_share_alerts(minutes),
-        "bot_floods": queries["floods"].result(spark, "bot_floods"),
         "spam_low": titles.filter(F.col("severity") == "low"),
         "spam_medium": titles.filter(F.col("severity") == "medium"),
-        "spam_high": queries["users"].result(spark, "suspicious_users"),
+        "spam_high": app.read("suspicious_users"),
     }
 
 
 def streaming_app(spark: SparkSession, base: str) -> DataFrame:
-    """Every streaming query of the application from one replayed event stream,
-    one checkpoint each, run together; the job fails as a whole when any query
-    fails. Returns ``sink, rows``: the final row count of every sink."""
-    root = work_dir(spark, "streaming_app")
-    schema, folder = _landed_events(spark, base, root)
-    queries = run_app(spark, lambda: replay_stream(spark, folder, schema), root)
-    return row_counts(spark, app_sinks(spark, queries), label="sink")
+    """Every streaming query of the application from one event stream, one checkpoint each.
+    Returns ``sink, rows``: the final row count of every sink."""
+    app = replay(jobs.page_creations(spark, base), "streaming-app", ALERT_TABLES | ACTIVITY_TABLES | _page_stream_tables())
+    return row_counts(spark, app_sinks(app), label="sink")
 
 
 # ---------------------------------------------------------------- early alerts
@@ -329,9 +278,9 @@ def early_alert_updates(spark: SparkSession, base: str) -> DataFrame:
     floor. Output ``batch_id, alert_type,
     window_start, window_end, subject, magnitude``: every emitted update.
     """
-    root = work_dir(spark, "early_alert_updates")
-    schema, folder = _landed_events(spark, base, root)
-    events = replay_stream(spark, folder, schema)
+    root, ev = work_dir(spark, "early_alert_updates"), jobs.page_creations(spark, base)
+    log = EventLog(spark, root, ev.schema)
+    events = _arrived(log.stream())
 
     buckets = (events.withWatermark("dt", jobs.SPIKE_DELAY)
                .groupBy(F.window("dt", "5 minutes"), "domain").agg(F.count(F.lit(1)).alias("new_page_count"))
@@ -366,12 +315,11 @@ def early_alert_updates(spark: SparkSession, base: str) -> DataFrame:
     def on_bursts(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, f"{root}/alerts_bursts", batch_id)
 
-    q1 = (buckets.writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck_buckets")
-          .foreachBatch(on_buckets).trigger(availableNow=True).start())
-    q2 = (bursts.writeStream.outputMode("update").option("checkpointLocation", f"{root}/ck_bursts")
-          .foreachBatch(on_bursts).trigger(availableNow=True).start())
-    for q in (q1, q2):
-        q.awaitTermination()
+    changed = [rows.writeStream.outputMode("update").option("checkpointLocation", f"{root}/{folder}").foreachBatch(take).trigger(availableNow=True)
+               for rows, folder, take in ((buckets, "ck_buckets", on_buckets), (bursts, "ck_bursts", on_bursts))]
+    for number, part in enumerate(arrival_spans(ev, REPLAY_SPANS)):
+        log.append(part, number)
+        run_together(changed)
     parts = []
     for name in ("alerts_spikes", "alerts_bursts"):
         parts.append(spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/batch_id=*"))

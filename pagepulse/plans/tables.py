@@ -18,7 +18,7 @@ from pagepulse.functions.numeric import round_ratio
 from pagepulse.operators import activity
 from pagepulse.plans import jobs
 from pagepulse.session import table_dir, work_dir
-from pagepulse.streaming.sinks import new_batch_id, publish, upsert_batch
+from pagepulse.streaming.sinks import new_batch_id, publish, replace_table, upsert_batch
 
 EVENT_DATE = "event_date"
 
@@ -105,9 +105,10 @@ def pages_by_domain_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_history_merge(spark: SparkSession, base: str) -> DataFrame:
-    """The merged per-user table, written as a new table that replaces the old one
-    for readers (the exported history itself is left as it is)."""
-    return stored(spark, jobs.page_history_merge(spark, base), "page_events")
+    """The merged per-user table, written in place of the last one (the exported
+    history itself is left as it is)."""
+    merged = jobs.page_history_merge(spark, base).sortWithinPartitions("user_name", F.desc("dt"))
+    return replace_table(merged, table_dir(spark, base, "merged_page_events"))
 
 
 def bot_activity_minutes(spark: SparkSession, base: str) -> DataFrame:

@@ -3,25 +3,19 @@
 Spark keeps the open windows in its state store and writes each window once, when the
 watermark has passed its end. The watermark only moves between micro-batches, so how late a
 row may be would depend on where the stream is cut. Rows therefore carry ``seen_dt``, the
-greatest event time that had arrived before them. It decides lateness row by row, and never
-lets in a row whose window Spark has closed.
+greatest event time that had arrived before them (:mod:`pagepulse.streaming.events`). It
+decides lateness row by row, and never lets in a row whose window Spark has closed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from pagepulse.functions.timecols import duration_seconds, floor_time
 from pagepulse.functions.windows import sliding_windows
-from pagepulse.operators.alerts import alert_messages
-from pagepulse.session import work_dir
 
 
 @dataclass
@@ -38,85 +32,3 @@ class StreamWindows:
         is_open = F.col("seen_dt").isNull() | (F.col("window_end") > F.col("seen_dt") - F.make_dt_interval(secs=F.lit(delay_s)))
         # A window ends at most its size after its rows, so this watermark is never ahead of the delay.
         return copies.where(is_open).withWatermark("window_end", f"{delay_s + size_s} seconds")
-
-
-def arrival_minutes(ev: DataFrame) -> DataFrame:
-    """``_minute, _before``: the greatest event time that arrived before each minute with arrivals."""
-    minutes = ev.groupBy(floor_time(F.col("received_at"), 60).alias("_minute")).agg(F.max("dt").alias("_max"))
-    # One short row for each minute, however many events arrive in it.
-    earlier = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    return minutes.select("_minute", F.max("_max").over(earlier).alias("_before"))
-
-
-def with_seen_time(ev: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Add ``seen_dt`` to whole minutes of arrivals."""
-    earlier = (Window.partitionBy("_minute").orderBy(F.unix_micros("received_at"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    rows = ev.withColumn("_minute", floor_time(F.col("received_at"), 60)).join(minutes, "_minute")
-    return rows.withColumn("seen_dt", F.greatest("_before", F.max("dt").over(earlier))).drop("_minute", "_before")
-
-
-def closing_row(ev: DataFrame, last_dt, last_arrival) -> DataFrame:
-    """A bot's page two days after all others. It closes their windows; its own never close."""
-    values = {"dt": F.lit(last_dt) + F.expr("INTERVAL 2 DAYS"), "received_at": F.lit(last_arrival), "user_is_bot": F.lit(True)}
-    return ev.sparkSession.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ev.schema],
-                                           F.lit(None).cast("timestamp").alias("seen_dt"))
-
-
-def arrival_chunks(ev: DataFrame, chunks: int, folder: str) -> Iterator[DataFrame]:
-    """``ev`` with ``seen_dt`` in ``chunks`` spans of whole minutes of arrivals, then the closing row."""
-    spark, minutes = ev.sparkSession, arrival_minutes(ev)
-    minutes.write.parquet(folder)
-    minutes = spark.read.schema(minutes.schema).parquet(folder)
-    ends = ev.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.max("dt").alias("dt")).first()
-    if ends["first"] is None:
-        yield with_seen_time(ev, minutes)
-        return
-    start = ends["first"].replace(second=0, microsecond=0)
-    span = timedelta(minutes=(ends["last"] - start) // timedelta(minutes=chunks) + 1)
-    for i in range(chunks):
-        arrived = F.col("received_at")
-        yield with_seen_time(ev.where((arrived >= F.lit(start + span * i)) & (arrived < F.lit(start + span * (i + 1)))), minutes)
-    yield closing_row(ev, ends["dt"], ends["last"])
-
-
-def run_together(writers: list[DataStreamWriter]) -> None:
-    """Run queries until each has read its input; if one fails, stop the others and raise."""
-    running = [w.trigger(availableNow=True).start() for w in writers]
-    try:
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-
-
-def replay(ev: DataFrame, name: str, results: dict[str, Callable[[DataFrame], DataFrame]],
-           alerts: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]], chunks: int = 3,
-           sink: str = "parquet", options: dict[str, str] | None = None) -> tuple[dict[str, DataFrame], str]:
-    """Stream stored events in order of arrival; returns each result's final windows and the topics' folder.
-
-    ``results`` maps a table's name to what builds it from the stream. ``alerts`` maps some of
-    these names to a topic and to what selects the rows that are published there as JSON.
-    Messages go to ``sink`` with ``options``: files below the returned folder, or Kafka. Each
-    table and topic is a query with its own checkpoint. It stops after every chunk of arrivals
-    and resumes with the next. An empty ``ev`` gives empty results.
-    """
-    spark, root = ev.sparkSession, work_dir(ev.sparkSession, name)
-
-    def rows(result: str, schema: StructType) -> DataFrame:
-        return spark.readStream.schema(schema).parquet(f"{root}/tables/{result}")
-
-    def writer(df: DataFrame, query: str, fmt: str = "parquet") -> DataStreamWriter:
-        return df.writeStream.format(fmt).option("checkpointLocation", f"{root}/checkpoints/{query}")
-
-    schemas = {}
-    for chunk in arrival_chunks(ev, chunks, f"{root}/minutes"):
-        chunk.write.mode("append").parquet(f"{root}/input")
-        built = {n: build(spark.readStream.schema(chunk.schema).parquet(f"{root}/input")) for n, build in results.items()}
-        schemas = {n: df.schema for n, df in built.items()}
-        run_together([writer(df, n).option("path", f"{root}/tables/{n}") for n, df in built.items()])
-        messages = {n: alert_messages({n: pick(rows(n, schemas[n]))}, {n: topic}) for n, (topic, pick) in alerts.items()}
-        run_together([writer(df, f"{n}-alerts", sink).options(**{"path": f"{root}/topics/{n}"} if options is None else options)
-                      for n, df in messages.items()])
-    return {n: spark.read.schema(schema).parquet(f"{root}/tables/{n}") for n, schema in schemas.items()}, f"{root}/topics"

@@ -1,26 +1,15 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from datasets import TABLES, data_dir
 from pagepulse.session import SESSION_CONF
 
-TABLES = ("page_creations", "page_history", "topic_records", "feed_frames", "api_requests")
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("pagepulse-tests")

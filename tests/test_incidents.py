@@ -1,17 +1,13 @@
-"""Incidents against a plain merge of intervals, and alerts that streams publish."""
+"""Incidents against a plain merge of intervals."""
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 
-from compare import spark_rows
-from conftest import data_dir
+from datasets import data_dir
 
 from pagepulse.operators.alerts import alert_incidents
-from pagepulse.operators.bots import bot_activity_minutes, bot_share_alerts
 from pagepulse.plans import jobs
-from pagepulse.streaming.windows import StreamWindows, replay
 
 COLUMNS = "alert_type string, subject string, window_start timestamp, window_end timestamp, measure double"
 
@@ -49,23 +45,3 @@ def test_every_alert_is_in_one_incident(spark):
     odd = data_dir("odd")
     total = jobs.breaking_news_alerts(spark, odd).count() + jobs.bot_alerts(spark, odd).count() + jobs.suspicious_user_alerts(spark, odd).count()
     assert sum(r.alerts for r in jobs.alert_incidents(spark, odd).collect()) == total
-
-
-def bot_minutes(events):
-    return bot_activity_minutes(events, lateness=StreamWindows(jobs.BOT_MINUTE_DELAY))
-
-
-def test_stream_publishes_each_alert_once_for_any_chunks(spark):
-    odd = data_dir("odd")
-    expected = jobs.bot_activity_minutes_stream_final(spark, odd)
-    found, topics = replay(jobs.page_creations(spark, odd), "published", {"minutes": bot_minutes}, {"minutes": ("bots", bot_share_alerts)}, chunks=5)
-    assert spark_rows(found["minutes"]) == spark_rows(expected)
-    messages = spark.read.parquet(f"{topics}/minutes")
-    assert messages.count() == bot_share_alerts(expected).count() > 0
-    assert "bot_activity" in json.loads(messages.first().value)
-
-
-def test_stream_of_no_events(spark):
-    events = jobs.page_creations(spark, data_dir("odd")).where("false")
-    found, _ = replay(events, "no-events", {"minutes": bot_minutes}, {})
-    assert found["minutes"].count() == 0

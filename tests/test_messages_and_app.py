@@ -7,7 +7,7 @@ import datetime as dt
 import json
 from collections import Counter, defaultdict
 
-from conftest import data_dir
+from datasets import data_dir
 from compare import spark_rows
 
 from pagepulse.operators import alerts as alert_ops

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +12,8 @@ from pagepulse.functions.text import is_json_object_text
 from pagepulse.operators.lookups import ROUTE_EDITORS, validate_requests
 from pagepulse.plans import batch, tables
 from pagepulse.session import ensure_utc, table_dir, work_dir
-from pagepulse.streaming.jobs import EventStream
-from pagepulse.streaming.sinks import read_upserted
+from pagepulse.streaming.events import EventLog
+from pagepulse.streaming.sinks import read_current, read_upserted, replace_table
 
 
 def test_report_runs_add_up_in_one_table(spark, base):
@@ -65,9 +64,20 @@ def test_json_objects_only(spark):
 
 
 def test_unreadable_progress_is_an_error(spark, tmp_path):
-    stream = SimpleNamespace(progress=str(tmp_path / "none"), windowed=[])
-    EventStream.finish(stream, spark)  # no batch has run yet
-    (tmp_path / "none" / "batch_id=0").mkdir(parents=True)
-    (tmp_path / "none" / "batch_id=0" / "part-0.parquet").write_bytes(b"damaged for the test")
-    with pytest.raises(Exception, match="(?i)parquet|schema"):
-        EventStream.finish(stream, spark)
+    ev = spark.createDataFrame([], "dt timestamp, received_at timestamp")
+    log = EventLog(spark, str(tmp_path), ev.schema)
+    log.append(ev, 0)
+    for part in (tmp_path / "clock").glob("*/*.parquet"):
+        part.write_bytes(b"damaged for the test")
+        part.with_name(f".{part.name}.crc").unlink()
+    with pytest.raises(Exception, match="(?i)parquet"):
+        log.append(ev, 1)
+
+
+def test_readers_see_one_version_of_a_table(spark):
+    folder, schema = work_dir(spark, "versions"), spark.range(1).schema
+    assert read_current(spark, folder, schema).count() == 0
+    replace_table(spark.range(3), folder)
+    before = read_current(spark, folder, schema)
+    assert replace_table(spark.range(5), folder).count() == 5
+    assert (before.count(), read_current(spark, folder, schema).count()) == (3, 5)
