@@ -68,6 +68,6 @@ def count_pieces(docs: DataFrame, text: str = "text", name: str = "n_tokens", fo
 
     @F.arrow_udf("long")
     def counts(texts: pa.Array) -> pa.Array:
-        return pa.array([n for group in text_groups(texts) for n in counter(path).texts(group)], pa.int64())
+        return pa.array([n for group in text_groups(texts, 4_000_000) for n in counter(path).texts(group)], pa.int64())
 
     return docs.withColumn(name, counts(F.col(text)))

@@ -120,7 +120,7 @@ def write_token_files(docs: DataFrame, output: str, id_column: str = "doc_id", t
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         end = np.array([end_id], kind).tobytes()
-        return pa.array([x + end for group in text_groups(texts) for x in encoder(path).texts(group)], pa.binary())
+        return pa.array([x + end for group in text_groups(texts, 4_000_000) for x in encoder(path).texts(group)], pa.binary())
 
     encoded = stored(docs.select(F.col(id_column).cast("long").alias("id"), packed(F.col(text)).alias("ids")).where("id is not null"), "token-ids")
 
