@@ -147,8 +147,8 @@ class MergeEncoder:
         for piece, i in ids.items():
             self.sizes[i], self.next[i] = len(piece), ids.get(self.shorter.get(piece), -1)
         self.finder = PieceFinder(ids, self.sizes)
-        name = self.vocabulary.model.id_to_piece
-        self.fit_together = KnownPairs(lambda left, right: self.fits(name(left), name(right)))
+        names = {i: piece for piece, i in ids.items()}
+        self.fit_together = KnownPairs(lambda left, right: self.fits(names[left], names[right]))
         self.words = WordCache(self.encode, cache_words)
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (self.vocabulary.model.bos_id(), self.vocabulary.model.eos_id()))
 
