@@ -261,7 +261,7 @@ def app_sinks(app: StreamTables) -> dict[str, DataFrame]:
 def streaming_app(spark: SparkSession, base: str) -> DataFrame:
     """Every streaming query of the application from one event stream, one checkpoint each.
     Returns ``sink, rows``: the final row count of every sink."""
-    app = replay(jobs.page_creations(spark, base), "streaming-app", ALERT_TABLES | ACTIVITY_TABLES | _page_stream_tables())
+    app = replay(jobs.page_creations(spark, base), "streaming-app", ALERT_TABLES | ACTIVITY_TABLES | _page_stream_tables(), spans=1)
     return row_counts(spark, app_sinks(app), label="sink")
 
 
