@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from datasets import TABLES, data_dir
 from pagepulse.session import SESSION_CONF
 
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("pagepulse-tests")
