@@ -32,11 +32,14 @@ SMALL_ROWS = 1_000_000
 def template(text: Column) -> Column:
     """A text in lower case with one placeholder for each value.
 
-    Digits occur in it as placeholders only.
+    Digits occur in it as placeholders only. Repeated groups are possessive (``*+``), since Java
+    takes a level of its stack for each repetition that it may have to undo.
     """
-    text = F.regexp_replace(text, rf"\p{{N}}+(?:{SEPARATOR}\p{{N}}+)*", NUMBER)
+    text = F.regexp_replace(text, rf"\p{{N}}+(?:{SEPARATOR}\p{{N}}+)*+", NUMBER)
     text = F.regexp_replace(text, rf"(?<={NUMBER}\s?)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])", UNIT)
-    return F.lower(F.regexp_replace(text, rf"{WITHIN_SENTENCE}\p{{Lu}}\p{{L}}*(?: \p{{Lu}}\p{{L}}*)*", NAME))
+    # What stands before a name is looked at last, as most characters are no capitals.
+    name = rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;] \p{{Lu}})\p{{L}}*(?: \p{{Lu}}\p{{L}}*)*+"
+    return F.lower(F.regexp_replace(text, name, NAME))
 
 
 def values(text: Column) -> Column:

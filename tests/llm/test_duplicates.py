@@ -122,3 +122,9 @@ def test_benchmark_leaks_with_values_of_several_words(spark):
     item = "a shop sells 950 pens on monday then 800 pens to Arden and at last 700 pens more so how many in all"
     changed = "a shop sells 1,200 pens on monday then 1,050 pens to New Birk and at last 2.5 pens more so how many in all"
     assert leaks_of(spark, item, "in 3,000 words: " + changed, changed.replace("shop", "farm")) == {0: (4, 1.0, True), 1: (0, 17 / 19, True)}
+
+
+def test_benchmark_leaks_beside_long_runs_of_names_and_numbers(spark):
+    item = "a plain question about the 3 towns near Arden and nothing else"
+    assert leaks_of(spark, item, "see Arden" + " Birk" * 20_000 + ". " + item, "see 1" + ",2" * 20_000 + ". " + item) == {
+        0: (20_002, 1.0, False), 1: (20_002, 1.0, False)}
