@@ -99,11 +99,13 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     if templates.isEmpty():
         agreed = exact
     else:
-        few = F.broadcast(templates) if templates.count() <= SMALL_ROWS else templates
-        there = evaluate_once(texts.join(few.select("id").distinct(), "id", "left_semi"), words(values(F.col("text"))).alias("raw")).drop("text")
+        # Only ids are sent to all executors: places and values of many documents would not fit.
+        ids = templates.select("id").distinct()
+        few = F.broadcast(ids) if templates.count() <= SMALL_ROWS else ids
+        there = evaluate_once(texts.join(few, "id", "left_semi"), words(values(F.col("text"))).alias("raw")).drop("text")
         covered = F.filter("slots", lambda s: F.exists("places", lambda p: (s.slot >= p) & (s.slot < p + width)))
         pairs = F.array_distinct(F.transform(covered, lambda s: F.struct(s.value.alias("asked"), F.get("raw", (s.slot + F.col("word")).cast("int")).alias("found"))))
-        compared = evaluate_once(there.join(few, "id"), pairs.alias("pairs"))
+        compared = evaluate_once(there.join(templates, "id"), pairs.alias("pairs"))
         # Places are given in words of the text, so each further part of a value before them counts.
         before = F.array_join(F.slice("raw", 1, F.greatest("word", F.lit(0))), " ")
         agreed = exact.unionByName(
