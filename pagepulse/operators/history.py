@@ -13,18 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.timecols import floor_time
-from pagepulse.operators.lookups import LIMIT_MAX
 from pagepulse.operators.tables import latest_per_key
 
+#: Rows in a block of an owner's pages. Most requests ask for no more.
+BLOCK_ROWS = 100
+
 
 def row_versions(ev: DataFrame, key: tuple[str, ...], order_by: tuple[str, ...], columns: tuple[str, ...],
-                 arrival: str = "received_at") -> DataFrame:
+                 arrival: str = "received_at", together: tuple[str, ...] = ()) -> DataFrame:
     """``columns`` of each row that ever stood in the table, with ``valid_from`` and ``valid_to``.
 
     Of rows that arrive together, the greatest by ``order_by`` counts. ``valid_to`` is null
-    for the rows that still stand.
+    for the rows that still stand. Rows are shuffled once, by the columns ``together`` of the
+    key or else by all of it; further steps that group by these need no other shuffle.
     """
-    at_once = latest_per_key(ev.withColumnRenamed(arrival, "valid_from"), (*key, "valid_from"), order_by, (*columns, "valid_from"))
+    at_once = latest_per_key(ev.repartition(*(together or key)).withColumnRenamed(arrival, "valid_from"), (*key, "valid_from"), order_by, (*columns, "valid_from"))
     later = Window.partitionBy(*key).orderBy("valid_from")
     return at_once.withColumn("valid_to", F.lead("valid_from").over(later))
 
@@ -33,19 +36,20 @@ def stood_at(time: Column) -> Column:
     return (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
 
 
-def newest_first(versions: DataFrame, owner: str, block_rows: int = LIMIT_MAX) -> DataFrame:
+def newest_first(versions: DataFrame, owner: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Number each owner's rows from the newest ``dt`` on and add their ``block`` of ``block_rows``.
 
     A number is that of rows in newer minutes and the place within the minute, so no task
-    sorts all rows of an owner.
+    sorts all rows of an owner. ``versions`` may have the ``minute`` of ``dt`` already.
     """
-    minute = floor_time(F.col("dt"), 60)
-    newer = Window.partitionBy(owner).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
-    minutes = (versions.groupBy(owner, minute.alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
-               .select(owner, "_minute", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_newer")))
-    place = F.row_number().over(Window.partitionBy(owner, "_minute").orderBy(F.desc("dt"), "page_id", "valid_from")) - 1
-    return (versions.withColumn("_minute", minute).withColumn("_place", place).join(minutes, [owner, "_minute"])
-            .withColumn("block", F.floor((F.col("_newer") + F.col("_place")) / block_rows)).drop("_minute", "_place", "_newer"))
+    if "minute" not in versions.columns:
+        versions = versions.withColumn("minute", floor_time(F.col("dt"), 60))
+    newer = Window.partitionBy(owner).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (versions.groupBy(owner, "minute").agg(F.count(F.lit(1)).alias("_n"))
+               .select(owner, "minute", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_newer")))
+    place = F.row_number().over(Window.partitionBy(owner, "minute").orderBy(F.desc("dt"), "page_id", "valid_from")) - 1
+    return (versions.withColumn("_place", place).join(minutes, [owner, "minute"])
+            .withColumn("block", F.floor((F.col("_newer") + F.col("_place")) / block_rows)).drop("minute", "_place", "_newer"))
 
 
 def _first_blocks(requests: DataFrame, pages: DataFrame, owner: str) -> DataFrame:
@@ -66,22 +70,25 @@ def _first_blocks(requests: DataFrame, pages: DataFrame, owner: str) -> DataFram
             .withColumn("block", F.coalesce(F.max("block").over(newer), F.lit(0))).where("_row = 0").drop("_dt", "_row"))
 
 
-def newest_pages_at(requests: DataFrame, pages: DataFrame, owner: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def newest_pages_at(requests: DataFrame, pages: DataFrame, owner: str, store: Callable[[DataFrame], DataFrame],
+                    block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each request's newest pages as they stood at its time: ``request_id, rank`` and the columns of ``pages``.
 
     ``requests`` has request_id, the ``owner`` column, ``at``, ``from_ts`` and ``to_ts`` (a null
-    bound is open) and row_limit; ``pages`` is numbered by :func:`newest_first`. Pages are ordered
-    by ``dt`` descending, then ``page_id``. An answer takes one or two blocks, unless many of
-    their rows arrived too late for the request: only requests that are still short of rows
-    then go on to further blocks, twice as many each time. ``store`` writes a DataFrame and
+    bound is open) and row_limit; ``pages`` is numbered by :func:`newest_first` with the same
+    ``block_rows``. Pages are ordered by ``dt`` descending, then ``page_id``. An answer takes the
+    blocks that hold ``row_limit`` rows and one more, unless many of their rows arrived too late
+    for the request: only requests that are still short of rows then go on to further blocks,
+    twice as many each time. ``store`` writes a DataFrame and
     reads it back.
     """
     asked = requests.select("request_id", owner, "at", "from_ts", "to_ts", "row_limit")
-    waiting = store(_first_blocks(asked, pages.join(asked.select(owner).distinct(), owner, "left_semi"), owner).withColumn("found", F.lit(0)))
+    waiting = store(_first_blocks(asked, pages.join(asked.select(owner).distinct(), owner, "left_semi"), owner)
+                    .withColumn("found", F.lit(0)).withColumn("blocks", F.ceil(F.col("row_limit") / block_rows) + 1))
     starts = store(pages.groupBy(owner, "block").agg(F.max("dt").alias("_newest")))
-    answers, blocks = None, 2
+    answers = None
     while True:
-        wanted = waiting.withColumn("block", F.explode(F.sequence(F.col("block"), F.col("block") + blocks - 1)))
+        wanted = waiting.withColumn("block", F.explode(F.sequence(F.col("block"), F.col("block") + F.col("blocks") - 1)))
         inside = stood_at(F.col("at")) & (F.col("dt") <= F.col("to_ts")) & (F.col("from_ts").isNull() | (F.col("dt") >= F.col("from_ts")))
         order = Window.partitionBy("request_id").orderBy(F.desc("dt"), "page_id")
         rows = (wanted.join(pages, [owner, "block"]).where(inside).withColumn("rank", F.row_number().over(order) + F.col("found"))
@@ -90,11 +97,11 @@ def newest_pages_at(requests: DataFrame, pages: DataFrame, owner: str, store: Ca
         answers = rows if answers is None else answers.unionByName(rows)
         reached = rows.groupBy("request_id").agg(F.max("rank").alias("_reached"))
         waiting = store(waiting.join(reached, "request_id", "left").withColumn("found", F.coalesce("_reached", "found")).drop("_reached")
-                        .where("found < row_limit").withColumn("block", F.col("block") + blocks).join(starts, [owner, "block"])
+                        .where("found < row_limit").withColumn("block", F.col("block") + F.col("blocks"))
+                        .withColumn("blocks", F.col("blocks") * 2).join(starts, [owner, "block"])
                         .where("from_ts is null or _newest >= from_ts").drop("_newest"))
         if waiting.isEmpty():
             return answers
-        blocks *= 2
 
 
 def page_details_at(requests: DataFrame, pages: DataFrame) -> DataFrame:

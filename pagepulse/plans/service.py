@@ -20,20 +20,23 @@ RUN_HOURS, REPORT_HOURS = 3, 6
 
 def written(df: DataFrame, name: str, *sort: str) -> DataFrame:
     """``df`` written to a new table and read back; ``sort`` keeps rows of near keys together,
-    so that a lookup passes over most files."""
+    so that a lookup passes over most of each file."""
     path = work_dir(df.sparkSession, name)
-    (df.repartitionByRange(*sort).sortWithinPartitions(*sort) if sort else df).write.parquet(path)
+    (df.sortWithinPartitions(*sort) if sort else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def lookup_tables(ev: DataFrame) -> dict[str, DataFrame]:
     """The three lookup tables with all their history, stored by author, page id and domain."""
-    users = history.row_versions(ev.where("user_name is not null"), ("user_name", "dt"), ("page_id", "domain", "page_title"), PAGE_EVENTS_COLUMNS)
+    ev = ev.withColumn("minute", floor_time(F.col("dt"), 60))
+    users = history.row_versions(ev.where("user_name is not null"), ("user_name", "minute", "dt"), ("page_id", "domain", "page_title"),
+                                 ("minute", *PAGE_EVENTS_COLUMNS), together=("user_name", "minute"))
     pages = history.row_versions(ev, ("page_id",), ("dt", "user_name", "domain", "page_title"), PAGES_BY_ID_COLUMNS)
-    domains = history.row_versions(ev.where("domain is not null"), ("domain", "dt", "page_id"), ("user_name", "page_title"), PAGES_BY_DOMAIN_COLUMNS)
+    domains = history.row_versions(ev.where("domain is not null"), ("domain", "minute", "dt", "page_id"), ("user_name", "page_title"),
+                                   ("minute", *PAGES_BY_DOMAIN_COLUMNS), together=("domain", "minute"))
     return {
         lookups.ROUTE_USER_PAGES: written(history.newest_first(users, "user_name"), "pages-by-user", "user_name", "block"),
-        lookups.ROUTE_PAGE: written(pages.withColumn("page_key", F.lower("page_id")), "pages-by-id", "page_key"),
+        lookups.ROUTE_PAGE: written(pages, "pages-by-id", "page_id").withColumn("page_key", F.lower("page_id")),
         lookups.ROUTE_DOMAIN_PAGES: written(history.newest_first(domains, "domain"), "pages-by-domain", "domain", "block"),
     }
 
@@ -49,9 +52,11 @@ def answers_at(validated: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
     # No page is newer than this; it stands for an open end.
     end = F.lit(datetime(9999, 1, 1, tzinfo=UTC))
     users = valid(lookups.ROUTE_USER_PAGES).withColumn("to_ts", end)
-    parts = [history.newest_pages_at(users, stored[lookups.ROUTE_USER_PAGES], "user_name", store),
+    # Titles and the like would be copied into every answer.
+    pages_of = lambda route, owner: stored[route].select(owner, "block", "dt", "page_id", "valid_from", "valid_to")
+    parts = [history.newest_pages_at(users, pages_of(lookups.ROUTE_USER_PAGES, "user_name"), "user_name", store),
              history.page_details_at(valid(lookups.ROUTE_PAGE), stored[lookups.ROUTE_PAGE]),
-             history.newest_pages_at(valid(lookups.ROUTE_DOMAIN_PAGES), stored[lookups.ROUTE_DOMAIN_PAGES], "domain", store)]
+             history.newest_pages_at(valid(lookups.ROUTE_DOMAIN_PAGES), pages_of(lookups.ROUTE_DOMAIN_PAGES, "domain"), "domain", store)]
     users, pages, domains = (part.select("request_id", "rank", "page_id") for part in parts)
     return users.unionByName(pages).unionByName(domains)
 
