@@ -57,13 +57,16 @@ ALERT_TABLES = {
 }
 ACTIVITY_TABLES = {"language_activity": StreamTable(lambda ev: activity.language_activity(ev, lateness=DASHBOARD))}
 
-#: How each page table picks its rows. Every micro-batch is reduced to its own latest rows, with
-#: their arrival; the same function then picks from these.
+#: How each page table picks its rows from all that its stream has written.
 PAGE_TABLES = {"page_events": tables.page_events_table, "pages_by_id": tables.pages_by_id_table, "pages_by_domain": tables.pages_by_domain_table}
 
 
+PAGE_COLUMNS = {"page_events": PAGE_EVENTS_COLUMNS, "pages_by_id": PAGES_BY_ID_COLUMNS, "pages_by_domain": PAGES_BY_DOMAIN_COLUMNS}
+
+
 def _page_stream_tables() -> dict[str, StreamTable]:
-    return {name: StreamTable(_arrived, lambda rows, _, pick=pick: pick(rows, keep=("received_at",))) for name, pick in PAGE_TABLES.items()}
+    """Tables that take every row as it arrives, without a shuffle. Few rows are ever replaced."""
+    return {name: StreamTable(lambda ev, columns=columns: _arrived(ev).select(*columns, "received_at")) for name, columns in PAGE_COLUMNS.items()}
 
 
 # ---------------------------------------------------------------- running
@@ -226,9 +229,8 @@ def event_tables_restart(spark: SparkSession, base: str) -> DataFrame:
 def _latest_record(rows: DataFrame, name: str) -> DataFrame:
     """The rows of a page table: the last record of each key by append time, of equals the greatest
     page id, partition and offset."""
-    columns = {"page_events": PAGE_EVENTS_COLUMNS, "pages_by_id": PAGES_BY_ID_COLUMNS, "pages_by_domain": PAGES_BY_DOMAIN_COLUMNS}[name]
     order = [c for c in ("received_at", "page_id", "partition_id", "record_offset") if c not in TABLE_KEYS[name]]
-    return latest_per_key(rows, TABLE_KEYS[name], tuple(order), tuple(dict.fromkeys([*columns, *order])))
+    return latest_per_key(rows, TABLE_KEYS[name], tuple(order), tuple(dict.fromkeys([*PAGE_COLUMNS[name], *order])))
 
 
 def event_store_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -75,9 +75,12 @@ class EventLog:
         batch = batch.select(self.columns.names).persist()
         try:
             rows = with_seen_time(batch, last, before, top).withColumn("is_end", F.lit(False)).select(self.schema.names)
-            arrived = F.unix_micros("received_at")
-            new = rows.agg(F.max(arrived).alias("last"), F.max_by(F.unix_micros("seen_dt"), arrived).alias("before"),
-                           F.max(F.unix_micros("dt")).alias("top"))
+            arrived, time = F.unix_micros("received_at"), F.unix_micros("dt")
+            # Taken from the batch itself, as its rows with their seen time cost a shuffle.
+            latest = F.lit(batch.agg(F.max(arrived)).first()[0]).cast("long")
+            carried = F.when(latest > F.lit(last), F.lit(top)).otherwise(F.lit(before)).cast("long")
+            new = batch.where("received_at is not null").agg(
+                F.max(arrived).alias("last"), F.greatest(F.max(F.when(arrived < latest, time)), carried).alias("before"), F.max(time).alias("top"))
             # Rows of a partition that lags behind do not turn back the clock.
             later = F.col("last") > F.lit(last) if last is not None else F.col("last").isNotNull()
             write_once(new.select(F.greatest("last", F.lit(last).cast("long")).alias("last"),

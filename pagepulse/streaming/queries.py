@@ -69,17 +69,15 @@ class StreamTables:
         table = self.tables[name]
 
         def write(rows: DataFrame, number: int) -> None:
-            if table.complete:
+            if table.complete and "window_start" in rows.columns:
                 rows = rows.persist()
-                events = self.log.table()
-                if "window_start" in rows.columns:
-                    # The stored events of these windows only, so that most files are passed over.
-                    span = rows.agg(F.min("window_start"), F.max("window_end")).first()
-                    events = events.where((F.col("dt") >= F.lit(span[0])) & (F.col("dt") < F.lit(span[1])))
+                # The stored events of these windows only, so that most files are passed over.
+                span = rows.agg(F.min("window_start"), F.max("window_end")).first()
+                events = self.log.table().where((F.col("dt") >= F.lit(span[0])) & (F.col("dt") < F.lit(span[1])))
                 write_once(table.complete(rows, events), self.folder(name), number)
                 rows.unpersist()
             else:
-                write_once(rows, self.folder(name), number)
+                write_once(table.complete(rows, self.log.table()) if table.complete else rows, self.folder(name), number)
 
         return self._query(table.build(self.log.stream()), name).foreachBatch(write)
 

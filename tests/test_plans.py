@@ -6,8 +6,10 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
-from pagepulse.plans import jobs
+from pagepulse.operators import history
+from pagepulse.plans import jobs, streams
 
 INPUTS = {"page_creations", "page_history", "topic_records", "feed_frames", "api_requests"}
 JOBS = sorted(n for n, f in vars(jobs).items()
@@ -52,3 +54,19 @@ def test_no_python_per_row(spark, base, name):
     plan = plan_of(getattr(jobs, name)(spark, base))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def shuffles(df):
+    return plan_of(df).count("Exchange hashpartitioning")
+
+
+def test_page_rows_of_a_stream_are_stored_without_a_shuffle(spark, base):
+    events = jobs.page_creations(spark, base).withColumn("is_end", F.lit(False)).withColumn("seen_dt", F.col("dt"))
+    for table in streams._page_stream_tables().values():
+        assert table.complete is None and shuffles(table.build(events)) == 0
+
+
+def test_versions_of_rows_are_shuffled_once(spark, base):
+    events = jobs.page_creations(spark, base)
+    versions = history.row_versions(events, ("page_id",), ("dt", "user_name", "domain", "page_title"), ("page_id", "dt", "user_name", "domain", "page_title"))
+    assert shuffles(versions) == 1
