@@ -21,7 +21,7 @@ from pagepulse.plans import jobs
 from pagepulse.plans.tables import stored, upserted
 from pagepulse.schemas import (ARRIVING_EVENT_SCHEMA, BOT_TOPIC, NEWS_TOPIC, PAGE_EVENTS_COLUMNS, PAGES_BY_DOMAIN_COLUMNS,
                                PAGES_BY_ID_COLUMNS, SPAM_TOPIC, TABLE_KEYS)
-from pagepulse.session import ensure_utc, table_dir, work_dir
+from pagepulse.session import ensure_state_on_disk, ensure_utc, table_dir, work_dir
 from pagepulse.sources import topic
 from pagepulse.sources.tables import row_counts
 from pagepulse.streaming.events import EventLog, arrival_spans
@@ -280,6 +280,7 @@ def early_alert_updates(spark: SparkSession, base: str) -> DataFrame:
     floor. Output ``batch_id, alert_type,
     window_start, window_end, subject, magnitude``: every emitted update.
     """
+    ensure_state_on_disk(spark)
     root, ev = work_dir(spark, "early_alert_updates"), jobs.page_creations(spark, base)
     log = EventLog(spark, root, ev.schema)
     events = _arrived(log.stream())

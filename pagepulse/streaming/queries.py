@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pagepulse.operators.alerts import alert_messages
+from pagepulse.session import ensure_state_on_disk
 from pagepulse.streaming.events import EventLog
 from pagepulse.streaming.sinks import read_written, write_once
 
@@ -89,6 +90,7 @@ class StreamTables:
         return self._query(messages, f"{name}-alerts").format(self.sink).options(**options)
 
     def _query(self, rows: DataFrame, name: str) -> DataStreamWriter:
+        ensure_state_on_disk(self.spark)
         return rows.writeStream.queryName(name).option("checkpointLocation", f"{self.log.root}/checkpoints/{name}")
 
     def run_available(self) -> None:

@@ -95,6 +95,15 @@ def test_one_failure_ends_all_queries(spark):
     assert not spark.streams.active
 
 
+def test_state_is_kept_on_disk_in_any_session(spark, odd):
+    other = spark.newSession()
+    other.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    app = streams.replay(jobs.page_creations(other, odd), "state", {"bot_floods": streams.ALERT_TABLES["bot_floods"]}, spans=1)
+    offsets = other.read.text(f"{app.log.root}/checkpoints/bot_floods/offsets").where("value like '%stateStore.providerClass%'").collect()
+    assert offsets and all("RocksDBStateStoreProvider" in row.value for row in offsets)
+
+
 def test_restart_after_a_failure_loses_nothing(spark, odd):
     parts = list(arrival_spans(jobs.page_creations(spark, odd), 2))
     log = EventLog(spark, work_dir(spark, "restart"), parts[0].schema)
