@@ -122,6 +122,27 @@ class WordCache(dict):
         return slices(found, starts)
 
 
+def encoded_words(texts: list[str], encode: Callable[[pa.Array], pa.Array]) -> list[bytes]:
+    """The bytes of each text's words, joined. ``encode`` gets every different word once and returns its bytes."""
+    cut = pc.split_pattern(pa.array(texts, pa.string()), " ")
+    words = cut.flatten().dictionary_encode()
+    return slices(encode(words.dictionary).take(words.indices), cut.offsets.to_numpy())
+
+
+def ended_words(words: pa.Array) -> str:
+    """All words in one text, a null character behind each."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\0")[0].as_py() + "\0" if len(words) else ""
+
+
+def packed_ids(ids: np.ndarray, stops: np.ndarray, others: np.ndarray, values: list[bytes]) -> pa.Array:
+    """The bytes of ``ids`` cut at ``stops``, a row for each, but ``values`` in the rows ``others``."""
+    offsets = np.append(0, stops * ids.itemsize).astype("<i4")
+    found = pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    rows = np.arange(len(stops))
+    rows[others] = len(stops) + np.arange(len(others))
+    return pa.concat_arrays([found, pa.array(values, pa.binary())]).take(pa.array(rows))
+
+
 def slices(values: pa.Array, starts: np.ndarray) -> list[bytes]:
     """A binary column's values joined from each start to the next. They lie side by side already."""
     _, offsets, data = values.buffers()

@@ -1,14 +1,13 @@
 """Encoding texts into sentence pieces and back, exactly as the merge-type tokenizer does.
 
 No piece of the vocabulary holds a space mark after another character, so a text is cut
-before its spaces and each cut word is encoded once while it stays in a cache.
+before its spaces and each different word of a group of texts is encoded once.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -16,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.llm.common import WordCache, slices, text_groups, tokenizer_file
+from pagepulse.llm.common import encoded_words, ended_words, packed_ids, slices, text_groups, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -56,75 +56,30 @@ class Vocabulary:
         self.finder.make_automaton()
 
 
-class PieceFinder:
-    """An Aho-Corasick automaton in arrays, which reads many words side by side."""
-
-    def __init__(self, ids: dict[str, int], sizes: np.ndarray):
-        states = {"": 0}
-        for piece in ids:
-            for n in range(1, len(piece) + 1):
-                states.setdefault(piece[:n], len(states))
-        letters = {c: k for k, c in enumerate(sorted({p[-1] for p in states if p}), 1)}
-        #: A number for every character of the vocabulary, 0 for all others.
-        self.letters = np.zeros(0x110000, np.int64)
-        self.letters[[ord(c) for c in letters]] = list(letters.values())
-        self.width, self.sizes = len(letters) + 1, sizes
-        edges = np.array([(states[p[:-1]] * self.width + letters[p[-1]], to) for p, to in states.items() if p])
-        self.edges, self.targets = edges[np.argsort(edges[:, 0])].T.copy()
-        #: For each state that of its longest proper ending, its own piece, and the next state on that way with a piece.
-        self.fail, self.piece, self.more = np.zeros(len(states), np.int64), np.full(len(states), -1), np.zeros(len(states), np.int64)
-        for text, state in sorted(states.items(), key=lambda item: len(item[0])):
-            if text:
-                self.fail[state] = fail = next(states[text[n:]] for n in range(1, len(text) + 1) if text[n:] in states)
-                self.piece[state] = ids.get(text, -1)
-                self.more[state] = fail if self.piece[fail] >= 0 else self.more[fail]
-
-    def longest(self, letters: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The longest piece that starts at each position of the words, or -1."""
-        found = np.full(len(letters) + 1, -1)
-        order = np.argsort(firsts - ends, kind="stable")  # long words first
-        at, lengths, state = firsts[order], (ends - firsts)[order], np.zeros(len(order), np.int64)
-        for step in range(lengths[0] if len(order) else 0):
-            going = np.searchsorted(-lengths, -step)
-            at, lengths, state = at[:going], lengths[:going], state[:going]
-            letter, open_rows = letters[at + step], np.arange(going)
-            while len(open_rows):
-                key = state[open_rows] * self.width + letter[open_rows]
-                edge = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
-                there = self.edges[edge] == key
-                state[open_rows[there]] = self.targets[edge[there]]
-                open_rows = open_rows[~there]
-                open_rows = open_rows[state[open_rows] > 0]
-                state[open_rows] = self.fail[state[open_rows]]
-            hit = np.where(self.piece[state] >= 0, state, self.more[state])
-            rows = np.flatnonzero(hit)
-            hit = hit[rows]
-            while len(rows):
-                piece = self.piece[hit]
-                found[at[rows] + step + 1 - self.sizes[piece]] = piece  # a later end is a longer piece
-                hit = self.more[hit]
-                rows, hit = rows[hit > 0], hit[hit > 0]
-        return found
-
-
-class KnownPairs:
-    """Whether two pieces may follow each other, for many pairs at once. Each slot keeps the last pair asked for."""
-
-    def __init__(self, decide: Callable[[int, int], bool], slots: int = 1 << 20):
-        self.decide = decide
-        self.pairs, self.fit = np.full(slots, -1), np.zeros(slots, bool)
-
-    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        slots = (left * 40_503 + right * 65_599) % len(self.pairs)
-        found, known = self.fit[slots], self.pairs[slots] == pairs
-        new = np.flatnonzero(~known)
-        if len(new):
-            asked, at = np.unique(pairs[new], return_inverse=True)
-            answers = np.array([self.decide(pair >> 32, pair & 0xFFFFFFFF) for pair in asked.tolist()])
-            found[new] = answers[at]
-            self.pairs[slots[new]], self.fit[slots[new]] = pairs[new], answers[at]
-        return found
+class CharacterMerges:
+    """Merges the characters of many words in one call, the best-scored pair first.
+
+    The library that does it merges bytes. So the bytes of each character come first, then
+    the pieces by their score. Pieces of several spaces, whose scores are equal, are left out.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        ids = {piece.encode(): i for piece, i in vocabulary.ids.items()}
+        wide = {c.encode() for c in set("".join(vocabulary.ids)) if not c.isascii()}
+        pieces = [p for p in vocabulary.ids if len(p) > 1 and p[:2] != SPACE * 2]
+        if len({vocabulary.scores[p] for p in pieces}) < len(pieces):
+            raise ValueError("pieces of this vocabulary have equal scores")
+        order = [*(bytes([b]) for b in range(256)), *sorted({c[:n] for c in wide for n in range(2, len(c) + 1)}, key=len),
+                 *(p.encode() for p in sorted(pieces, key=vocabulary.scores.get, reverse=True))]
+        #: The id of each rank, -1 for bytes that are no piece.
+        self.ids = np.array([ids.get(piece, -1) for piece in order])
+        self.merges = tiktoken.Encoding("pieces", pat_str=r"[^\x00]*\x00", mergeable_ranks={p: i for i, p in enumerate(order)}, special_tokens={})
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words without a null character, and where those of each word stop."""
+        ranks = self.merges.encode_to_numpy(ended_words(words), disallowed_special=())
+        inside = ranks != 0  # a null character follows each word
+        return self.ids[ranks[inside]], np.cumsum(inside)[~inside]
 
 
 class MergeEncoder:
@@ -133,77 +88,29 @@ class MergeEncoder:
     An encoding is right exactly when every two adjacent pieces are what merging their
     joined text gives. So the longest piece at each position is tried first, then shorter
     ones; a position from which no piece leads on is marked in a bitfield and never tried
-    again. Short words take these steps together, in columns with a row for each word.
+    again. Most words are short and are merged together instead.
     """
 
-    def __init__(self, path: str, cache_words: int = 300_000):
+    def __init__(self, path: str, cache_words: int = 50_000):
         self.vocabulary = Vocabulary(path)
         ids = self.vocabulary.ids
         self.widest_space = max(len(p) for p in ids if not p.strip(SPACE))
         #: For each piece the longest piece, or else the single character, that it starts with.
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in ids), p[0]) for p in ids if len(p) > 1}
         self.fits = lru_cache(1 << 17)(lambda left, right: self.merged(left + right) == [left, right])
-        self.sizes, self.next = np.zeros(max(ids.values()) + 1, np.int64), np.full(max(ids.values()) + 1, -1)
-        for piece, i in ids.items():
-            self.sizes[i], self.next[i] = len(piece), ids.get(self.shorter.get(piece), -1)
-        self.finder = PieceFinder(ids, self.sizes)
-        names = {i: piece for piece, i in ids.items()}
-        self.fit_together = KnownPairs(lambda left, right: self.fits(names[left], names[right]))
-        self.words = WordCache(self.encode, cache_words)
+        self.merges = CharacterMerges(self.vocabulary)
+        self.other = lru_cache(cache_words)(lambda word: np.array(self.word(word), "<u4").tobytes())
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (self.vocabulary.model.bos_id(), self.vocabulary.model.eos_id()))
 
-    def encode(self, words: list[str], longest: int = 40) -> list[bytes]:
+    def encode(self, words: pa.Array, longest: int = 90) -> pa.Array:
         """The packed ids of cut words."""
-        short = [w for w in words if 0 < len(w) <= longest and w[:2] != SPACE * 2]
-        found = dict(zip(short, self.side_by_side(short), strict=True))
-        return [found.get(w) or np.array(self.word(w), "<u4").tobytes() for w in words]
-
-    def side_by_side(self, words: list[str]) -> list[bytes]:
-        """The packed ids of short words; none for words with a character that has no piece."""
-        text, lengths = "".join(words), np.array(list(map(len, words)), np.int64)
-        letters = self.finder.letters[np.frombuffer(text.encode("utf-32-le"), "<u4")]
-        ends = np.cumsum(lengths)
-        firsts = ends - lengths
-        gaps = np.append(0, np.cumsum(letters == 0))
-        whole = gaps[ends] == gaps[firsts]
-        longest = self.finder.longest(letters, firsts[whole], ends[whole])
-
-        chosen, before, failed = np.full(len(text) + 1, -1), np.full(len(text) + 1, -1), np.zeros(len(text) + 1, bool)
-        row = np.flatnonzero(whole)
-        at, last = firsts[row], np.full(len(row), -1)
-        piece = longest[at]
-        while len(row):
-            some = piece >= 0
-            stop = at + self.sizes[piece]
-            fits = some & ~failed[stop]
-            asks = np.flatnonzero(fits & (last >= 0))
-            fits[asks] = self.fit_together(last[asks], piece[asks])
-            back = np.flatnonzero(~some)
-            # Take the piece and go on behind it,
-            chosen[at[fits]], before[stop[fits]] = piece[fits], at[fits]
-            # or try a shorter one,
-            follow = np.where(fits, longest[stop], self.next[piece])
-            # or give up the one before.
-            failed[at[back]] = True
-            earlier = before[at[back]]
-            follow[back] = self.next[chosen[earlier]]
-            last = np.where(fits, piece, last)
-            first = earlier == firsts[row[back]]
-            last[back] = np.where(first, -1, chosen[before[earlier]])
-            at = np.where(fits, stop, at)
-            at[back] = earlier
-            going = np.flatnonzero(at < ends[row])
-            row, at, last, piece = row[going], at[going], last[going], follow[going]
-
-        used, row = np.zeros(len(text) + 1, bool), np.flatnonzero(whole)
-        at = firsts[row]
-        while len(at):
-            used[at] = True
-            at = at + self.sizes[chosen[at]]
-            going = at < ends[row]
-            row, at = row[going], at[going]
-        ids, count = chosen[used].astype("<u4").tobytes(), np.append(0, np.cumsum(used)) * 4
-        return [ids[a:b] for a, b in zip(count[firsts].tolist(), count[ends].tolist(), strict=True)]
+        short = pc.less_equal(pc.utf8_length(words), longest)
+        plain = pc.and_not(short, pc.match_substring_regex(words, f"{SPACE}{SPACE}|\\x00"))
+        ids, stops = self.merges.encode(pc.if_else(plain, words, ""))
+        # Words with a character that has no piece are spelled in bytes.
+        unknown = np.diff(np.append(0, np.cumsum(ids < 0))[np.append(0, stops)]) > 0
+        others = np.flatnonzero(unknown | ~plain.to_numpy(zero_copy_only=False))
+        return packed_ids(ids.astype("<u4"), stops, others, [self.other(w) for w in words.take(pa.array(others)).to_pylist()])
 
     def merged(self, text: str) -> list[str]:
         """Merge the characters of a short text: the best-scored pair first, of equals the leftmost."""
@@ -262,7 +169,7 @@ class MergeEncoder:
 
     def texts(self, texts: list[str]) -> list[bytes]:
         """The packed ids of whole texts, begin and end ids included."""
-        return [self.begin + ids + self.end for ids in self.words.packed([marked_words(t) for t in texts])]
+        return [self.begin + ids + self.end for ids in encoded_words([marked_words(t) for t in texts], self.encode)]
 
 
 class Decoder:
@@ -297,7 +204,7 @@ class Decoder:
 
 @lru_cache(2)
 def encoder(path: str) -> MergeEncoder:
-    """One for each worker process, so its words stay known from task to task."""
+    """One for each worker process, as loading a vocabulary takes a while."""
     return MergeEncoder(path)
 
 
@@ -316,7 +223,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", folder: str |
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([x for group in text_groups(texts) for x in encoder(path).texts(group)], pa.binary())
+        return pa.array([x for group in text_groups(texts, 2_000_000) for x in encoder(path).texts(group)], pa.binary())
 
     return docs.withColumn(ids, packed(F.col(text)))
 

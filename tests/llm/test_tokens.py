@@ -85,6 +85,19 @@ def test_token_files_hold_every_document_in_order(spark, docs):
         start += len(ids)
 
 
+def test_made_up_words_equal_the_libraries():
+    """Every piece of both vocabularies as a word, and words made up of several."""
+    random.seed(6)
+    model, own = SentencePieceProcessor(model_file=tokenizer_file(pieces.MODEL)), pieces.encoder(tokenizer_file(pieces.MODEL))
+    parts = [p.replace("▁", " ") for p in own.vocabulary.ids]
+    words = parts + ["".join(random.choices(parts, k=random.randrange(2, 6))) for _ in range(20_000)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.texts(words)] == model.encode(words, add_bos=True, add_eos=True)
+    exact, own = Tokenizer.from_file(tokenizer_file(token_files.MODEL)), token_files.encoder(tokenizer_file(token_files.MODEL))
+    words += [word + mark for word in ("Straße", "ΣΑΣ", "σας", "Привет", "漢字", "한글", "\u1112\u1161", "がガ", "か\u3099", "İ", "DON'T") for mark in ("", ",", "..", "\0")]
+    found = [np.frombuffer(ids, own.kind).tolist() for ids in own.texts(words)]
+    assert found == [e.ids for e in exact.encode_batch_fast(words, add_special_tokens=False)]
+
+
 def test_empty_token_files(spark, docs):
     folder = work_dir(spark, "token-files")
     assert token_files.write_token_files(docs.limit(0), folder).count() == 0
@@ -92,7 +105,7 @@ def test_empty_token_files(spark, docs):
     assert token_files.read_token_files(spark, folder).count() == 0
 
 
-@pytest.mark.parametrize("count", [0, 1, 3, 4, 5, 1001])
+@pytest.mark.parametrize("count", [0, 1, 3, 4, 5, 1001, token_files.PART, 2 * token_files.PART + 3])
 def test_packing_ranks(count):
     ranks = (np.random.default_rng(count).integers(0, 2**32, count) >> np.arange(count) % 32).astype("<u4")
     assert token_files.unpack(np.frombuffer(token_files.pack(ranks), np.uint8), count).tolist() == ranks.tolist()
