@@ -21,86 +21,97 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagepulse.llm.common import WordCache, stored, text_groups, tokenizer_file
+from pagepulse.llm.common import encoded_words, ended_words, packed_ids, stored, text_groups, tokenizer_file
+from pagepulse.llm.token_alignment import byte_letters
 from pagepulse.session import work_dir
 
 MODEL = "word_bpe_49k.json"
 MAGIC = b"TIDF"
+# Words of letters that normalizing only turns to lower case, with one mark at most behind them.
+PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿα-ωА-яぁ-ゖァ-ヺ一-龥가-힣]+[,.]?$"
 # Byte lengths of the four tokens that each control byte describes.
 LENGTHS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], np.uint8)
 
+# Ranks that are packed at a time, a multiple of four; their byte masks take several times their size.
+PART = 1 << 20
+
 
 class WordEncoder:
-    """Ids of whole texts, asking the tokenizer only for words it has not met lately.
+    """Ids of whole texts, encoding each different word of them once.
 
     This tokenizer never joins characters over white space, and it splits a letter from the
     punctuation after it.
     """
 
-    def __init__(self, path: str, cache_words: int = 300_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path)
-        pieces = self.tokenizer.get_vocab()
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        pieces = {piece: i for piece, i in self.tokenizer.get_vocab().items() if piece not in special}
+        letters = byte_letters()
+        # A null character stands for the end of a word. Pieces merge in the order of their ids.
+        ids = {bytes(map(letters.__getitem__, p.removesuffix("</w>"))) + b"\0" * p.endswith("</w>"): i for p, i in pieces.items()}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ids, special_tokens={})
         self.ends_word = np.zeros(max(pieces.values()) + 1, bool)
         self.ends_word[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
         #: Until they are written to files, ids take two bytes if all of the vocabulary fit, else four.
-        self.kind = np.dtype("<u2" if max(pieces.values()) <= 0xFFFF else "<u4")
-        self.words = WordCache(self.encode, cache_words)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 0x10000 else "<u4")
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word. Words of letters only go through the tokenizer as one text.
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Plain words are merged together in one call.
 
-        Such a word has exactly one token that ends a word, which tells where its ids stop.
+        Such a word has one token that ends a word, and its mark another, which tells where its ids stop.
         """
-        lower = [w.lower() if w.isascii() and "<" not in w else w for w in words]
-        new = list(set(lower))
-        plain = [w for w in new if w.isalpha() and (w.isascii() or w.islower())]
-        ids = {}
-        for at in range(0, len(plain), 1000):
-            part = plain[at:at + 1000]
-            found = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, self.kind)
-            ends = np.flatnonzero(self.ends_word[found]) + 1
-            if len(ends) == len(part):
-                packed, stops = found.tobytes(), (self.kind.itemsize * ends).tolist()
-                ids.update(zip(part, (packed[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
-        rest = [w for w in new if w not in ids]
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            ids[word] = np.array(found.ids, self.kind).tobytes()
-        return [ids[w] for w in lower]
+        plain = pc.match_substring_regex(words, PLAIN)
+        lower = pc.utf8_lower(pc.if_else(plain, words, "a"))
+        marked = pc.match_substring_regex(lower, "[,.]$").to_numpy(zero_copy_only=False)
+        apart = pc.replace_substring_regex(lower, "([,.])$", "\0\\1")
+        ids = self.merges.encode_to_numpy(ended_words(apart), disallowed_special=())
+        stops = np.flatnonzero(self.ends_word[ids])[np.cumsum(1 + marked) - 1] + 1
+        others = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
+        found = self.tokenizer.encode_batch_fast(words.take(pa.array(others)).to_pylist(), add_special_tokens=False)
+        return packed_ids(ids.astype(self.kind), stops, others, [np.array(f.ids, self.kind).tobytes() for f in found])
 
     def texts(self, texts: list[str]) -> list[bytes]:
-        return self.words.packed([t.replace("\n", " ").replace("\t", " ") for t in texts])
+        return encoded_words([t.replace("\n", " ").replace("\t", " ") for t in texts], self.encode)
 
 
 @lru_cache(2)
 def encoder(path: str) -> WordEncoder:
-    """One for each worker process, so its words stay known from task to task."""
+    """One for each worker process, as loading a vocabulary takes a while."""
     return WordEncoder(path)
 
 
 def pack(ranks: np.ndarray) -> bytes:
     """Control bytes, then the ranks with their leading zero bytes left out."""
-    ranks = ranks.astype("<u4")
-    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = lengths - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    kept = np.arange(4) < lengths[:, None]
-    return control.tobytes() + ranks.view(np.uint8).reshape(-1, 4)[kept].tobytes()
+    control, kept = [], []
+    for at in range(0, len(ranks), PART):
+        part = ranks[at:at + PART].astype("<u4")
+        lengths = 1 + (part > 0xFF).astype(np.uint8) + (part > 0xFFFF) + (part > 0xFFFFFF)
+        codes = np.zeros(-(-len(part) // 4) * 4, np.uint8)
+        codes[:len(part)] = lengths - 1
+        control.append((codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes())
+        kept.append(part.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]].tobytes())
+    return b"".join(control + kept)
 
 
 def unpack(data: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` ranks that ``pack`` wrote, found by looking up the control bytes."""
-    control = -(-count // 4)
-    lengths = LENGTHS[data[:control]].reshape(-1)[:count]
-    ranks = np.zeros((count, 4), np.uint8)
-    ranks[np.arange(4) < lengths[:, None]] = data[control:]
+    ranks, control = np.zeros((count, 4), np.uint8), -(-count // 4)
+    start = control
+    for at in range(0, count, PART):
+        lengths = LENGTHS[data[at // 4:min(control, (at + PART) // 4)]].reshape(-1)[:count - at]
+        stop = start + int(lengths.sum())
+        ranks[at:at + PART][np.arange(4) < lengths[:, None]] = data[start:stop]
+        start = stop
     return ranks.view("<u4").reshape(-1)
 
 
@@ -120,7 +131,7 @@ def write_token_files(docs: DataFrame, output: str, id_column: str = "doc_id", t
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         end = np.array([end_id], kind).tobytes()
-        return pa.array([x + end for group in text_groups(texts, 4_000_000) for x in encoder(path).texts(group)], pa.binary())
+        return pa.array([x + end for group in text_groups(texts, 2_000_000) for x in encoder(path).texts(group)], pa.binary())
 
     encoded = stored(docs.select(F.col(id_column).cast("long").alias("id"), packed(F.col(text)).alias("ids")).where("id is not null"), "token-ids")
 
