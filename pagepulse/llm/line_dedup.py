@@ -39,7 +39,7 @@ def word_ranks(docs: DataFrame) -> np.ndarray:
         total = np.zeros(COUNT_BUCKETS, np.int64)
         for batch in batches:
             for data, offsets in text_blocks(batch["text"]):
-                total += np.bincount(buckets(Words(data, offsets).hashes), minlength=COUNT_BUCKETS)
+                np.add.at(total, buckets(Words(data, offsets).hashes), 1)
         found = np.flatnonzero(total)
         for at in range(0, len(found), 100_000):
             yield pa.record_batch({"bucket": found[at:at + 100_000].astype(np.int32), "n": total[found[at:at + 100_000]]})
@@ -66,7 +66,7 @@ def word_order(found: Words, ranks: np.ndarray | None) -> np.ndarray:
     rarity = buckets(found.hashes) if ranks is None else ranks[buckets(found.hashes)]
     if not len(lines) or lines[-1] < 1 << 24:
         number = lines.astype(np.uint64) << np.uint64(40) | rarity.astype(np.uint64) << np.uint64(20) | found.hashes & low
-        order = np.argsort(number, kind="stable")
+        order = np.argsort(number)
         number, hashes = number[order], found.hashes[order]
         if not ((number[1:] == number[:-1]) & (hashes[1:] != hashes[:-1])).any():
             return order
@@ -130,42 +130,66 @@ def described_lines(docs: DataFrame, ranks: np.ndarray, similarity: float) -> Da
 
 
 def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | None) -> Iterator[pa.RecordBatch]:
-    """Earlier lines that may match, for the lines of rows sorted by ``word, id, line``.
+    """Earlier lines that may match, for the lines of rows sorted by ``word``.
 
-    A line is held against the first line under its word, then the second and so on, all
-    words of a batch together. It stops after ``most`` that may match; ``more`` then tells
-    that others could follow. So a large group of near copies yields a few rows a line.
+    Similar sets have similar sizes. So the lines under a word are cut into bands by size, and a
+    line is held against the first line of its own band, then the second and so on, then against
+    those of the next smaller and larger band, all words of a batch together. It stops after
+    ``most`` that may match; ``more`` then tells that others could follow. So a large group of
+    near copies yields a few rows a line.
     """
     for table, starts in sorted_groups(joined(batches, 100_000), ["word"]):
-        lengths = np.diff(np.append(starts, table.num_rows))
-        rank = np.arange(table.num_rows) - np.repeat(starts, lengths)
-        first = np.repeat(starts, lengths)
-        size, place = table["size"].to_numpy().astype(np.int64), table["place"].to_numpy()
-        even, odd = (table[half].to_numpy().view(np.uint64) for half in ("even", "odd"))
+        count = table.num_rows
+        ids, lines = table["id"].to_numpy(), table["line"].to_numpy()
+        turn = np.empty(count, np.int64)
+        turn[np.lexsort((lines, ids))] = np.arange(count)
+        # A band is a little wider than similar sizes can be apart, so no match lies further than the next one.
+        band = (np.log(table["size"].to_numpy()) / (1e-6 - np.log(similarity))).astype(np.int64) + 1
+        band += np.repeat(np.arange(len(starts)), np.diff(np.append(starts, count))) * (band.max() + 2)
+        spot = band * count + turn
+        order = np.argsort(spot)
+        spot, turn = spot[order], turn[order]
+        ids, lines, size, place, even, odd, asks = (
+            column[order] for column in (ids, lines, *(table[name].to_numpy() for name in ("size", "place", "even", "odd", "asks"))))
+        size, even, odd = size.astype(np.int64), even.view(np.uint64), odd.view(np.uint64)
         # Similar sets differ in at most the sum of both allowances.
         allowed = size * (1 - similarity) / (1 + similarity) + 1e-6
-        asks = table["asks"].to_numpy()
-        ids, lines = table["id"].to_numpy(), table["line"].to_numpy()
-        open_rows, target, found = np.flatnonzero((rank > 0) & asks), 0, np.zeros(table.num_rows, np.int64)
-        while len(open_rows):
-            other = first[open_rows] + target
-            # Half of the bitmap rules out nearly all pairs; only the others are looked at closely.
-            close = np.flatnonzero(np.bitwise_count(even[open_rows] ^ even[other]) <= allowed[open_rows] + allowed[other])
-            a, b = open_rows[close], other[close]
-            n, m = size[a], size[b]
-            need = least_overlap(n, m, similarity)
-            rest = 1 + np.minimum(n - place[a] - 1, m - place[b] - 1)
-            apart = np.bitwise_count(even[a] ^ even[b]).astype(np.int64) + np.bitwise_count(odd[a] ^ odd[b])
-            near = (np.minimum(n, m) >= need) & (rest >= need) & (apart <= n + m - 2 * need)
-            a, b = a[near], b[near]
-            found[a] += 1
-            if len(a):
-                yield pa.record_batch({"id": ids[a], "line": lines[a], "other_id": ids[b], "other_line": lines[b],
-                                       "more": found[a] == most if most else np.zeros(len(a), bool)})
-            target += 1
-            open_rows = open_rows[rank[open_rows] > target]
-            if most:
-                open_rows = open_rows[found[open_rows] < most]
+        found, pairs, held = np.zeros(count, np.int64), [], 0
+        for shift in (0, -count, count):
+            first = np.searchsorted(spot, spot - turn + shift)
+            earlier = np.searchsorted(spot, spot + shift) - first
+            open_rows, target = np.flatnonzero((earlier > 0) & asks), 0
+            while True:
+                if most:
+                    open_rows = open_rows[found[open_rows] < most]
+                if not len(open_rows):
+                    break
+                other = first[open_rows] + target
+                # Half of the bitmap rules out nearly all pairs; only the others are looked at closely.
+                close = np.flatnonzero(np.bitwise_count(even[open_rows] ^ even[other]) <= allowed[open_rows] + allowed[other])
+                a, b = open_rows[close], other[close]
+                n, m = size[a], size[b]
+                need = least_overlap(n, m, similarity)
+                rest = 1 + np.minimum(n - place[a] - 1, m - place[b] - 1)
+                apart = np.bitwise_count(even[a] ^ even[b]).astype(np.int64) + np.bitwise_count(odd[a] ^ odd[b])
+                near = (np.minimum(n, m) >= need) & (rest >= need) & (apart <= n + m - 2 * need)
+                a, b = a[near], b[near]
+                found[a] += 1
+                if len(a):
+                    pairs.append((a, b, found[a] == most if most else np.zeros(len(a), bool)))
+                    held += len(a)
+                if held >= 100_000:
+                    yield paired(ids, lines, pairs)
+                    pairs, held = [], 0
+                target += 1
+                open_rows = open_rows[earlier[open_rows] > target]
+        if pairs:
+            yield paired(ids, lines, pairs)
+
+
+def paired(ids: np.ndarray, lines: np.ndarray, pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    a, b, more = map(np.concatenate, zip(*pairs, strict=True))
+    return pa.record_batch({"id": ids[a], "line": lines[a], "other_id": ids[b], "other_line": lines[b], "more": more})
 
 
 def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -207,7 +231,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     longer = lines.where(F.col("size") >= max(least_words, 1 / (1 - similarity) - 1 - 1e-9))
 
     def candidates(rows: DataFrame, most: int | None) -> DataFrame:
-        return (rows.repartition("word").sortWithinPartitions("word", "id", "line")
+        # Spark sorts by a single number several times faster; lines under a word are put in order with the batch.
+        return (rows.repartition("word").sortWithinPartitions("word")
                 .mapInArrow(lambda b: rivals(b, similarity, most), "id long, line int, other_id long, other_line int, more boolean"))
 
     firsts = longer.groupBy("key").agg(F.min(F.struct(*fields, "rare")).alias("first")).select("first.*")

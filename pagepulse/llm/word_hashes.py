@@ -14,8 +14,9 @@ BASE = 0x9E3779B97F4A7C15
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 #: Every ASCII character that is not a letter or digit ends a word.
-IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+IN_WORD = bytes(b >= 128 or chr(b).isalnum() for b in range(256))
+#: Upper and lower case of A to Z count alike.
+BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)[LOWER]
 
 
 @lru_cache(1)
@@ -35,8 +36,7 @@ class Words:
         # One size for all usual blocks, so that the powers are rarely worked out again.
         size = 1 << max(19, len(data).bit_length())
         up, down = powers(size)
-        low = LOWER[data]
-        inside = IN_WORD[low]
+        inside = np.frombuffer(data.tobytes().translate(IN_WORD), bool)
         before = np.empty(len(data), bool)
         before[:1] = False
         before[1:] = inside[:-1]
@@ -48,12 +48,14 @@ class Words:
         after[firsts[firsts > 0] - 1] = True
         ends = np.flatnonzero(inside & after) + 1
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[low] * up[:len(data)], out=sums[1:])
+        values = BYTE_VALUES[data]
+        values *= up[:len(data)]
+        np.cumsum(values, out=sums[1:])
         shift = down[self.starts]
         self.hashes = (sums[ends] - sums[self.starts]) * shift
         if stem:
             self.stems = (sums[np.minimum(ends, self.starts + stem)] - sums[self.starts]) * shift
-        self.texts = np.searchsorted(offsets, self.starts, side="right") - 1
+        self.texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(self.starts, offsets)))
 
 
 def text_blocks(texts: pa.Array, size: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from pagepulse.llm import decontaminate, line_dedup, simhash
@@ -82,6 +83,23 @@ def test_repeated_lines(spark):
     assert {tuple(r) for r in line_dedup.repeated_lines(docs, most_rivals=1).collect()} == expected
 
 
+def test_rivals_of_similar_size_in_any_order():
+    random.seed(4)
+    rows = [(word, i * 7 % 90, i % 3, random.randint(4, 60)) for word in (1, 2, 5) for i in random.sample(range(90), 80)]
+    rows += [(9, 1, 0, 5), (9, 0, 0, 4), (9, 2, 0, 100), (9, 3, 0, 80)]
+    words, ids, lines, sizes = (np.array(c) for c in zip(*rows, strict=True))
+    none = np.zeros(len(rows), np.int64)
+    batch = pa.record_batch({"word": words, "id": ids, "line": lines.astype(np.int32), "size": sizes.astype(np.int32),
+                             "place": none.astype(np.int32), "even": none, "odd": none, "asks": none == 0})
+    expected = {(*a[1:3], *b[1:3]) for a in rows for b in rows
+                if a[0] == b[0] and a[1:3] > b[1:3] and 5 * min(a[3], b[3]) >= 4 * max(a[3], b[3])}
+    found = {tuple(r.values())[:4] for b in line_dedup.rivals(iter([batch]), 0.8, None) for r in b.to_pylist()}
+    assert found == expected
+    first = [r for b in line_dedup.rivals(iter([batch]), 0.8, 2) for r in b.to_pylist()]
+    assert {tuple(r.values())[:4] for r in first} < expected
+    assert {(r["id"], r["line"]) for r in first} == {pair[:2] for pair in expected}
+
+
 def test_removing_lines_keeps_every_document(spark):
     rows = [(2, "The same line here\nonly in two"), (1, "the SAME line, here!\n\nx\nx"), (3, None), (4, ""), (5, "the same line here"), (None, "the same line here")]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, removed_lines int")
