@@ -56,6 +56,12 @@ class Vocabulary:
         self.finder.make_automaton()
 
 
+@lru_cache(2)
+def vocabulary(path: str) -> Vocabulary:
+    """One for each worker process, shared by encoding and decoding."""
+    return Vocabulary(path)
+
+
 class CharacterMerges:
     """Merges the characters of many words in one call, the best-scored pair first.
 
@@ -92,7 +98,7 @@ class MergeEncoder:
     """
 
     def __init__(self, path: str, cache_words: int = 50_000):
-        self.vocabulary = Vocabulary(path)
+        self.vocabulary = vocabulary(path)
         ids = self.vocabulary.ids
         self.widest_space = max(len(p) for p in ids if not p.strip(SPACE))
         #: For each piece the longest piece, or else the single character, that it starts with.
@@ -176,15 +182,15 @@ class Decoder:
     """Looks up each id's bytes in a table and joins them."""
 
     def __init__(self, path: str):
-        vocabulary = Vocabulary(path)
-        self.table = [b""] * vocabulary.model.get_piece_size()
-        for piece, i in vocabulary.ids.items():
+        known = vocabulary(path)
+        self.table = [b""] * known.model.get_piece_size()
+        for piece, i in known.ids.items():
             self.table[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in enumerate(vocabulary.bytes):
+        for byte, i in enumerate(known.bytes):
             self.table[i] = bytes([byte])
         #: Ids whose text starts with a space that encoding did not put there.
-        self.spaced = (vocabulary.bytes[ord(" ")], vocabulary.model.unk_id())
-        self.table[vocabulary.model.unk_id()] = " ⁇ ".encode()
+        self.spaced = (known.bytes[ord(" ")], known.model.unk_id())
+        self.table[known.model.unk_id()] = " ⁇ ".encode()
         self.column = pa.array(self.table, pa.binary())
 
     def texts(self, packed: pa.Array) -> list[str | None]:

@@ -32,6 +32,17 @@ def docs(spark):
     return spark.createDataFrame(random.sample(rows, len(rows)), SCHEMA).repartition(3)
 
 
+def test_encoding_and_decoding_share_one_vocabulary(monkeypatch):
+    loaded = []
+    monkeypatch.setattr(pieces, "Vocabulary", lambda path, load=pieces.Vocabulary: loaded.append(path) or load(path))
+    for kept in (pieces.vocabulary, pieces.encoder, pieces.decoder):
+        kept.cache_clear()
+    path = tokenizer_file(pieces.MODEL)
+    ids = pa.array(pieces.encoder(path).texts(["One text."]), pa.binary())
+    assert pieces.decoder(path).texts(ids) == ["One text."]
+    assert loaded == [path]
+
+
 def test_pieces_equal_the_library(docs):
     model = SentencePieceProcessor(model_file=tokenizer_file(pieces.MODEL))
     rows = pieces.decode(pieces.encode(docs)).collect()
