@@ -179,3 +179,15 @@ def test_single_request_lookups(spark, base):
         lookups.active_editors(j.editor_patterns(spark, base), 0)
     assert (lookups.active_editors(j.editor_patterns(spark, base), 1).count()
             == j.editor_patterns(spark, base).count())
+
+
+def test_editor_answers_are_spread_over_all_tasks(spark):
+    requests = [(i, lookups.ROUTE_EDITORS, "ok", 1 + i % 9) for i in (*range(30), 7, 200_000)] + [(99, lookups.ROUTE_EDITORS, "invalid", 1)]
+    profiles = [(f"u{i}", i % 12, 1.5, 2, [i % 24], "d") for i in range(200)]
+    validated = spark.createDataFrame(requests, "request_id long, endpoint string, outcome string, min_pages int")
+    patterns = spark.createDataFrame(profiles, "user_name string, total_pages long, avg_gap_seconds double, unique_domains long, "
+                                               "activity_hours array<int>, specialization string").coalesce(1)
+    answers = lookups.active_editors_requests(validated, patterns)
+    found = answers.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(tuple(r)[:-1] for r in found) == sorted((r[0], *p) for r in requests[:-1] for p in profiles if p[1] >= r[3])
+    assert len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
