@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.llm.common import joined, sorted_groups, stored
@@ -135,8 +135,8 @@ def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | Non
     Similar sets have similar sizes. So the lines under a word are cut into bands by size, and a
     line is held against the first line of its own band, then the second and so on, then against
     those of the next smaller and larger band, all words of a batch together. It stops after
-    ``most`` that may match; ``more`` then tells that others could follow. So a large group of
-    near copies yields a few rows a line.
+    ``most`` that may match; ``more`` then holds the word, as others could follow under it. So a
+    large group of near copies yields a few rows a line.
     """
     for table, starts in sorted_groups(joined(batches, 100_000), ["word"]):
         count = table.num_rows
@@ -149,8 +149,8 @@ def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | Non
         spot = band * count + turn
         order = np.argsort(spot)
         spot, turn = spot[order], turn[order]
-        ids, lines, size, place, even, odd, asks = (
-            column[order] for column in (ids, lines, *(table[name].to_numpy() for name in ("size", "place", "even", "odd", "asks"))))
+        ids, lines, words, size, place, even, odd, asks = (
+            column[order] for column in (ids, lines, *(table[name].to_numpy() for name in ("word", "size", "place", "even", "odd", "asks"))))
         size, even, odd = size.astype(np.int64), even.view(np.uint64), odd.view(np.uint64)
         # Similar sets differ in at most the sum of both allowances.
         allowed = size * (1 - similarity) / (1 + similarity) + 1e-6
@@ -179,17 +179,27 @@ def rivals(batches: Iterator[pa.RecordBatch], similarity: float, most: int | Non
                     pairs.append((a, b, found[a] == most if most else np.zeros(len(a), bool)))
                     held += len(a)
                 if held >= 100_000:
-                    yield paired(ids, lines, pairs)
+                    yield paired(ids, lines, words, pairs)
                     pairs, held = [], 0
                 target += 1
                 open_rows = open_rows[earlier[open_rows] > target]
         if pairs:
-            yield paired(ids, lines, pairs)
+            yield paired(ids, lines, words, pairs)
 
 
-def paired(ids: np.ndarray, lines: np.ndarray, pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def paired(ids: np.ndarray, lines: np.ndarray, words: np.ndarray, pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     a, b, more = map(np.concatenate, zip(*pairs, strict=True))
-    return pa.record_batch({"id": ids[a], "line": lines[a], "other_id": ids[b], "other_line": lines[b], "more": more})
+    return pa.record_batch({"id": ids[a], "line": lines[a], "other_id": ids[b], "other_line": lines[b], "more": pa.array(words[a], mask=~more)})
+
+
+def may_match(similarity: float) -> Column:
+    """Whether line ``a`` is line ``b`` or an earlier one that may match it, by the filters of ``rivals``."""
+    a, b = ({name: F.col(f"{side}.{name}") for name in ("id", "line", "size", "place", "even", "odd")} for side in "ab")
+    need = F.ceil(similarity / (1 + similarity) * (a["size"] + b["size"]) - 1e-9)
+    rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
+    apart = F.bit_count(a["even"].bitwiseXOR(b["even"])) + F.bit_count(a["odd"].bitwiseXOR(b["odd"]))
+    earlier = (a["id"] < b["id"]) | (a["id"] == b["id"]) & (a["line"] < b["line"])
+    return (a["id"] == b["id"]) & (a["line"] == b["line"]) | earlier & (rest >= need) & (apart <= a["size"] + b["size"] - 2 * need)
 
 
 def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -233,19 +243,22 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     def candidates(rows: DataFrame, most: int | None) -> DataFrame:
         # Spark sorts by a single number several times faster; lines under a word are put in order with the batch.
         return (rows.repartition("word").sortWithinPartitions("word")
-                .mapInArrow(lambda b: rivals(b, similarity, most), "id long, line int, other_id long, other_line int, more boolean"))
+                .mapInArrow(lambda b: rivals(b, similarity, most), "id long, line int, other_id long, other_line int, more long"))
 
     firsts = longer.groupBy("key").agg(F.min(F.struct(*fields, "rare")).alias("first")).select("first.*")
     postings = firsts.select(*fields, F.posexplode("rare").alias("place", "word"), F.lit(True).alias("asks"))
     pairs = stored(candidates(postings, most_rivals), "line-pairs")
     near = stored(verified(docs, pairs.drop("more").distinct(), similarity), "near-lines")
-    undecided = small(pairs.where("more").select("id", "line").distinct().join(near, ["id", "line"], "left_anti"))
+    undecided = small(pairs.where("more is not null").select("id", "line", F.col("more").alias("word")).distinct()
+                      .join(near, ["id", "line"], "left_anti"))
     if not undecided.isEmpty():
-        # Only what stands under the words of undecided lines is read again.
-        words = small(longer.join(undecided, ["id", "line"]).select(F.explode("rare").alias("word")).distinct())
-        shared = (longer.select("key", *fields, F.posexplode("rare").alias("place", "word")).join(words, "word", "left_semi")
+        # Only earlier lines that may match an undecided one are read again, not all that share its words.
+        place = (F.array_position("rare", F.col("word")) - 1).alias("place")
+        open_lines = small(longer.join(undecided, ["id", "line"]).select(*fields, "word", place))
+        shared = (longer.select("key", *fields, F.posexplode("rare").alias("place", "word")).alias("a")
+                  .join(open_lines.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match(similarity), "left_semi")
                   .groupBy("key", "word").agg(F.min(F.struct(*fields, "place")).alias("first")).select("word", "first.*"))
-        asked = shared.join(undecided.withColumn("asks", F.lit(True)), ["id", "line"], "left").fillna(False, ["asks"])
+        asked = shared.join(undecided.withColumn("asks", F.lit(True)), ["id", "line", "word"], "left").fillna(False, ["asks"])
         near = near.unionByName(verified(docs, candidates(asked, None).drop("more").distinct(), similarity))
     return copies.unionByName(near).distinct()
 

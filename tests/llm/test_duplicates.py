@@ -100,6 +100,35 @@ def test_rivals_of_similar_size_in_any_order():
     assert {(r["id"], r["line"]) for r in first} == {pair[:2] for pair in expected}
 
 
+def test_second_round_reads_only_lines_that_may_match(spark, monkeypatch):
+    # Made-up lines: a few near copies and many short lines share one rare word; long lines make the other words common.
+    random.seed(5)
+    common = [f"n{i}" for i in range(150)]
+    near = [["rare", *common] for _ in range(8)]
+    for line in near:
+        for at in random.sample(range(1, 151), 9):
+            line[at] = f"x{random.randrange(10**6)}"
+    others = [["rare", *random.sample(common, 5 + n % 3)] for n in range(300)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([common[i:i + 10] * 400 for i in range(0, 150, 10)] + others + near)]
+    long, short, rivals = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), line_dedup.rivals
+
+    def counted(batches, similarity, most):
+        def seen():
+            for batch in batches:
+                if not most:
+                    sizes = batch["size"].to_numpy()
+                    long.add(int((sizes > 100).sum()))
+                    short.add(int((sizes < 100).sum()))
+                yield batch
+        return rivals(seen(), similarity, most)
+
+    monkeypatch.setattr(line_dedup, "rivals", counted)
+    docs = spark.createDataFrame(rows, "id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs, most_rivals=1).collect()} == brute_repeated(rows)
+    assert long.value > 0
+    assert short.value == 0
+
+
 def test_removing_lines_keeps_every_document(spark):
     rows = [(2, "The same line here\nonly in two"), (1, "the SAME line, here!\n\nx\nx"), (3, None), (4, ""), (5, "the same line here"), (None, "the same line here")]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, removed_lines int")
